@@ -63,8 +63,8 @@ def rollup_period(daily: DataFrame, keys=("level", "code"), unit: str = "week",
     if end is not None:
         df = df.filter(d <= F.lit(str(end)).cast("date"))
     v = F.coalesce(F.col(value_col).cast("double"), F.lit(0.0))
-    total = F.sum(v)
-    value = F.floor(total).cast("long") if integer else total
+    # Integer matrices truncate each daily value before summing, as integer files do.
+    value = F.sum(v.cast("long")).cast("long") if integer else F.sum(v)
     return (df.withColumn("period", period_label(d, unit, week_as))
             .groupBy(*keys, "period").agg(value.alias("value")))
 
