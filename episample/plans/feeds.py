@@ -196,5 +196,6 @@ def write_count_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None
     weekly = counts.rollup_period(read_table(spark, tables_dir, "daily_cases"), ("level", "code"))
     path = os.path.join(out_dir, "matrix_cases_week") if out_dir else _scratch(spark, "matrix_cases_week")
     sinks.write_count_matrix(weekly, ["level", "code"], "period", "value", path, missing=None)
-    wide = spark.read.option("header", True).option("sep", "\t").csv(path)
-    return wide.fillna(missing)
+    wide = spark.read.option("header", True).option("sep", "\t").csv(path).fillna(missing)
+    return wide.select(*[F.col(f"`{c}`").cast("long").alias(c) if c[:1].isdigit() else F.col(c)
+                         for c in wide.columns])

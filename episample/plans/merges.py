@@ -27,7 +27,7 @@ def merge_metadata(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         sinks.write_table(out.drop("origin"), os.path.join(out_dir, "metadata"))
         sinks.write_table(out.groupBy("origin").agg(F.count(F.lit(1)).alias("rows")),
                           os.path.join(out_dir, "merge_counts"))
-    return out
+    return out.select("line_no", "origin", "strain", "date", "country")
 
 
 def merge_sequences(spark: SparkSession, tables_dir: str, ref_len: int = 2940, max_missing: float = 30,

@@ -17,7 +17,8 @@ from episample.sources.tables import id_list, read_table, scan_id_lists
 def filter_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metadata rows passing the include/exclude rule table, unchanged."""
     rules = collect_rules(read_table(spark, tables_dir, "row_filters"))
-    return filters.filter_by_rules(read_table(spark, tables_dir, "genome_meta"), rules)
+    kept = filters.filter_by_rules(read_table(spark, tables_dir, "genome_meta"), rules)
+    return kept.select("line_no", "strain", "country", "division")
 
 
 def complete_dates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +83,7 @@ def remove_listed(spark: SparkSession, tables_dir: str, id_col: str = "gisaid_ep
     """Metadata rows whose id is not on the remove list (NULL ids stay)."""
     remove = id_list(read_table(spark, tables_dir, "id_lists"), "remove").withColumnRenamed("id", "_rid")
     meta = read_table(spark, tables_dir, "genome_meta")
-    return meta.join(remove, F.col(id_col) == F.col("_rid"), "left_anti")
+    return meta.join(remove, F.col(id_col) == F.col("_rid"), "left_anti").select("line_no", id_col)
 
 
 def scan_id_list(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -208,8 +208,9 @@ def exclusion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full metadata rows of the selected genomes, with code and period."""
-    return selected_metadata(spark, tables_dir, build_sample(spark, tables_dir))
+    """Metadata rows of the selected genomes (repeats included) with code and period."""
+    rows = selected_metadata(spark, tables_dir, build_sample(spark, tables_dir))
+    return rows.select("line_no", "gisaid_epi_isl", "code", "period")
 
 
 def flag_kept(spark: SparkSession, tables_dir: str, id_col: str = "gisaid_epi_isl") -> DataFrame:

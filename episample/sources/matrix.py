@@ -18,7 +18,7 @@ def unpivot_matrix(wide: DataFrame, integer: bool = True, date_name: str = "date
     """Long ``(labels..., date, value)`` rows from a wide matrix DataFrame.
 
     Headers may be ISO dates or ``M/d/yy``; values are read as doubles and, in integer
-    mode, truncated.
+    mode, truncated. Empty cells give no row.
     """
     dates = date_columns(wide.columns)
     labels = [c for c in wide.columns if c not in dates]
@@ -28,7 +28,9 @@ def unpivot_matrix(wide: DataFrame, integer: bool = True, date_name: str = "date
     parsed = F.coalesce(F.try_to_date(header, "yyyy-M-d"),
                         F.try_to_date(F.regexp_replace(header, r"/(\d{2})$", "/20$1"), "M/d/yyyy"))
     value = F.col(value_name).cast("long") if integer else F.col(value_name)
-    return long.select(*labels, parsed.alias(date_name), value.alias(value_name))
+    # Empty cells carry no observation and give no row.
+    return (long.filter(F.col(value_name).isNotNull())
+            .select(*labels, parsed.alias(date_name), value.alias(value_name)))
 
 
 def scan_count_matrix(spark: SparkSession, path: str, integer: bool = True, sep: str | None = None) -> DataFrame:
