@@ -27,5 +27,4 @@ def tables(data_root):
 
 @pytest.fixture(scope="session")
 def odd_tables(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
