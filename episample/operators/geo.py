@@ -107,7 +107,7 @@ def resolve_code_fuzzy(names: DataFrame, col: str, places: DataFrame, kind: str
     exact = dim.select(F.col("name").alias("_e"))
     todo = (names.select(F.trim(F.col(col)).alias("place")).filter(F.col("place") != "")
             .groupBy("place").agg(F.count(F.lit(1)).alias("rows"))
-            .join(F.broadcast(exact), F.col("place") == F.col("_e"), "left_anti")
+            .join(exact, F.col("place") == F.col("_e"), "left_anti")
             .withColumn("_n", _norm(F.col("place"))))
     dn = dimension(dim.withColumn("_dn", _norm(F.col("name"))))
     keys = {

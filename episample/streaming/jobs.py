@@ -39,28 +39,30 @@ def genome_counts(spark: SparkSession, source_dir: str, places: DataFrame, out_d
                   interval: str = "1 minute") -> StreamingQuery:
     """Genome rows per (code, week) kept up to date as metadata files land.
 
-    Late rows (old dates arriving late) update their week whenever they come; the
-    running counts are streaming state and each batch upserts the changed cells into
-    ``out_dir/counts``. Rows without a valid full date are counted per batch in
-    ``out_dir/invalid_dates``.
+    Each batch is counted per cell and added to the previous version of
+    ``out_dir/counts``, so late rows (old dates arriving late) update their week
+    whenever they come. Rows without a valid full date are counted per batch in
+    ``out_dir/invalid_dates``. The source is read once per batch.
     """
-    stream = _source(spark, source_dir, schema, files_per_trigger)
-    coded = counts.coded_samples(stream, places, level=level)
-    cells = coded.groupBy("code", "period").agg(F.count(F.lit(1)).alias("genomes"))
-    invalid_path = os.path.join(out_dir, "invalid_dates")
     counts_path = os.path.join(out_dir, "counts")
+    invalid_path = os.path.join(out_dir, "invalid_dates")
+    stream = _source(spark, source_dir, schema, files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, counts_path, batch, ["code", "period"], batch_id)
+        batch = batch.persist()
+        cells = (counts.coded_samples(batch, places, level=level)
+                 .groupBy("code", "period").agg(F.count(F.lit(1)).alias("genomes")))
+        prev = read_latest(spark, counts_path, before=batch_id)
+        if prev is not None:
+            cells = (prev.unionByName(cells).groupBy("code", "period")
+                     .agg(F.sum("genomes").cast("long").alias("genomes")))
+        write_version(cells, counts_path, batch_id)
+        write_version(batch.filter(full_date("date").isNull()).agg(F.count(F.lit(1)).alias("rows")),
+                      invalid_path, batch_id)
+        batch.unpersist()
 
-    def invalid_batch(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.agg(F.count(F.lit(1)).alias("rows")), invalid_path, batch_id)
-
-    invalid = stream.filter(full_date("date").isNull())
-    _run(invalid.writeStream.foreachBatch(invalid_batch).option("checkpointLocation", checkpoint + "-invalid"),
-         available_now, interval)
-    return _run(cells.writeStream.outputMode("update").foreachBatch(per_batch)
-                .option("checkpointLocation", checkpoint), available_now, interval)
+    return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint),
+                available_now, interval)
 
 
 def read_genome_counts(spark: SparkSession, out_dir: str) -> DataFrame:
