@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", sep: str = "\t") -> None:
-    """Delimited text with a header (tab-separated by default)."""
-    df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", sep: str = "\t",
+                dry_run: bool = False) -> DataFrame:
+    """Delimited text with a header (tab-separated by default): a separate output
+    (``overwrite``), an ``append`` to an existing folder, or a dry run that writes
+    nothing. Returns ``df``."""
+    if not dry_run:
+        df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
+    return df
+
+
+def order_selection(df: DataFrame, by, id_col: str | None = None) -> DataFrame:
+    """Sort rows for a sink by ``by`` and then the id, so written files are in a stable order."""
+    keys = list(by) + ([id_col] if id_col else [])
+    return df.orderBy(*keys)
 
 
 def write_count_matrix(df: DataFrame, labels, period: str, value: str, path: str,
@@ -43,7 +54,11 @@ def fasta_lines(df: DataFrame, header: str = "header", sequence: str = "sequence
 
 
 def write_fasta(df: DataFrame, path: str, header: str = "header", sequence: str = "sequence",
-                mode: str = "overwrite") -> None:
-    """FASTA text, one record per ``>header`` line; ``mode='append'`` adds to a folder."""
+                mode: str = "overwrite", dry_run: bool = False) -> DataFrame:
+    """FASTA text, one record per ``>header`` line: separate, appended (``mode='append'``)
+    or a dry run that writes nothing. Returns the FASTA lines."""
     text = F.concat(F.lit(">"), F.col(header), F.lit("\n"), F.col(sequence))
-    df.select(text.alias("value")).write.mode(mode).text(path)
+    lines = df.select(text.alias("value"))
+    if not dry_run:
+        lines.write.mode(mode).text(path)
+    return lines

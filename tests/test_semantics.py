@@ -253,3 +253,17 @@ def test_sequence_classification(spark):
     again = merge.classify_sequences(old.unionByName(new.filter(F.col("line_no").isin(11, 12))), new,
                                      ref_len=10, max_missing=30)
     assert again.filter(F.col("status") == "new").count() == 0
+
+
+def test_draw_order_is_uniform_over_positions(spark):
+    # 400 cells of 20 rows each, 5 drawn per cell: each position should be drawn about 100 times.
+    pool = (spark.range(400 * 20)
+            .select(F.concat_ws("-", (F.col("id") / 20).cast("long").cast("string"), (F.col("id") % 20).cast("string"))
+                    .alias("id"), F.lit("C").alias("code"), (F.col("id") / 20).cast("long").cast("string").alias("period"),
+                    (F.col("id") % 20).alias("pos"), F.lit(False).alias("is_kept")))
+    quotas = spark.range(400).select(F.lit("C").alias("code"), F.col("id").cast("string").alias("period"),
+                                     F.lit(5).cast("long").alias("quota"))
+    drawn = sampling.sample_by_quota(pool, quotas, seed=2007)
+    freq = [r["count"] for r in drawn.groupBy("pos").count().collect()]
+    assert len(freq) == 20 and sum(freq) == 2000
+    assert min(freq) > 60 and max(freq) < 140
