@@ -11,17 +11,21 @@ from episample.operators.geo import assign_geo_code, impute_exposure
 
 def coded_samples(meta: DataFrame, places: DataFrame, level: str = "country",
                   date_col: str = "date", unit: str = "week", week_as: str = "label",
-                  impute_levels=None, tokens=("unknown",)) -> DataFrame:
+                  impute_levels=None, tokens=("unknown",), keep_undated: bool = False) -> DataFrame:
     """Sample rows with a valid full date and a non-blank place code, plus their period.
 
     The place is the exposure at ``level`` (the sampling place where that is missing);
-    only ``impute_levels`` (default: the chosen level) are imputed.
+    only ``impute_levels`` (default: the chosen level) are imputed. With
+    ``keep_undated`` rows without a valid full date are kept too (``day`` NULL).
     """
     levels = impute_levels if impute_levels is not None else (level,)
     df = impute_exposure(meta, levels=levels, tokens=tokens)
     df = assign_geo_code(df, places, level=level)
     df = df.withColumn("day", full_date(date_col))
-    df = df.filter(F.col("day").isNotNull() & (F.col("code") != ""))
+    keep = F.col("day").isNotNull() & (F.col("code") != "")
+    if keep_undated:
+        keep = keep | F.col("day").isNull()
+    df = df.filter(keep)
     return df.withColumn("period", period_label(F.col("day"), unit, week_as))
 
 

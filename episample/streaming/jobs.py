@@ -39,30 +39,36 @@ def genome_counts(spark: SparkSession, source_dir: str, places: DataFrame, out_d
                   interval: str = "1 minute") -> StreamingQuery:
     """Genome rows per (code, week) kept up to date as metadata files land.
 
-    Each batch is counted per cell and added to the previous version of
-    ``out_dir/counts``, so late rows (old dates arriving late) update their week
-    whenever they come. Rows without a valid full date are counted per batch in
-    ``out_dir/invalid_dates``. The source is read once per batch.
+    The running counts are a stateful streaming aggregation: Spark's state store holds
+    one total per cell and commits it with the source offsets, so a restart resumes
+    without counting a file twice. No watermark is set on purpose: a row collected long
+    ago still updates its week whenever it arrives, and the state is bounded by
+    codes x weeks, not by the rows read. Because the totals are that small, each batch
+    writes all of them (``complete`` mode) as its version of ``out_dir/counts``; a
+    replayed batch rewrites the same version. Rows without a valid full date form one
+    more state key, whose running total is the side table ``out_dir/invalid_dates``.
     """
     counts_path = os.path.join(out_dir, "counts")
     invalid_path = os.path.join(out_dir, "invalid_dates")
     stream = _source(spark, source_dir, schema, files_per_trigger)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        cells = (counts.coded_samples(batch, places, level=level)
-                 .groupBy("code", "period").agg(F.count(F.lit(1)).alias("genomes")))
-        prev = read_latest(spark, counts_path, before=batch_id)
-        if prev is not None:
-            cells = (prev.unionByName(cells).groupBy("code", "period")
-                     .agg(F.sum("genomes").cast("long").alias("genomes")))
-        write_version(cells, counts_path, batch_id)
-        write_version(batch.filter(full_date("date").isNull()).agg(F.count(F.lit(1)).alias("rows")),
+    coded = counts.coded_samples(stream, places, level=level, keep_undated=True)
+    invalid = F.col("day").isNull()
+    totals = (coded.groupBy(invalid.alias("invalid_date"),
+                            F.when(~invalid, F.col("code")).alias("code"),
+                            F.when(~invalid, F.col("period")).alias("period"))
+              .agg(F.count(F.lit(1)).alias("genomes")))
+
+    def per_batch(current: DataFrame, batch_id: int) -> None:
+        # One small file per version: the totals are bounded by codes x weeks.
+        current = current.coalesce(1).persist()
+        write_version(current.filter(~F.col("invalid_date")).select("code", "period", "genomes"),
+                      counts_path, batch_id)
+        write_version(current.filter(F.col("invalid_date")).select(F.col("genomes").alias("rows")),
                       invalid_path, batch_id)
-        batch.unpersist()
+        current.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint),
-                available_now, interval)
+    return _run(totals.writeStream.outputMode("complete").foreachBatch(per_batch)
+                .option("checkpointLocation", checkpoint), available_now, interval)
 
 
 def read_genome_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -71,8 +77,9 @@ def read_genome_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_invalid_dates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows without a valid full date, summed over all batches."""
-    return spark.read.parquet(os.path.join(out_dir, "invalid_dates")).agg(F.sum("rows").alias("rows"))
+    """Rows without a valid full date read so far."""
+    latest = read_latest(spark, os.path.join(out_dir, "invalid_dates"))
+    return latest.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"))
 
 
 def metadata_upsert(spark: SparkSession, source_dir: str, base: DataFrame, out_dir: str, checkpoint: str,
