@@ -61,9 +61,16 @@ def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["le
                  baseline: float | None = DEFAULTS["baseline"], seed: int = DEFAULTS["seed"],
                  start=DEFAULTS["start"], end=DEFAULTS["end"], id_col: str = DEFAULTS["id_col"],
                  date_col: str = DEFAULTS["date_col"], use_sequences: bool = False,
-                 ref_len: int = 2940, max_missing: float = 30, unit: str = "week") -> CaseWeightedSample:
-    """Plan the case-weighted sample; nothing runs until the frames are used."""
+                 ref_len: int = 2940, max_missing: float = 30, unit: str = "week",
+                 input_partitions: int | None = None) -> CaseWeightedSample:
+    """Plan the case-weighted sample; nothing runs until the frames are used.
+
+    ``input_partitions`` deals the metadata rows round-robin into that many partitions
+    before anything else, to show that the draw does not depend on the partitioning.
+    """
     meta = read_table(spark, tables_dir, "genome_meta")
+    if input_partitions:
+        meta = meta.repartition(input_partitions)
     _check_columns(meta, [id_col, date_col, level, f"{level}_exposure"])
     places = read_table(spark, tables_dir, "places")
     lists = read_table(spark, tables_dir, "id_lists")
@@ -267,8 +274,7 @@ def sample_repeatability_audit(spark: SparkSession, tables_dir: str, seed: int =
     other_seed = other_seed if other_seed is not None else seed + 1
     base = build_sample(spark, tables_dir, seed=seed).selected.select("id")
     rerun = build_sample(spark, tables_dir, seed=seed).selected.select("id")
-    shuffled = (build_sample(spark, tables_dir, seed=seed).selected
-                .repartition(7, "code").select("id"))
+    shuffled = build_sample(spark, tables_dir, seed=seed, input_partitions=7).selected.select("id")
     other = build_sample(spark, tables_dir, seed=other_seed).selected.select("id")
 
     def compare(name, right, right_seed):
