@@ -39,9 +39,13 @@ def write_count_matrix(df: DataFrame, labels, period: str, value: str, path: str
 
 def write_id_list(df: DataFrame, col: str, path: str, kept_col: str | None = None,
                   mode: str = "overwrite") -> None:
-    """One id per line; with ``kept_col`` the kept ids come last, each part sorted."""
+    """One id per line; with ``kept_col`` the kept ids come last, each part sorted.
+
+    The sort range-partitions the ids, so many tasks write them and the part files,
+    taken in name order, hold the whole list in order.
+    """
     order = [F.col(kept_col).asc(), F.col(col).asc()] if kept_col else [F.col(col).asc()]
-    df.orderBy(*order).select(F.col(col).alias("value")).coalesce(1).write.mode(mode).text(path)
+    df.orderBy(*order).select(F.col(col).alias("value")).write.mode(mode).text(path)
 
 
 def fasta_lines(df: DataFrame, header: str = "header", sequence: str = "sequence") -> DataFrame:

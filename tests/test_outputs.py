@@ -14,6 +14,15 @@ def _read_tsv(spark, path):
     return spark.read.option("header", True).option("sep", "\t").csv(path)
 
 
+def _part_lines(folder):
+    """Lines of a written text folder, part files taken in name order."""
+    lines = []
+    for name in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+        with open(os.path.join(folder, name)) as fh:
+            lines.extend(fh.read().splitlines())
+    return lines
+
+
 def test_sample_reports_reconcile(spark, tables):
     out = tempfile.mkdtemp(prefix="episample-out-")
     sel = sample.case_weighted_sample(spark, tables, use_sequences=False, out_dir=out)
@@ -23,8 +32,8 @@ def test_sample_reports_reconcile(spark, tables):
     loc = _read_tsv(spark, os.path.join(out, "location_report"))
     total = loc.filter(F.col("code").isNull()).first()
     assert int(total.selected) == n and float(total.baseline) == 0.001 and int(total.seed) == 2007
-    ids = spark.read.text(os.path.join(out, "selected_ids"))
-    assert ids.count() == n
+    ids = _part_lines(os.path.join(out, "selected_ids"))
+    assert len(ids) == n and ids == sorted(ids)
     meta = _read_tsv(spark, os.path.join(out, "selected_metadata"))
     assert meta.select("gisaid_epi_isl").distinct().count() == n
     assert {"remove_list", "keep_not_found", "forced_in"} >= {
@@ -58,7 +67,7 @@ def test_ingest_writes_and_dry_run(spark, tables):
     records.update_skip_ledger(spark, tables, as_of="2022-01-05", out_dir=dry, dry_run=True)
     assert os.listdir(dry) == []
     records.update_skip_ledger(spark, tables, as_of="2022-01-05", out_dir=dry)
-    lines = [r.value for r in spark.read.text(os.path.join(dry, "skip_ledger")).collect()]
+    lines = _part_lines(os.path.join(dry, "skip_ledger"))
     assert lines[0] == "# added 2022-01-05" and len(lines) == ledger.count() + 1
 
 
