@@ -5,27 +5,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sub-groups a cell is split into before ranking, so a huge cell is ranked by many tasks.
-SALT_BUCKETS = 32
+# Leading hex digits of a draw hash used as ordered buckets (16**3 = 4096 per group).
+HASH_PREFIX_DIGITS = 3
 
 
-def top_k_per_group(df: DataFrame, group_cols, order_cols, k: str | Column,
-                    salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Rows whose rank by ``order_cols`` within their group is at most ``k`` (a column).
+def first_k_by_hash(df: DataFrame, group_cols, hash_col: str, tie_col: str, k: str | Column,
+                    prefix_digits: int = HASH_PREFIX_DIGITS, small_groups: bool = True) -> DataFrame:
+    """Rows whose rank by ``(hash_col, tie_col)`` within their group is at most ``k``.
 
-    Two passes: first the top ``k`` of each (group, salt) sub-group, then the top ``k``
-    of the survivors per group. Any row of the final top ``k`` is in the top ``k`` of its
-    sub-group, so the result is exact, while a hot group is spread over
-    ``salt_buckets`` tasks and the second pass sees at most ``salt_buckets * k`` rows.
+    ``hash_col`` is a hex digest (such as md5), uniform over its range, and ``k`` a
+    column constant within each group. The digest's leading digits cut every group into
+    ``16 ** prefix_digits`` ordered buckets. Rows are counted per bucket (combined
+    map-side, so only counts move), and a running sum over each group's small
+    histogram finds the bucket that holds the k-th row. Rows in lower buckets are taken
+    without ranking; only the rows of that one bucket -- about 1/4096 of the group --
+    are ranked. The bulk of the rows is neither sorted nor gathered by group, so a
+    group holding a third of the data is spread like any other rows, and the result is
+    exactly that of ranking the whole group.
+
+    The boundary table has one row per group. With ``small_groups`` (groups such as
+    place x week cells or rule x week, bounded by the geography, the calendar and the
+    rule table rather than by the rows) it is broadcast, so the rows are filtered where
+    they are; otherwise the planner chooses the join.
     """
     k = F.col(k) if isinstance(k, str) else k
-    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salt_buckets)))
-    w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
-    first = salted.withColumn("_rank", F.row_number().over(w1)).filter(F.col("_rank") <= k)
-    w2 = Window.partitionBy(*group_cols).orderBy(*order)
-    return (first.withColumn("_rank", F.row_number().over(w2)).filter(F.col("_rank") <= k)
-            .drop("_salt", "_rank"))
+    rows = (df.withColumn("_k", k).filter(F.col("_k") > 0)
+            .withColumn("_b", F.conv(F.substring(F.col(hash_col), 1, prefix_digits), 16, 10).cast("int")))
+    hist = rows.groupBy(*group_cols, "_b").agg(F.max("_k").alias("_k"), F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*group_cols).orderBy("_b")
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hist = hist.withColumn("_upto", upto).withColumn("_before", F.col("_upto") - F.col("_n"))
+    # One row per group whose k falls inside its rows: the boundary bucket and how many
+    # of its rows to take. Groups with fewer rows than k have none and keep all.
+    cut = (hist.filter((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_upto")))
+           .select(*group_cols, F.col("_b").alias("_cut"), (F.col("_k") - F.col("_before")).alias("_rest")))
+    joined = rows.join(F.broadcast(cut) if small_groups else cut, list(group_cols), "left")
+    below = joined.filter(F.col("_cut").isNull() | (F.col("_b") < F.col("_cut")))
+    rank = F.row_number().over(Window.partitionBy(*group_cols).orderBy(hash_col, tie_col))
+    edge = (joined.filter(F.col("_b") == F.col("_cut")).withColumn("_r", rank)
+            .filter(F.col("_r") <= F.col("_rest")).drop("_r"))
+    return below.unionByName(edge).drop("_k", "_b", "_cut", "_rest")
 
 
 def attach_quota(cells: DataFrame, quotas: DataFrame, default_quota: int = 1) -> DataFrame:
@@ -63,7 +82,7 @@ def sample_by_quota(pool: DataFrame, quotas: DataFrame, seed: int, id_col: str =
     cells = cells.select("code", "period", need.alias("_need")).filter(F.col("_need") > 0)
     candidates = (pool.filter(~kept).join(cells, ["code", "period"])
                   .withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(id_col)))))
-    drawn = top_k_per_group(candidates, ["code", "period"], ["_h", id_col], "_need").drop("_h", "_need")
+    drawn = first_k_by_hash(candidates, ["code", "period"], "_h", id_col, "_need").drop("_h", "_need")
     return pool.filter(kept).unionByName(drawn)
 
 

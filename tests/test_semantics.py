@@ -133,15 +133,27 @@ def test_draw_is_repeatable_and_partition_independent(spark):
     assert a == b and len(a) == 56 and a != c
 
 
-def test_top_k_matches_brute_force(spark):
-    data = [(g, f"k{i:03d}", (i * 37) % 101) for g in ("a", "b") for i in range(300)]
-    df = spark.createDataFrame(data, "g string, id string, v int").withColumn("k", F.lit(9))
-    got = {(r.g, r.id) for r in sampling.top_k_per_group(df, ["g"], ["v", "id"], "k", salt_buckets=8).collect()}
-    want = set()
-    for g in ("a", "b"):
-        rows = sorted([(v, i) for gg, i, v in data if gg == g])[:9]
-        want |= {(g, i) for _, i in rows}
-    assert got == want
+def test_first_k_by_hash_matches_brute_force(spark):
+    import hashlib
+    rows = []
+    for i in range(3000):                      # one big group spread over many buckets
+        rows.append(("a", f"k{i:04d}", hashlib.md5(f"a{i}".encode()).hexdigest(), 700))
+    for i in range(60):                        # every hash in one bucket
+        rows.append(("b", f"k{i:04d}", "000" + hashlib.md5(f"b{i}".encode()).hexdigest()[3:], 10))
+    for i in range(40):                        # repeated hashes, broken by id
+        rows.append(("c", f"k{i:04d}", hashlib.md5(f"c{i % 7}".encode()).hexdigest(), 5))
+    for i in range(30):                        # k at and above the group size
+        rows.append(("d", f"k{i:04d}", hashlib.md5(f"d{i}".encode()).hexdigest(), 30))
+        rows.append(("e", f"k{i:04d}", hashlib.md5(f"e{i}".encode()).hexdigest(), 31))
+        rows.append(("f", f"k{i:04d}", hashlib.md5(f"f{i}".encode()).hexdigest(), 0))
+    df = spark.createDataFrame(rows, "g string, id string, h string, k int").repartition(5)
+    got = sorted((r.g, r.id) for r in sampling.first_k_by_hash(df, ["g"], "h", "id", "k").collect())
+    want = []
+    for g in "abcdef":
+        grp = sorted((h, i, k) for gg, i, h, k in rows if gg == g)
+        want += [(g, i) for h, i, k in grp[:max(grp[0][2], 0)]]
+    assert got == sorted(want)
+    assert len(got) == 700 + 10 + 5 + 30 + 30
 
 
 def test_proportional_allocation_rounds_up(spark):
