@@ -9,42 +9,66 @@ from pyspark.sql import functions as F
 HASH_PREFIX_DIGITS = 3
 
 
-def first_k_by_hash(df: DataFrame, group_cols, hash_col: str, tie_col: str, k: str | Column,
-                    prefix_digits: int = HASH_PREFIX_DIGITS, small_groups: bool = True) -> DataFrame:
-    """Rows whose rank by ``(hash_col, tie_col)`` within their group is at most ``k``.
-
-    ``hash_col`` is a hex digest (such as md5), uniform over its range, and ``k`` a
-    column constant within each group. The digest's leading digits cut every group into
-    ``16 ** prefix_digits`` ordered buckets. Rows are counted per bucket (combined
-    map-side, so only counts move), and a running sum over each group's small
-    histogram finds the bucket that holds the k-th row. Rows in lower buckets are taken
-    without ranking; only the rows of that one bucket -- about 1/4096 of the group --
-    are ranked. The bulk of the rows is neither sorted nor gathered by group, so a
-    group holding a third of the data is spread like any other rows, and the result is
-    exactly that of ranking the whole group.
+def with_hash_bucket(df: DataFrame, hash_col: str, prefix_digits: int = HASH_PREFIX_DIGITS) -> DataFrame:
+    """Add ``_b``: the leading digits of the hex digest ``hash_col`` as an ordered bucket number."""
+    return df.withColumn("_b", F.conv(F.substring(F.col(hash_col), 1, prefix_digits), 16, 10).cast("int"))
+
+
+def bucket_counts(df: DataFrame, group_cols) -> DataFrame:
+    """Rows per group and hash bucket (``_n``); combined map-side, so only counts move.
+
+    Summed over the buckets this is the group's row count, so callers derive their
+    per-group quotas from it without another pass over the rows.
+    """
+    return df.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def first_k_from_counts(df: DataFrame, counts: DataFrame, quotas: DataFrame, group_cols, hash_col: str,
+                        tie_col: str, small_groups: bool = True) -> DataFrame:
+    """Rows whose rank by ``(hash_col, tie_col)`` within their group is at most the group's quota.
+
+    ``df`` carries the bucket ``_b`` (``with_hash_bucket``) of a uniform hex digest,
+    ``counts`` is ``bucket_counts(df)`` and ``quotas`` holds ``group_cols`` and ``_k``,
+    the rows to take; groups without a positive quota give nothing. A running sum over
+    each group's small histogram finds the bucket that holds the k-th row. Rows in lower
+    buckets are taken without ranking; only the rows of that one bucket -- about 1/4096
+    of the group -- are ranked. The bulk of the rows is neither sorted nor gathered by
+    group, so a group holding a third of the data is spread like any other rows, and the
+    result is exactly that of ranking the whole group.
 
     The boundary table has one row per group. With ``small_groups`` (groups such as
     place x week cells or rule x week, bounded by the geography, the calendar and the
     rule table rather than by the rows) it is broadcast, so the rows are filtered where
     they are; otherwise the planner chooses the join.
     """
-    k = F.col(k) if isinstance(k, str) else k
-    rows = (df.withColumn("_k", k).filter(F.col("_k") > 0)
-            .withColumn("_b", F.conv(F.substring(F.col(hash_col), 1, prefix_digits), 16, 10).cast("int")))
-    hist = rows.groupBy(*group_cols, "_b").agg(F.max("_k").alias("_k"), F.count(F.lit(1)).alias("_n"))
-    upto = F.sum("_n").over(Window.partitionBy(*group_cols).orderBy("_b")
+    groups = list(group_cols)
+    wanted = quotas.select(*groups, F.col("_k").cast("long").alias("_k")).filter(F.col("_k") > 0)
+    upto = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_b")
                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    hist = hist.withColumn("_upto", upto).withColumn("_before", F.col("_upto") - F.col("_n"))
-    # One row per group whose k falls inside its rows: the boundary bucket and how many
-    # of its rows to take. Groups with fewer rows than k have none and keep all.
-    cut = (hist.filter((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_upto")))
-           .select(*group_cols, F.col("_b").alias("_cut"), (F.col("_k") - F.col("_before")).alias("_rest")))
-    joined = rows.join(F.broadcast(cut) if small_groups else cut, list(group_cols), "left")
+    hist = (counts.join(wanted, groups).withColumn("_upto", upto)
+            .withColumn("_before", F.col("_upto") - F.col("_n")))
+    # The boundary bucket of each group and how many of its rows to take; a group with
+    # no more rows than its quota has none and keeps all.
+    edge = (hist.filter((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_upto")))
+            .select(*groups, F.col("_b").alias("_cut"), (F.col("_k") - F.col("_before")).alias("_rest")))
+    cut = wanted.select(*groups).join(edge, groups, "left")
+    joined = df.join(F.broadcast(cut) if small_groups else cut, groups)
     below = joined.filter(F.col("_cut").isNull() | (F.col("_b") < F.col("_cut")))
-    rank = F.row_number().over(Window.partitionBy(*group_cols).orderBy(hash_col, tie_col))
-    edge = (joined.filter(F.col("_b") == F.col("_cut")).withColumn("_r", rank)
-            .filter(F.col("_r") <= F.col("_rest")).drop("_r"))
-    return below.unionByName(edge).drop("_k", "_b", "_cut", "_rest")
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(hash_col, tie_col))
+    at_edge = (joined.filter(F.col("_b") == F.col("_cut")).withColumn("_r", rank)
+               .filter(F.col("_r") <= F.col("_rest")).drop("_r"))
+    return below.unionByName(at_edge).drop("_b", "_cut", "_rest")
+
+
+def first_k_by_hash(df: DataFrame, group_cols, hash_col: str, tie_col: str, k: str | Column,
+                    prefix_digits: int = HASH_PREFIX_DIGITS, small_groups: bool = True) -> DataFrame:
+    """``first_k_from_counts`` with ``k`` given as a column, constant within each group."""
+    k = F.col(k) if isinstance(k, str) else k
+    rows = with_hash_bucket(df.withColumn("_kk", k), hash_col, prefix_digits)
+    quotas = rows.groupBy(*group_cols).agg(F.max("_kk").alias("_k"))
+    out = first_k_from_counts(rows, bucket_counts(rows, group_cols), quotas, group_cols, hash_col, tie_col,
+                              small_groups)
+    return out.drop("_kk")
 
 
 def attach_quota(cells: DataFrame, quotas: DataFrame, default_quota: int = 1) -> DataFrame:
@@ -74,15 +98,20 @@ def sample_by_quota(pool: DataFrame, quotas: DataFrame, seed: int, id_col: str =
         pool = pool.withColumn("is_kept", F.lit(False))
         kept_col = "is_kept"
     kept = F.col(kept_col)
-    cells = pool.groupBy("code", "period").agg(F.count_if(kept).alias("_kept"))
+    cands = with_hash_bucket(pool.filter(~kept).withColumn(
+        "_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(id_col)))), "_h")
+    counts = bucket_counts(cands, ["code", "period"])
+    # Cells that have rows to draw from, with their kept rows; kept rows are few.
+    kept_n = pool.filter(kept).groupBy("code", "period").agg(F.count(F.lit(1)).alias("_kept"))
+    cells = (counts.select("code", "period").distinct()
+             .join(kept_n, ["code", "period"], "left").select(
+                 "code", "period", F.coalesce(F.col("_kept"), F.lit(0)).alias("_kept")))
     cells = attach_quota(cells, quotas, default_quota)
     need = (F.when(~F.col("known"), F.lit(0))
             .when(F.col("quota") == 1, F.lit(1))
             .otherwise(F.greatest(F.col("quota") - F.col("_kept"), F.lit(0))))
-    cells = cells.select("code", "period", need.alias("_need")).filter(F.col("_need") > 0)
-    candidates = (pool.filter(~kept).join(cells, ["code", "period"])
-                  .withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(id_col)))))
-    drawn = first_k_by_hash(candidates, ["code", "period"], "_h", id_col, "_need").drop("_h", "_need")
+    drawn = first_k_from_counts(cands, counts, cells.select("code", "period", need.alias("_k")),
+                                ["code", "period"], "_h", id_col).drop("_h")
     return pool.filter(kept).unionByName(drawn)
 
 

@@ -20,6 +20,7 @@ from episample.operators.dims import collect_rules
 from episample.operators.filters import date_window, filter_by_rules
 from episample.operators.geo import assign_geo_code, impute_exposure
 from episample.plans import share
+from episample.session import cut_lineage
 from episample.sources import sinks
 from episample.sources.tables import id_list, read_table
 
@@ -101,6 +102,10 @@ def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["le
     pool = (pool.join(keep, F.col("id") == F.col("_keep"), "left")
             .withColumn("is_kept", F.coalesce(F.col("_k"), F.lit(False)))
             .select("id", "line_no", "strain", "code", "period", "is_kept"))
+    # The draw reads the pool several times (kept rows, cell counts, hash histogram,
+    # candidates); it is written once to the checkpoint folder rather than rebuilt from
+    # the metadata scan each time.
+    pool = cut_lineage(pool)
     selected = sampling.sample_by_quota(pool, quotas, seed, id_col="id")
     return CaseWeightedSample(selected.select("id", "code", "period", "is_kept"), pool, quotas,
                               baseline, seed)
@@ -240,8 +245,8 @@ def sample_by_quota(spark: SparkSession, tables_dir: str, seed: int = DEFAULTS["
     places = read_table(spark, tables_dir, "places")
     quotas = share.quotas(spark, tables_dir, level=level, baseline=baseline)
     samples = coded_samples(meta, places, level=level)
-    pool = (samples.groupBy("strain").agg(F.min(F.struct("line_no", "code", "period")).alias("_f"))
-            .select("strain", "_f.code", "_f.period"))
+    pool = cut_lineage(samples.groupBy("strain").agg(F.min(F.struct("line_no", "code", "period")).alias("_f"))
+                       .select("strain", "_f.code", "_f.period"))
     return sampling.sample_by_quota(pool, quotas, seed, id_col="strain", kept_col=None).select(
         "strain", "code", "period")
 
