@@ -11,9 +11,22 @@ def shared_periods(genomes: DataFrame, cases: DataFrame) -> DataFrame:
     return genomes.select("period").distinct().intersect(cases.select("period").distinct())
 
 
-def shared_period_list(genomes: DataFrame, cases: DataFrame) -> list[str]:
-    """Shared periods, sorted, on the driver; like pivot headers they are bounded by the calendar."""
-    return [r[0] for r in shared_periods(genomes, cases).orderBy("period").collect()]
+def period_totals(genomes: DataFrame, cases: DataFrame) -> list:
+    """Per period (sorted): total genomes and total cases, NULL where an input has no row.
+
+    One small job; the rows are bounded by the calendar (one per week at most), so
+    they come to the driver, where the shared periods and the pooled baseline are read
+    off them.
+    """
+    g = genomes.groupBy("period").agg(F.sum("genomes").alias("g"))
+    c = cases.groupBy("period").agg(F.sum("cases").alias("c"))
+    return g.join(c, "period", "full").orderBy("period").collect()
+
+
+def shared_period_list(genomes: DataFrame, cases: DataFrame, totals: list | None = None) -> list[str]:
+    """Shared periods, sorted."""
+    totals = period_totals(genomes, cases) if totals is None else totals
+    return [r["period"] for r in totals if r["g"] is not None and r["c"] is not None]
 
 
 def align_counts(genomes: DataFrame, cases: DataFrame, periods: list[str] | None = None) -> DataFrame:
@@ -33,19 +46,23 @@ def align_counts(genomes: DataFrame, cases: DataFrame, periods: list[str] | None
                     F.coalesce(F.col("cases"), F.lit(0)).cast("long").alias("cases")))
 
 
-def pooled_baseline_frame(genomes: DataFrame, cases: DataFrame, periods: list[str] | None = None) -> DataFrame:
+def pooled_sums(genomes: DataFrame, cases: DataFrame, totals: list | None = None) -> tuple:
+    """Genomes and cases summed over the shared periods (all codes of each), and their ratio."""
+    totals = period_totals(genomes, cases) if totals is None else totals
+    shared = [r for r in totals if r["g"] is not None and r["c"] is not None]
+    gs, cs = sum(int(r["g"]) for r in shared), sum(int(r["c"]) for r in shared)
+    return (gs / cs if cs > 0 else None), gs, cs
+
+
+def pooled_baseline_frame(genomes: DataFrame, cases: DataFrame, totals: list | None = None) -> DataFrame:
     """One row: genomes and cases summed over shared periods (all codes of each) and their ratio."""
-    if periods is None:
-        periods = shared_period_list(genomes, cases)
-    gs = genomes.filter(F.col("period").isin(periods)).agg(F.sum("genomes")).first()[0] or 0
-    cs = cases.filter(F.col("period").isin(periods)).agg(F.sum("cases")).first()[0] or 0
     return genomes.sparkSession.createDataFrame(
-        [(gs / cs if cs > 0 else None, int(gs), int(cs))], "baseline double, genomes bigint, cases bigint")
+        [pooled_sums(genomes, cases, totals)], "baseline double, genomes bigint, cases bigint")
 
 
-def pooled_baseline(genomes: DataFrame, cases: DataFrame, periods: list[str] | None = None) -> float | None:
+def pooled_baseline(genomes: DataFrame, cases: DataFrame, totals: list | None = None) -> float | None:
     """The default baseline as a number (None when no cases fall in shared periods)."""
-    return pooled_baseline_frame(genomes, cases, periods).first()["baseline"]
+    return pooled_sums(genomes, cases, totals)[0]
 
 
 def coverage_measures(aligned: DataFrame, baseline: float | Column) -> DataFrame:

@@ -33,9 +33,9 @@ def _cells(spark, tables_dir, level="country", unit="week", cases=None):
 
 def share_from_counts(g: DataFrame, c: DataFrame, baseline=None) -> DataFrame:
     """Coverage measures from period counts of genomes and cases."""
-    periods = bias.shared_period_list(g, c)
-    aligned = bias.align_counts(g, c, periods)
-    b = bias.pooled_baseline(g, c, periods) if baseline is None else baseline
+    totals = bias.period_totals(g, c)
+    aligned = bias.align_counts(g, c, bias.shared_period_list(g, c, totals))
+    b = bias.pooled_baseline(g, c, totals) if baseline is None else baseline
     return bias.coverage_measures(aligned, b).select(*SHARE_COLUMNS)
 
 
