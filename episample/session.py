@@ -21,6 +21,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "episa
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # Checkpoints written between steps are removed once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
