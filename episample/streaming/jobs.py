@@ -89,12 +89,17 @@ def metadata_upsert(spark: SparkSession, source_dir: str, base: DataFrame, out_d
 
     The target's first part is ``base`` itself (written once); each batch appends the
     rows whose key is absent from ``base`` through the exactly-once file sink, so a
-    restart adds no row twice. Repeated new keys all enter, as in the batch merge.
+    restart adds no row twice. Repeated new keys all enter, as in the batch merge. The
+    distinct base keys are also written once, so a micro-batch is checked against that
+    narrow table instead of scanning and de-duplicating the base again.
     """
     base_path = os.path.join(out_dir, "base")
+    keys_path = os.path.join(out_dir, "base_keys")
     if read_latest(spark, base_path) is None:
         write_version(base.withColumn("origin", F.lit("old")), base_path, 0)
-    known = base.select(F.col(key).alias("_k")).distinct()
+    if read_latest(spark, keys_path) is None:
+        write_version(base.select(F.col(key).alias("_k")).distinct(), keys_path, 0)
+    known = read_latest(spark, keys_path)
     stream = _source(spark, source_dir, schema, files_per_trigger)
     added = (stream.join(known, F.col(key).eqNullSafe(F.col("_k")), "left_anti")
              .select(*base.columns).withColumn("origin", F.lit("new")))
