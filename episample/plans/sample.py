@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from episample.functions.dates import full_date, period_label
@@ -35,7 +35,7 @@ class CaseWeightedSample:
     """The selection and the tables its reports are made from."""
 
     selected: DataFrame   # id, code, period, is_kept (one row per id)
-    pool: DataFrame       # one row per id: id, line_no, strain, code, period, is_kept
+    pool: DataFrame       # one row per id: id, line_no, strain, code, period, is_kept, lineage
     quotas: DataFrame     # code, period, quota
     baseline: float
     seed: int
@@ -92,7 +92,7 @@ def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["le
     # heavily repeated id is never gathered in one task.
     geo_cols = [c for c in ("region", "country", "division", "region_exposure", "country_exposure",
                             "division_exposure") if c in pool.columns]
-    first = F.min(F.struct("line_no", "strain", "_day", *geo_cols)).alias("_f")
+    first = F.min(F.struct("line_no", "strain", "_day", "pango_lineage", *geo_cols)).alias("_f")
     pool = (pool.groupBy(id_col).agg(first)
             .select(F.col(id_col).alias("id"), "_f.*"))
     pool = impute_exposure(pool)
@@ -101,7 +101,7 @@ def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["le
     keep = id_list(lists, "keep").select(F.col("id").alias("_keep"), F.lit(True).alias("_k"))
     pool = (pool.join(keep, F.col("id") == F.col("_keep"), "left")
             .withColumn("is_kept", F.coalesce(F.col("_k"), F.lit(False)))
-            .select("id", "line_no", "strain", "code", "period", "is_kept"))
+            .select("id", "line_no", "strain", "code", "period", "is_kept", lineage_label("pango_lineage")))
     # The draw reads the pool several times (kept rows, cell counts, hash histogram,
     # candidates); it is written once to the checkpoint folder rather than rebuilt from
     # the metadata scan each time.
@@ -194,6 +194,45 @@ def exclusion_audit_of(spark: SparkSession, tables_dir: str, use_sequences: bool
     return out.distinct()
 
 
+# Lineage values that mean the sample was not assigned one.
+UNASSIGNED_LINEAGES = ("", "None")
+
+
+def lineage_label(col: str) -> Column:
+    """The lineage, or 'unassigned' where it is missing, blank or 'None'."""
+    c = F.trim(F.col(col))
+    return F.when(c.isNull() | c.isin(*UNASSIGNED_LINEAGES), F.lit("unassigned")).otherwise(c).alias("lineage")
+
+
+def lineage_share_of(s: CaseWeightedSample) -> DataFrame:
+    """Per code and lineage: rows and share in the eligible pool and in the selection.
+
+    Both sides are counted per (code, lineage) before they meet, and the shares divide
+    by per-code totals over those small count tables, so no row data is joined.
+    """
+    pool = s.pool.groupBy("code", "lineage").agg(F.count(F.lit(1)).alias("pool_rows"))
+    chosen = (s.selected.select("id").join(s.pool.select("id", "code", "lineage"), "id")
+              .groupBy("code", "lineage").agg(F.count(F.lit(1)).alias("sample_rows")))
+    per_code = Window.partitionBy("code")
+    out = pool.join(chosen, ["code", "lineage"], "left").withColumn(
+        "sample_rows", F.coalesce(F.col("sample_rows"), F.lit(0)).cast("long"))
+    pool_total = F.sum("pool_rows").over(per_code)
+    sample_total = F.sum("sample_rows").over(per_code)
+    return out.select("code", "lineage", F.col("pool_rows").cast("long"),
+                      (F.col("pool_rows") / pool_total).alias("pool_share"), "sample_rows",
+                      F.when(sample_total > 0, F.col("sample_rows") / sample_total).alias("sample_share"))
+
+
+def sample_lineage_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the default case-weighted sample keeps each code's lineage mix.
+
+    One row per code and lineage of the eligible pool: its rows and share of the code's
+    pool, and its rows and share of the code's selection (NULL share where a code had
+    nothing selected).
+    """
+    return lineage_share_of(build_sample(spark, tables_dir))
+
+
 def cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested and sampled counts per code and week of a default case-weighted sample."""
     return cell_report_of(build_sample(spark, tables_dir))

@@ -89,3 +89,20 @@ def test_share_writes_matrices(spark, tables):
     values = {r[0] for c in bias.columns[1:4] for r in bias.select(c).collect()}
     assert values & {"X", "-"}
     assert read_table(spark, tables, "genome_meta") is not None
+
+
+def test_lineage_share_reconciles_with_the_sample(spark, odd_tables):
+    s = sample.build_sample(spark, odd_tables)
+    rows = sample.lineage_share_of(s).collect()
+    assert sum(r.sample_rows for r in rows) == s.selected.count()
+    assert sum(r.pool_rows for r in rows) == s.pool.count()
+    assert len({(r.code, r.lineage) for r in rows}) == len(rows)
+    for code in {r.code for r in rows}:
+        mine = [r for r in rows if r.code == code]
+        assert abs(sum(r.pool_share for r in mine) - 1) < 1e-9
+        if any(r.sample_rows for r in mine):
+            assert abs(sum(r.sample_share for r in mine) - 1) < 1e-9
+    meta = read_table(spark, odd_tables, "genome_meta")
+    if meta.filter(F.col("pango_lineage").isNull() | (F.col("pango_lineage") == "None")).count():
+        assert "unassigned" in {r.lineage for r in rows}
+    assert "None" not in {r.lineage for r in rows}
