@@ -147,13 +147,15 @@ def test_first_k_by_hash_matches_brute_force(spark):
         rows.append(("e", f"k{i:04d}", hashlib.md5(f"e{i}".encode()).hexdigest(), 31))
         rows.append(("f", f"k{i:04d}", hashlib.md5(f"f{i}".encode()).hexdigest(), 0))
     df = spark.createDataFrame(rows, "g string, id string, h string, k int").repartition(5)
-    got = sorted((r.g, r.id) for r in sampling.first_k_by_hash(df, ["g"], "h", "id", "k").collect())
     want = []
     for g in "abcdef":
         grp = sorted((h, i, k) for gg, i, h, k in rows if gg == g)
         want += [(g, i) for h, i, k in grp[:max(grp[0][2], 0)]]
-    assert got == sorted(want)
-    assert len(got) == 700 + 10 + 5 + 30 + 30
+    assert len(want) == 700 + 10 + 5 + 30 + 30
+    for small in (True, False):
+        got = sorted((r.g, r.id) for r in
+                     sampling.first_k_by_hash(df, ["g"], "h", "id", "k", small_groups=small).collect())
+        assert got == sorted(want)
 
 
 def test_proportional_allocation_rounds_up(spark):
