@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +25,15 @@ from episample.session import cut_lineage
 
 #: Unicode white space; Python's own ``\s`` also holds the separators 1C to 1F.
 SPACE = r"\t-\r \x85\xa0  -     　"
-#: A word with the space before it, or a run of white space: byte-level BPE never merges across these.
-CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: A Latin word with the space before it; else a run without white space, or of it. Byte-level BPE
+#: never merges across their borders.
+CHUNK = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^\x00-@\[-`{{-\x7f])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Byte-level BPE writes each byte as a printable character: itself, or one from U+0100 on.
+PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
 #: Encoded chunks that a Python worker remembers.
-CHUNK_CACHE = 400_000
+CHUNK_CACHE = 250_000
 PIECE_SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -40,21 +46,24 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            chunks = CHUNK.findall(text)
-            try:
-                yield b"".join(map(self.known.__getitem__, chunks))
-            except KeyError:
-                self.learn(chunks)
-                yield b"".join(map(self.known.__getitem__, chunks))
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        for first in range(0, len(texts), 100):
+            chunks = [CHUNK.findall(text) for text in texts.slice(first, 100).to_pylist()]
+            self.learn(set().union(*chunks))
+            for own in chunks:
+                yield b"".join(map(self.known.__getitem__, own))
 
-    def learn(self, chunks: list[str]) -> None:
+    def learn(self, chunks: set[str]) -> None:
         if len(self.known) > CHUNK_CACHE:
             self.known.clear()
-        new = [c for c in dict.fromkeys(chunks) if c not in self.known]
-        for chunk, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        chunks.difference_update(self.known)
+        words = [c for c in chunks if WORD.fullmatch(c)]  # each is one piece of the splitting before the merges
+        printed = "\t".join(words).encode().decode("latin-1").translate(BYTE_CHARS).split(chr(BYTE_CHARS[9]))
+        tokenize, known = self.tokenizer.model.tokenize, self.known
+        for word, piece in zip(words, printed):
+            known[word] = array("I", [t.id for t in tokenize(piece)]).tobytes()
+        for other in chunks.difference(words):
+            known[other] = array("I", self.tokenizer.encode(other, add_special_tokens=False).ids).tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: str,
@@ -72,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: st
         encode = ChunkEncoder(blob.value)
         for batch in batches:
             of, rows, ids = [], [], []
-            for i, found in enumerate(encode(batch.column(1).to_pylist())):
+            for i, found in enumerate(encode(batch.column(1))):
                 found += end
                 total = len(found) // 4
                 for start in range(0, total, capacity):
