@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episample.llm import contamination, exact, licences, packing, sharding, warc
+from episample.llm import contamination, exact, licences, near, packing, sharding, warc
 from episample.session import checkpoint_dir, cut_lineage
 from episample.sources.tables import read_table
 
@@ -51,6 +51,12 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the smallest id of its group of near copies, by shingles of four words."""
+    groups = near.near_groups(read_table(spark, tables_dir, "documents"), size=4)
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every page to WARC archives in the shared folder and returns what they hold."""
     path = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4()}"
