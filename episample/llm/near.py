@@ -34,9 +34,13 @@ MATCHES = 38
 BLOCK = 60_000
 #: Word hashes that a Python worker remembers.
 WORDS_KNOWN = 1_000_000
-#: Comparisons left in the lists, per node, below which all are made.
-LEFT_PER_NODE = 4
-MOST_TURNS = 6
+#: Comparisons left in the lists, per node, below which all are made at once.
+LEFT_PER_NODE = 40
+#: Postings or links in one task.
+ROWS_PER_TASK = 200_000
+#: Nodes, and shingles, that are compared in one place at a time.
+BIN_NODES = 1000
+BIN_SHINGLES = 500_000
 
 
 class WordHashes(dict):
@@ -130,56 +134,67 @@ def post(nodes: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """node and its whole set, for the rows in ``wanted``."""
+    """node, its signature and its whole set, for the rows in ``wanted``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                found = [shingles(text, size, known).tobytes() for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["node", "shingles"])
+                found = [shingles(text, size, known).tobytes() for text in part.column(2).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(found, pa.binary())],
+                                                 names=["node", "signature", "shingles"])
 
-    return docs.join(wanted, ROW).select("node", "text").mapInArrow(sets, "node long, shingles binary")
+    return docs.join(wanted, ROW).select("node", "signature", "text").mapInArrow(sets, "node long, signature array<int>, shingles binary")
 
 
-def confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) with enough equal coordinates whose full sets are similar enough."""
-    def side(name: str, table: DataFrame, column: str) -> DataFrame:
-        return table.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"))
+def confirm(bins: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between nodes of different groups that meet in a bin, enough to join all that are similar.
 
-    equal = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    likely = (pairs.join(side("a", nodes, "signature"), "a").join(side("b", nodes, "signature"), "b")
-              .filter(equal >= MATCHES).select("a", "b"))
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    whole = likely.join(side("a", sets, "shingles"), "a").join(side("b", sets, "shingles"), "b")
-    return whole.select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a long, b long")
-
-
-def components(links: DataFrame) -> DataFrame:
+    ``bins`` has bin, node, group, left and right: every left node is compared with every right one.
+    """
+    def similar(table: pa.Table) -> pa.Table:
+        node, group, left, right = (table.column(c).to_numpy() for c in ("node", "group", "left", "right"))
+        signature = np.array(table.column("signature").combine_chunks().flatten()).reshape(len(node), -1)
+        whole = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+        joined: dict[int, int] = {}
+
+        def top(g: int) -> int:
+            while g in joined:
+                g = joined[g]
+            return g
+
+        links, at = [], np.flatnonzero(right)
+        for x in np.flatnonzero(left):
+            equal = (signature[at] == signature[x]).sum(1)
+            for y in at[(equal >= MATCHES) & (group[at] != group[x])]:
+                a, b = top(group[x]), top(group[y])
+                if a != b:
+                    both = len(np.intersect1d(whole[x], whole[y], assume_unique=True))
+                    if 100 * both >= percent * (len(whole[x]) + len(whole[y]) - both):
+                        joined[a] = b
+                        links.append((node[x], node[y]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return bins.join(sets, "node").groupBy("bin").applyInArrow(similar, "a long, b long")
+
+
+def components(links: DataFrame, tasks: int) -> DataFrame:
     """node and group, the smallest node that it reaches; nodes without links are left out.
 
     Every node hands the smallest node that it knows to its larger neighbours, then to its
     smaller ones, until all point straight at the smallest (in a logarithmic number of turns).
+    ``tasks`` is how many should share the work.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
-    links, before = cut_lineage(links), None
+    links, before = cut_lineage(links).coalesce(tasks), None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        large = cut_lineage(large)
+        large = cut_lineage(large).coalesce(tasks)
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = cut_lineage(small.union(least.select("a", "m")).distinct())
+        links = cut_lineage(small.union(least.select("a", "m")).distinct()).coalesce(tasks)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("group")).union(
@@ -187,38 +202,71 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def with_typical(open_: DataFrame, turn: int) -> DataFrame:
+    """Bins that hold a typical node of a list and nodes from lists where it stands, each node in one bin."""
+    order = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
+    typical = open_.groupBy("key").agg(F.max(F.struct(order.alias("order"), "node", "group")).alias("to"))
+    met = (open_.join(typical, "key").filter(F.col("group") != F.col("to.group"))
+           .groupBy("node", "group", F.col("to.node").alias("to"), F.col("to.group").alias("of")).count())
+    best = cut_lineage(met.groupBy("node", "group").agg(F.max(F.struct("count", "to", "of")).alias("best"))
+                       .select("node", "group", "best.to", "best.of", F.pmod(F.xxhash64("node"), F.lit(1 << 20)).alias("spread")))
+    many = best.groupBy("to", "of").agg(F.ceil(F.count("*") / BIN_NODES).alias("bins"))
+    own = best.join(many.drop("of"), "to").select(F.xxhash64("to", F.expr("spread % bins")).alias("bin"), "node", "group", F.lit(False).alias("left"), F.lit(True).alias("right"))
+    there = many.select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("bins") - 1)).alias("n"), "to", "of").select(
+        F.xxhash64("to", "n").alias("bin"), F.col("to").alias("node"), F.col("of").alias("group"), F.lit(True).alias("left"), F.lit(False).alias("right"))
+    return own.union(there)
+
+
+def with_all(open_: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
+    """Bins in which all nodes of different groups meet that share a list.
+
+    Lists with common nodes form a family. Its nodes outside its largest group meet all others,
+    block by block, so a node travels once for each block and not once for each pair.
+    """
+    first = open_.groupBy("key").agg(F.min("node").alias("b"))
+    family = components(open_.join(first, "key").select(F.col("node").alias("a"), "b"), tasks).toDF("node", "family")
+    size = sets.select("node", (F.octet_length("shingles") / 8).alias("size"))
+    members = cut_lineage(open_.select("node", "group").distinct().join(family, "node").join(size, "node"))
+    parts = members.groupBy("family", "group").agg(F.sum("size").alias("held"))
+    blocks = parts.groupBy("family").agg(F.max(F.struct("held", "group")).alias("main"), F.sum("held").alias("held")).select(
+        "family", F.col("main.group").alias("main"), F.ceil(F.col("held") / BIN_SHINGLES).alias("rows"),
+        F.ceil((F.col("held") - F.col("main.held") + 1) / BIN_SHINGLES).alias("others"))
+    placed = members.join(blocks, "family").withColumn("spread", F.pmod(F.xxhash64("node"), F.lit(1 << 20)))
+    other = placed.filter(F.col("group") != F.col("main"))
+
+    def block(table: DataFrame, others: str, rows: str, left: bool) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"{rows if left else others} - 1"))).alias("every")
+        own = F.expr(f"spread % {others if left else rows}")
+        i, j = (own, F.col("every")) if left else (F.col("every"), own)
+        return table.select("*", every).select(F.xxhash64("family", i, j).alias("bin"), "node", "group", F.lit(left).alias("left"), F.lit(not left).alias("right"))
+
+    return block(other, "others", "rows", True).union(block(placed, "others", "rows", False))
+
+
 def link(posted: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """node and group of all nodes that have a link."""
-    links, count = None, nodes.count()
+    links, before, turn = None, None, 0
+    most = LEFT_PER_NODE * nodes.count()
+    tasks = 1 + posted.count() // ROWS_PER_TASK
+    posted = posted.coalesce(tasks)
     members = posted.withColumn("group", F.col("node"))
-    for turn in range(MOST_TURNS + 1):
+    while True:
         # Lists within one group are done. Elsewhere the largest group's members need no comparison among themselves.
         parts = members.groupBy("key", "group").agg(F.count("*").alias("n"))
-        lists = cut_lineage(parts.groupBy("key").agg(F.sum("n").alias("all"), F.max(F.struct("n", "group")).alias("main"))
-                            .filter(F.col("all") > F.col("main.n")))
-        left = lists.agg(F.sum((F.col("all") - F.col("main.n")) * F.col("all"))).first()[0] or 0
+        lists = cut_lineage(parts.groupBy("key").agg(F.sum("n").alias("all"), F.max("n").alias("main")).filter(F.col("all") > F.col("main")))
+        left = lists.coalesce(tasks).agg(F.sum((F.col("all") - F.col("main")) * F.col("all"))).first()[0] or 0
         if not left:
             break
-        last = left <= LEFT_PER_NODE * count or turn == MOST_TURNS
-        open_ = members.join(lists.select("key", F.col("main.group").alias("main")), "key")
-        if last:
-            others = open_.filter(F.col("group") != F.col("main")).select("key", F.col("node").alias("a"), F.col("group").alias("of"))
-            pairs = (others.join(open_, "key").filter((F.col("of") != F.col("group")) & ((F.col("group") == F.col("main")) | (F.col("a") < F.col("node"))))
-                     .select("a", F.col("node").alias("b")).distinct())
-        else:
-            # First the node that agrees with most others, then any.
-            order = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
-            typical = open_.groupBy("key").agg(F.max(F.struct(order.alias("order"), "node", "group")).alias("to"))
-            met = open_.join(typical, "key").filter(F.col("group") != F.col("to.group")).groupBy("node", "to.node").count()
-            met = met.toDF("a", "b", "n")
-            pairs = met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
-        found = cut_lineage(confirm(pairs, nodes, sets, percent))
+        open_ = cut_lineage(members.join(lists.select("key").coalesce(tasks), "key")).coalesce(tasks)
+        # Typical nodes are tried for as long as that saves at least half of the comparisons.
+        last = left <= most or before is not None and left > before / 2
+        found = cut_lineage(confirm(with_all(open_, sets, tasks) if last else with_typical(open_, turn), sets, percent)).coalesce(tasks)
         links = found if links is None else links.union(found)
         if last:
             break
-        groups = cut_lineage(components(links))
-        members = posted.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    return components(links) if links is not None else nodes.select("node", F.col("node").alias("group")).limit(0)
+        before, turn = left, turn + 1
+        members = posted.join(components(links, tasks), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    return components(links, tasks) if links is not None else nodes.select("node", F.col("node").alias("group")).limit(0)
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -236,7 +284,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     nodes = cut_lineage(full.groupBy("digest").agg(F.min(F.struct("doc_id", ROW, "signature")).alias("at"))
                         .select(F.monotonically_increasing_id().alias("node"), "digest", "at.signature", F.struct("at.doc_id", f"at.{ROW}").alias("first")))
     posted = cut_lineage(post(nodes))
-    wanted = posted.select("node").distinct().join(nodes, "node").select("node", f"first.{ROW}")
+    wanted = posted.select("node").distinct().join(nodes, "node").select("node", "signature", f"first.{ROW}")
     sets = cut_lineage(full_sets(source, wanted, size))
     groups = nodes.join(link(posted, nodes, sets, percent), "node", "left").select("digest", "first", F.coalesce("group", "node").alias("group"))
     least = groups.groupBy("group").agg(F.min("first").alias("least"))

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episample.llm import contamination, exact, licences, near, packing, sharding, warc
+from episample.llm import blocks, contamination, exact, language, licences, near, packing, passages, sharding, warc
 from episample.session import checkpoint_dir, cut_lineage
 from episample.sources.tables import read_table
 
@@ -21,6 +21,24 @@ def tokenizer_json(folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a network that four fifths of the labelled ids may teach."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return language.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return blocks.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that stand in others or earlier in itself."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeats(docs).withColumn("n_removed", F.size("removed"))
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 24 shards along a Hilbert curve through language, source and size."""
     text = F.coalesce("text", F.lit(""))
