@@ -89,7 +89,7 @@ def rules() -> dict[str, list[tuple[str, str, float]]]:
     families += [("cc0", "creative commons zero", ["1.0"], "creativecommons org publicdomain zero", "cc0")]
     out: dict[str, list[tuple[str, str, float]]] = {"name": [], "id": [], "address": [], "notice": [(a, b, 0.6) for a, b in NOTICES]}
     for label, name, versions, place, short in families:
-        for version in versions:
+        for version in sorted(versions, key=lambda v: v.endswith(".0")):  # "2" would also fit the start of "2 1"
             major, minor = version.split(".")
             number = f"{major} {minor}" if minor != "0" else f"{major}(?: 0)?"
             out["name"].append((f"{label}-{version}", f"(?:{name})(?: international| unported| licen[sc]e)?(?: version| v)? v?{number}", 1.0))

@@ -117,7 +117,7 @@ def sign(docs: DataFrame, size: int) -> DataFrame:
 
 
 def post(nodes: DataFrame) -> DataFrame:
-    """node, weight and key: each node under the rarest values that it shares with others.
+    """node, weight and keys: for each node the rarest values that it shares with others.
 
     A node that shares fewer than MATCHES values has no partner. One that shares more is
     posted under all but MATCHES - 1 of them, rarest first. The weight is high for
@@ -129,8 +129,7 @@ def post(nodes: DataFrame) -> DataFrame:
     own = (keyed.join(shared, "key").groupBy("node")
            .agg(F.array_sort(F.collect_list(F.struct("count", "key"))).alias("own"), F.sum("count").alias("weight"))
            .filter(F.size("own") >= MATCHES))
-    return own.select("node", "weight", F.explode(F.slice("own", 1, F.size("own") - (MATCHES - 1))).alias("at")).select(
-        "node", "weight", "at.key")
+    return own.select("node", "weight", F.slice("own.key", 1, F.size("own") - (MATCHES - 1)).alias("keys"))
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -245,28 +244,30 @@ def with_all(open_: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
 
 def link(posted: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """node and group of all nodes that have a link."""
-    links, before, turn = None, None, 0
     most = LEFT_PER_NODE * nodes.count()
-    tasks = 1 + posted.count() // ROWS_PER_TASK
+    tasks = 1 + (posted.agg(F.sum(F.size("keys"))).first()[0] or 0) // ROWS_PER_TASK
     posted = posted.coalesce(tasks)
-    members = posted.withColumn("group", F.col("node"))
+    # A node's longest lists hold the typical nodes of large groups, which are joined first.
+    longest = posted.select("node", "weight", F.col("node").alias("group"), F.explode(F.slice("keys", F.greatest(F.size("keys") - 2, F.lit(1)), F.lit(3))).alias("key"))
+    links = cut_lineage(confirm(with_typical(longest, 0), sets, percent)).coalesce(tasks)
+    before, turn = None, 1
     while True:
+        members = (posted.join(components(links, tasks), "node", "left")
+                   .select("node", "weight", F.coalesce("group", "node").alias("group"), F.explode("keys").alias("key")))
         # Lists within one group are done. Elsewhere the largest group's members need no comparison among themselves.
         parts = members.groupBy("key", "group").agg(F.count("*").alias("n"))
         lists = cut_lineage(parts.groupBy("key").agg(F.sum("n").alias("all"), F.max("n").alias("main")).filter(F.col("all") > F.col("main")))
         left = lists.coalesce(tasks).agg(F.sum((F.col("all") - F.col("main")) * F.col("all"))).first()[0] or 0
         if not left:
-            break
+            return components(links, tasks)
         open_ = cut_lineage(members.join(lists.select("key").coalesce(tasks), "key")).coalesce(tasks)
         # Typical nodes are tried for as long as that saves at least half of the comparisons.
         last = left <= most or before is not None and left > before / 2
         found = cut_lineage(confirm(with_all(open_, sets, tasks) if last else with_typical(open_, turn), sets, percent)).coalesce(tasks)
-        links = found if links is None else links.union(found)
+        links = links.union(found)
         if last:
-            break
+            return components(links, tasks)
         before, turn = left, turn + 1
-        members = posted.join(components(links, tasks), "node", "left").withColumn("group", F.coalesce("group", "node"))
-    return components(links, tasks) if links is not None else nodes.select("node", F.col("node").alias("group")).limit(0)
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -284,7 +285,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     nodes = cut_lineage(full.groupBy("digest").agg(F.min(F.struct("doc_id", ROW, "signature")).alias("at"))
                         .select(F.monotonically_increasing_id().alias("node"), "digest", "at.signature", F.struct("at.doc_id", f"at.{ROW}").alias("first")))
     posted = cut_lineage(post(nodes))
-    wanted = posted.select("node").distinct().join(nodes, "node").select("node", "signature", f"first.{ROW}")
+    wanted = posted.select("node").join(nodes, "node").select("node", "signature", f"first.{ROW}")
     sets = cut_lineage(full_sets(source, wanted, size))
     groups = nodes.join(link(posted, nodes, sets, percent), "node", "left").select("digest", "first", F.coalesce("group", "node").alias("group"))
     least = groups.groupBy("group").agg(F.min("first").alias("least"))
