@@ -24,7 +24,7 @@ def bucket_counts(df: DataFrame, group_cols) -> DataFrame:
 
 
 def first_k_from_counts(df: DataFrame, counts: DataFrame, quotas: DataFrame, group_cols, hash_col: str,
-                        tie_col: str, small_groups: bool = True) -> DataFrame:
+                        tie_col: str) -> DataFrame:
     """Rows whose rank by ``(hash_col, tie_col)`` within their group is at most the group's quota.
 
     ``df`` carries the bucket ``_b`` (``with_hash_bucket``) of a uniform hex digest,
@@ -36,10 +36,7 @@ def first_k_from_counts(df: DataFrame, counts: DataFrame, quotas: DataFrame, gro
     group, so a group holding a third of the data is spread like any other rows, and the
     result is exactly that of ranking the whole group.
 
-    The boundary table has one row per group. With ``small_groups`` (groups such as
-    place x week cells or rule x week, bounded by the geography, the calendar and the
-    rule table rather than by the rows) it is broadcast, so the rows are filtered where
-    they are; otherwise the planner chooses the join.
+    The boundary table has one row per group; the planner chooses its join by its size.
     """
     groups = list(group_cols)
     wanted = quotas.select(*groups, F.col("_k").cast("long").alias("_k")).filter(F.col("_k") > 0)
@@ -52,7 +49,7 @@ def first_k_from_counts(df: DataFrame, counts: DataFrame, quotas: DataFrame, gro
     edge = (hist.filter((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_upto")))
             .select(*groups, F.col("_b").alias("_cut"), (F.col("_k") - F.col("_before")).alias("_rest")))
     cut = wanted.select(*groups).join(edge, groups, "left")
-    joined = df.join(F.broadcast(cut) if small_groups else cut, groups)
+    joined = df.join(cut, groups)
     below = joined.filter(F.col("_cut").isNull() | (F.col("_b") < F.col("_cut")))
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(hash_col, tie_col))
     at_edge = (joined.filter(F.col("_b") == F.col("_cut")).withColumn("_r", rank)
@@ -61,13 +58,12 @@ def first_k_from_counts(df: DataFrame, counts: DataFrame, quotas: DataFrame, gro
 
 
 def first_k_by_hash(df: DataFrame, group_cols, hash_col: str, tie_col: str, k: str | Column,
-                    prefix_digits: int = HASH_PREFIX_DIGITS, small_groups: bool = True) -> DataFrame:
+                    prefix_digits: int = HASH_PREFIX_DIGITS) -> DataFrame:
     """``first_k_from_counts`` with ``k`` given as a column, constant within each group."""
     k = F.col(k) if isinstance(k, str) else k
     rows = with_hash_bucket(df.withColumn("_kk", k), hash_col, prefix_digits)
     quotas = rows.groupBy(*group_cols).agg(F.max("_kk").alias("_k"))
-    out = first_k_from_counts(rows, bucket_counts(rows, group_cols), quotas, group_cols, hash_col, tie_col,
-                              small_groups)
+    out = first_k_from_counts(rows, bucket_counts(rows, group_cols), quotas, group_cols, hash_col, tie_col)
     return out.drop("_kk")
 
 

@@ -71,11 +71,21 @@ def territory_codes(feed: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def daily_country_frame(feed: DataFrame, places: DataFrame, start=None, end=None) -> DataFrame:
-    """Daily new cases per (code, country, date) from the cumulative global feed."""
+    """Daily new cases per code and date from the cumulative global feed.
+
+    A province counts as a country only if it is one in ``places``; other provinces, ships
+    among them, stay with the country that reports them. Names without a code share the
+    blank code and one series, named after the first of them.
+    """
     df = feed.dropDuplicates().withColumn("date", feed_date("report_date"))
     df = _window(df.filter(F.col("date").isNotNull()), start, end)
     df = df.join(_known_names(places), F.lower(F.trim("country_region")) == F.col("_known"), "left_semi")
     terr = territory_codes(df, places)
+    parents = place_names(places, "country").select(F.col("name").alias("_pn"), F.col("code").alias("_pc"))
+    own = F.col("promoted") & (F.col("country_code") != "")
+    terr = (terr.join(parents, F.trim("country_region") == F.col("_pn"), "left")
+            .select("country_region", "province_state", own.alias("promoted"),
+                    F.when(own, F.col("country_code")).otherwise(F.coalesce("_pc", F.lit(""))).alias("country_code")))
     t = terr.select(F.col("country_region").alias("_cr"), F.col("province_state").alias("_ps"),
                     "promoted", "country_code")
     df = df.join(t, (F.col("country_region") == F.col("_cr")) & F.col("province_state").eqNullSafe(F.col("_ps")), "left")
@@ -84,9 +94,9 @@ def daily_country_frame(feed: DataFrame, places: DataFrame, start=None, end=None
     df = (df.withColumn("code", F.coalesce(F.col("country_code"), F.lit("")))
           .join(attrs, F.col("code") == F.col("_oc"), "left")
           .withColumn("country", F.coalesce(F.col("official"), name)))
-    totals = (df.groupBy("code", "country", "date")
-              .agg(F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).cast("long").alias("confirmed")))
-    return counts.cumulative_to_daily(totals, ["code", "country"], "date", "confirmed").select(
+    totals = (df.groupBy("code", "date")
+              .agg(F.min("country").alias("country"), F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).cast("long").alias("confirmed")))
+    return counts.cumulative_to_daily(totals, ["code"], "date", "confirmed").select(
         "code", "country", "date", "new_cases")
 
 
@@ -195,7 +205,7 @@ def write_count_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     weekly = counts.rollup_period(read_table(spark, tables_dir, "daily_cases"), ("level", "code"))
     path = os.path.join(out_dir, "matrix_cases_week") if out_dir else _scratch(spark, "matrix_cases_week")
-    sinks.write_count_matrix(weekly, ["level", "code"], "period", "value", path, missing=None)
-    wide = spark.read.option("header", True).option("sep", "\t").csv(path).fillna(missing)
+    sinks.write_count_matrix(weekly, ["level", "code"], "period", "value", path, missing=missing)
+    wide = spark.read.option("header", True).option("sep", "\t").csv(path)
     return wide.select(*[F.col(f"`{c}`").cast("long").alias(c) if c[:1].isdigit() else F.col(c)
                          for c in wide.columns])

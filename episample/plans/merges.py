@@ -11,8 +11,9 @@ from episample.functions.text import normalize_id
 from episample.operators import merge
 from episample.operators.filters import sequence_quality as quality
 from episample.plans.sample import passing_sequence_ids
+from episample.session import cut_lineage
 from episample.sources import sinks
-from episample.sources.tables import read_table
+from episample.sources.tables import read_table, scan_fasta
 
 
 def merge_metadata(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,15 +36,19 @@ def merge_sequences(spark: SparkSession, tables_dir: str, ref_len: int = 2940, m
     """Status of each incoming sequence against the dataset batch.
 
     With ``out_dir`` the new sequences are appended to the dataset FASTA folder and the
-    per-status counts written.
+    per-status counts written. Headers that the folder holds already are not written again.
     """
     seqs = read_table(spark, tables_dir, "seq_records")
     dataset = seqs.filter(F.col("batch") == "dataset")
     classified = merge.classify_sequences(dataset, seqs.filter(F.col("batch") == "incoming"),
                                           ref_len, max_missing)
     if out_dir:
-        sinks.write_fasta(classified.filter(F.col("status") == "new"), os.path.join(out_dir, "dataset_fasta"),
-                          mode="append")
+        path = os.path.join(out_dir, "dataset_fasta")
+        new = classified.filter(F.col("status") == "new")
+        held = sinks.held(lambda: scan_fasta(spark, path))
+        if held is not None:
+            new = new.join(cut_lineage(held.select("header").distinct()), "header", "left_anti")
+        sinks.write_fasta(new, path, mode="append")
         sinks.write_table(merge.status_counts(classified, dataset), os.path.join(out_dir, "merge_summary"))
     return classified.select("line_no", "id", "status", "called")
 

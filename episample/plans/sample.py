@@ -39,6 +39,9 @@ class CaseWeightedSample:
     quotas: DataFrame     # code, period, quota
     baseline: float
     seed: int
+    id_col: str = "gisaid_epi_isl"
+    ref_len: int = 2940
+    max_missing: float = 30
 
 
 def passing_sequence_ids(seqs: DataFrame, ref_len: int = 2940, max_missing: float = 30,
@@ -92,7 +95,9 @@ def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["le
     # heavily repeated id is never gathered in one task.
     geo_cols = [c for c in ("region", "country", "division", "region_exposure", "country_exposure",
                             "division_exposure") if c in pool.columns]
-    first = F.min(F.struct("line_no", "strain", "_day", "pango_lineage", *geo_cols)).alias("_f")
+    # Only the lineage report needs a lineage.
+    lineage = F.col("pango_lineage") if "pango_lineage" in pool.columns else F.lit(None).cast("string").alias("pango_lineage")
+    first = F.min(F.struct("line_no", F.col("strain").alias("strain"), "_day", lineage, *geo_cols)).alias("_f")
     pool = (pool.groupBy(id_col).agg(first)
             .select(F.col(id_col).alias("id"), "_f.*"))
     pool = impute_exposure(pool)
@@ -108,7 +113,7 @@ def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["le
     pool = cut_lineage(pool)
     selected = sampling.sample_by_quota(pool, quotas, seed, id_col="id")
     return CaseWeightedSample(selected.select("id", "code", "period", "is_kept"), pool, quotas,
-                              baseline, seed)
+                              baseline, seed, id_col, ref_len, max_missing)
 
 
 def case_weighted_sample(spark: SparkSession, tables_dir: str, use_sequences: bool = True,
@@ -128,20 +133,20 @@ def case_weighted_sample(spark: SparkSession, tables_dir: str, use_sequences: bo
 def write_reports(spark: SparkSession, tables_dir: str, s: CaseWeightedSample, out_dir: str,
                   use_sequences: bool = False) -> None:
     """Write the outputs of a case-weighted sample into ``out_dir``."""
-    sinks.write_table(selected_metadata(spark, tables_dir, s).orderBy("code", "gisaid_epi_isl"),
+    sinks.write_table(selected_metadata(spark, tables_dir, s).orderBy("code", s.id_col),
                       os.path.join(out_dir, "selected_metadata"))
     sinks.write_id_list(s.selected.select("id").distinct(), "id", os.path.join(out_dir, "selected_ids"))
     sinks.write_table(cell_report_of(s), os.path.join(out_dir, "cell_report"))
-    sinks.write_table(exclusion_audit_of(spark, tables_dir, use_sequences),
+    sinks.write_table(exclusion_audit_of(spark, tables_dir, use_sequences, s.id_col, s.ref_len, s.max_missing),
                       os.path.join(out_dir, "exclusion_audit"))
     sinks.write_table(location_report_of(s), os.path.join(out_dir, "location_report"))
 
 
-def selected_metadata(spark: SparkSession, tables_dir: str, s: CaseWeightedSample, id_col: str = "gisaid_epi_isl") -> DataFrame:
+def selected_metadata(spark: SparkSession, tables_dir: str, s: CaseWeightedSample) -> DataFrame:
     """Every metadata row of a selected id (repeats included), with code and period."""
     meta = read_table(spark, tables_dir, "genome_meta")
-    sel = s.selected.select(F.col("id").alias(id_col), "code", "period")
-    return meta.join(sel, id_col, "inner")
+    sel = s.selected.select(F.col("id").alias(s.id_col), "code", "period")
+    return meta.join(sel, s.id_col, "inner")
 
 
 def cell_report_of(s: CaseWeightedSample) -> DataFrame:

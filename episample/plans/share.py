@@ -13,22 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episample.operators import bias, counts
+from episample.session import cut_lineage
 from episample.sources.tables import read_table
 from episample.sources import sinks
 
 SHARE_COLUMNS = ["code", "period", "genomes", "cases", "status", "proportion", "bias", "quota"]
 
 
-def _cells(spark, tables_dir, level="country", unit="week", cases=None):
+def _cells(spark, tables_dir, level="country", unit="week", cases=None, start=None, end=None):
     meta = read_table(spark, tables_dir, "genome_meta")
     places = read_table(spark, tables_dir, "places")
     samples = counts.coded_samples(meta, places, level=level, unit=unit)
-    # Cell counts are small (codes x periods) and used several times: keep them, so each
-    # input table is scanned once per job.
-    g = counts.period_counts(samples).persist()
+    if start is not None:
+        samples = samples.filter(F.col("day") >= F.lit(str(start)).cast("date"))
+    if end is not None:
+        samples = samples.filter(F.col("day") <= F.lit(str(end)).cast("date"))
     if cases is None:
-        cases = counts.case_periods(read_table(spark, tables_dir, "daily_cases"), level=level, unit=unit)
-    return samples, g, cases.persist()
+        cases = counts.case_periods(read_table(spark, tables_dir, "daily_cases"), level=level, unit=unit,
+                                    start=start, end=end)
+    # Cell counts are small (codes x periods) and used several times: each is written once per
+    # job, so the input tables are scanned once and a later job sees their new content.
+    return samples, cut_lineage(counts.period_counts(samples)), cut_lineage(cases)
 
 
 def share_from_counts(g: DataFrame, c: DataFrame, baseline=None) -> DataFrame:
@@ -41,14 +46,16 @@ def share_from_counts(g: DataFrame, c: DataFrame, baseline=None) -> DataFrame:
 
 def sequenced_share(spark: SparkSession, tables_dir: str, level: str = "country", unit: str = "week",
                     baseline: float | None = None, cases: DataFrame | None = None,
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, start=None, end=None) -> DataFrame:
     """Proportion, bias and quota per place code and period.
 
+    ``start`` and ``end`` (inclusive) limit the days counted, of samples and of cases; ``cases``
+    given as period counts are taken as they are.
     With ``out_dir`` it also writes the daily genome matrix, the period matrices of
     genomes and cases, the proportion, bias and quota matrices (text sentinels for
     missing values) and the list of sampled codes without cases.
     """
-    samples, g, c = _cells(spark, tables_dir, level, unit, cases)
+    samples, g, c = _cells(spark, tables_dir, level, unit, cases, start, end)
     share = share_from_counts(g, c, baseline)
     if out_dir:
         daily = counts.densify_counts(counts.daily_counts(samples))
@@ -172,7 +179,7 @@ def state_share_from_feed(spark: SparkSession, tables_dir: str, baseline: float
     meta = read_table(spark, tables_dir, "genome_meta")
     places = read_table(spark, tables_dir, "places")
     samples = counts.coded_samples(meta.filter(F.col("country") == "Vastoria"), places, level="division")
-    return share_from_counts(counts.period_counts(samples), c, baseline)
+    return share_from_counts(cut_lineage(counts.period_counts(samples)), cut_lineage(c), baseline)
 
 
 def country_share_from_feed(spark: SparkSession, tables_dir: str, baseline: float | None = None) -> DataFrame:

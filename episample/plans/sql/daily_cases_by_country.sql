@@ -11,13 +11,13 @@ j AS (SELECT f.*, coalesce(pn.code, '') AS pcode, coalesce(vn.code, '') AS vcode
              coalesce(pa.splits, false) AS splits, coalesce(va.autonomous, false) AS autonomous
       FROM f LEFT JOIN names pn ON trim(f.country_region) = pn.name LEFT JOIN names vn ON trim(f.province_state) = vn.name
       LEFT JOIN attrs pa ON pn.code = pa.code LEFT JOIN attrs va ON vn.code = va.code),
-k AS (SELECT *, province_state IS NOT NULL AND (autonomous OR (splits AND vcode <> pcode)) AS promoted FROM j),
+k AS (SELECT *, province_state IS NOT NULL AND vcode <> '' AND (autonomous OR (splits AND vcode <> pcode)) AS promoted FROM j),
 t AS (SELECT CASE WHEN promoted THEN vcode ELSE pcode END AS code,
-             coalesce(a.official, CASE WHEN promoted THEN trim(province_state) ELSE trim(country_region) END) AS country,
+             min(coalesce(a.official, CASE WHEN promoted THEN trim(province_state) ELSE trim(country_region) END)) AS country,
              date, sum(coalesce(confirmed, 0)) AS confirmed
       FROM k LEFT JOIN attrs a ON a.code = CASE WHEN promoted THEN vcode ELSE pcode END
-      GROUP BY ALL)
+      GROUP BY 1, 3)
 SELECT code, country, date,
-       CAST(CASE WHEN lag(confirmed) OVER (PARTITION BY code, country ORDER BY date) IS NULL THEN confirmed
-                 ELSE greatest(confirmed - lag(confirmed) OVER (PARTITION BY code, country ORDER BY date), 0) END AS BIGINT) AS new_cases
+       CAST(CASE WHEN lag(confirmed) OVER (PARTITION BY code ORDER BY date) IS NULL THEN confirmed
+                 ELSE greatest(confirmed - lag(confirmed) OVER (PARTITION BY code ORDER BY date), 0) END AS BIGINT) AS new_cases
 FROM t

@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def held(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` finds in an output folder, or None if there is none yet."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", sep: str = "\t",
                 dry_run: bool = False) -> DataFrame:
     """Delimited text with a header (tab-separated by default): a separate output
@@ -32,7 +45,7 @@ def write_count_matrix(df: DataFrame, labels, period: str, value: str, path: str
     periods = [r[0] for r in df.select(period).distinct().orderBy(period).collect()]
     wide = df.groupBy(*labels).pivot(period, periods).agg(F.first(F.col(value)))
     if missing is not None:
-        wide = wide.fillna(missing, subset=[p for p in periods])
+        wide = wide.select(*labels, *[F.coalesce(F.col(f"`{p}`").cast("string"), F.lit(missing)).alias(str(p)) for p in periods])
     write_table(wide.orderBy(*labels), path, mode)
     return periods
 

@@ -68,10 +68,14 @@ def scan_fasta(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_flat_file(spark: SparkSession, path: str) -> DataFrame:
-    """Flat-format record files to one ``record_text`` row per record (split at ``//``)."""
-    raw = spark.read.option("lineSep", "\n//").text(path)
-    text = F.regexp_replace(F.col("value"), r"^\s*\n", "")
-    return (raw.select(F.input_file_name().alias("file_name"),
-                       F.concat(text, F.lit("\n//")).alias("record_text"))
-            .filter(F.trim(text) != "")
+    """Flat-format record files to one ``record_text`` row per record.
+
+    Records are split where the next ``LOCUS`` line begins and keep their own ending, so one
+    that was cut off lacks its ``//`` and is told from a whole one.
+    """
+    raw = spark.read.option("lineSep", "\nLOCUS").text(path)
+    text = F.regexp_replace(F.col("value"), r"^\s+(?=LOCUS)|\s+$", "")
+    return (raw.filter(F.trim("value") != "")
+            .select(F.input_file_name().alias("file_name"),
+                    F.when(text.startswith("LOCUS"), text).otherwise(F.concat(F.lit("LOCUS"), text)).alias("record_text"))
             .withColumn("record_no", F.monotonically_increasing_id()))
