@@ -95,7 +95,9 @@ def test_repeated_runs_add_nothing(spark, tables, tmp_path):
         runs.append(held())
     assert runs[0] == runs[1] and min(runs[0]) > 0
     ledger = [r[0] for r in spark.read.text(f"{out}/skip_ledger").collect()]
-    assert ledger.count("# added 2021-05-04") == len(ledger) / 2 == scan_id_file(spark, f"{out}/skip_ledger").count()
+    comments = [line for line in ledger if line.startswith("#")]
+    assert set(comments) == {"# added 2021-05-04"} and ledger[0] == comments[0]
+    assert len(ledger) - len(comments) == scan_id_file(spark, f"{out}/skip_ledger").count()
 
 
 def test_flat_files_show_cut_records(spark, tmp_path):
