@@ -36,23 +36,28 @@ def sentences(text: str) -> list[tuple[int, int]]:
 
 
 def runs(text: str, size: int = RUN, min_words: int = MIN_WORDS, long: int = LONG) -> Iterator[tuple[int, int, int]]:
-    """(hash, first sentence, sentences) of the shortest sufficient run from each sentence on.
+    """(hash, first sentence, sentences) of the shortest sufficient runs from each sentence on and up to each.
 
-    A run suffices with ``size`` sentences and ``min_words`` words, or with ``long`` words. Case
+    So every sentence of a sufficient passage lies in a run that does not leave the passage. A
+    run suffices with ``size`` sentences and ``min_words`` words, or with ``long`` words. Case
     and white space don't count.
     """
     words = [" ".join(text[a:b].lower().split()) for a, b in sentences(text)]
     counts = [w.count(" ") + 1 if w else 0 for w in words]
+    ends: list[int] = []  # of the shortest run from each sentence on
     end = held = 0
     for first in range(len(words)):
         while end < len(words) and held < long and (end - first < size or held < min_words):
             held += counts[end]
             end += 1
         if held < long and (end - first < size or held < min_words):
-            return
-        digest = hashlib.blake2b(" ".join(words[first:end]).encode("utf-8", "replace"), digest_size=8).digest()
-        yield int.from_bytes(digest, "little", signed=True), first, end - first
+            break
+        ends.append(end)
         held -= counts[first]
+    for first, (end, later) in enumerate(zip(ends, [*ends[1:], len(words) + 1])):
+        for stop in range(end, max(end + 1, later)):  # ends that no run from a later sentence reaches
+            digest = hashlib.blake2b(" ".join(words[first:stop]).encode("utf-8", "replace"), digest_size=8).digest()
+            yield int.from_bytes(digest, "little", signed=True), first, stop - first
 
 
 def post_runs(docs: DataFrame, size: int, min_words: int, long: int) -> DataFrame:
@@ -105,7 +110,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A passage stays where it stands first in the document with the smallest id (then the first
     row). Documents without a repeated run keep their text as it is, null and empty ones
-    included; of whole copies all but one lose theirs. Other columns stay; one named
+    included; of whole copies that hold a run all but one lose theirs. Other columns stay; one named
     ``removed`` is replaced. An empty table gives no rows.
     """
     source = with_row(docs.drop("removed"))

@@ -127,6 +127,26 @@ def test_repeated_passages(spark):
     assert passages.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_every_sentence_of_a_repeated_passage_goes(spark):
+    rng = random.Random(12)
+    repeated = [" ".join(sentence(rng, n) for n in sizes) for sizes in ((35, 25), (25, 35), (12, 12, 40, 3), (31, 2, 2))]
+    for passage in repeated:
+        own = [sentence(rng, 40) for _ in range(4)]
+        texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", passage]
+        found = {r["doc_id"]: r["text"] for r in passages.remove_repeats(documents(spark, texts)).collect()}
+        assert found == {0: texts[0], 1: f"{own[2]} {own[3]}", 2: ""}
+
+
+def test_runs_are_the_shortest_from_and_up_to_each_sentence():
+    rng = random.Random(13)
+    for _ in range(200):
+        sizes = [rng.choice([1, 3, 9, 12, 19, 25, 31]) for _ in range(rng.randint(1, 9))]
+        enough = {(a, b) for b in range(len(sizes) + 1) for a in range(b) if sum(sizes[a:b]) >= 30 or b - a >= 2 and sum(sizes[a:b]) >= 20}
+        shortest = {min((r for r in enough if r[side] == at), key=lambda r: r[1] - r[0]) for side in (0, 1) for at in {r[side] for r in enough}}
+        found = [(first, first + n) for _, first, n in passages.runs(" ".join(sentence(rng, n) for n in sizes))]
+        assert sorted(found) == sorted(shortest)
+
+
 def test_runs_are_the_same_wherever_they_stand():
     rng = random.Random(8)
     passage = " ".join(sentence(rng) for _ in range(4))
