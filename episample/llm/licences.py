@@ -1,7 +1,7 @@
 """Licence detection by ordered signature rules, in built-in functions only.
 
 Texts are reduced to lower-case words with one space between them. Documents that hold none of
-the keywords are done at once. In the others each form of signature (name, short id, address,
+the keywords, one of which stands in all that a rule matches, are done at once. In the others each form of signature (name, short id, address,
 notice) is searched with its rules in order of priority, so the first rule that fits a place
 wins there; a detection inside the words of another form's detection is then dropped. All of it
 happens within the row, without a shuffle.
@@ -9,15 +9,14 @@ happens within the row, without a shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases whose every place is counted, with their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: A document needs one of these to hold any signature.
-KEYWORDS = r"(?i)licen[sc]|copyright|rights|reserved|public|creative|commons|spdx|\bcc|gpl|apache|mozilla|bsd|opensource|unlicense|wtfpl"
 
 #: Licence families: label, name (as words), versions, place on the web.
 FAMILIES = [
@@ -103,6 +102,22 @@ def rules() -> dict[str, list[tuple[str, str, float]]]:
     return out
 
 
+def literals(pattern: str) -> set[str]:
+    """Texts of which every match of a rule's pattern, with the spaces around it, holds at least one."""
+    group = re.search(r"\(\?:([^()]*)\)(\?|\{[0-9,]+\})?", pattern)
+    if group:
+        inner = ["\0"] if group[2] else group[1].split("|")
+        return set().union(*[literals(pattern[:group.start()] + own + pattern[group.end():]) for own in inner])
+    fixed = [re.split(r"\[[^]]*\]|\\S\+|.\?|\0", f" {own} ") for own in pattern.split("|")]
+    return {max((part[part.find(" "):] for part in parts if part.strip() and " " in part), key=lambda k: len(k.strip())) for parts in fixed}
+
+
+def keywords() -> list[str]:
+    """The beginnings of words, each after a space, one of which stands in every text with a signature."""
+    found = set().union(*[literals(p) for own in rules().values() for _, p, _ in own], *map(literals, BASE))
+    return sorted(k for k in found if not any(other in k for other in found - {k}))
+
+
 def spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -162,12 +177,11 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(text_col, F.lit(""))
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    words = F.regexp_replace(F.translate(text, capitals, capitals.lower()), SEPARATORS, " ")
-    line = F.when(F.rlike(text, F.lit(KEYWORDS)), F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), " +", " "))
+    line = F.regexp_replace(F.concat(F.lit(" "), F.translate(text, capitals, capitals.lower()), F.lit(" ")), SEPARATORS, " ")
     others = [c for c in docs.columns if c not in (text_col, "n_words", "base", "detections", "_line")]
-    lined = docs.select(*others, F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), line.alias("_line"))
-    has = F.col("_line").isNotNull()
-    return lined.select(*others, "n_words", F.when(has, places(F.col("_line"), "|".join(BASE))).alias("base"),
+    lined = docs.select(*others, line.alias("_line"))
+    has = F.rlike("_line", F.lit(" (?:" + "|".join(k[1:] for k in keywords()) + ")"))
+    return lined.select(*others, (spaces(F.col("_line")) - 1).cast("long").alias("n_words"), F.when(has, places(F.col("_line"), "|".join(BASE))).alias("base"),
                         F.when(has, detections(F.col("_line"))).alias("detections"))
 
 

@@ -149,6 +149,25 @@ def test_licence_rules_resolve_overlaps(spark):
     assert found == {1: "gpl,lgpl-2.1", 2: "mit"}
 
 
+def shortest_match(pattern):
+    """A text that a rule's pattern matches, without its optional parts."""
+    while group := re.search(r"\(\?:([^()|]*)[^()]*\)(\?|\{0,\d\}|\{1,\d\})?", pattern):
+        optional = group[2] and group[2] != "{1,8}"
+        pattern = pattern[:group.start()] + ("" if optional else group[1]) + pattern[group.end():]
+    return re.sub(r".\?", "", pattern.split("|")[0].replace("\\S+", "x").replace("[sc]", "c").replace("[0-9]{2}", "20"))
+
+
+def test_every_licence_rule_finds_its_own_example(spark):
+    patterns = [p for own in licences.rules().values() for _, p, _ in own] + list(licences.BASE)
+    texts = [shortest_match(p) for p in patterns]
+    assert all(re.fullmatch(p, t) for p, t in zip(patterns, texts))
+    texts += ["photo_cc_by.jpg", "_CC BY_", "MPL 2.0", "EUPL-1.2"]
+    found = {r["doc_id"]: r for r in licences.summary(licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))).collect()}
+    assert [t for i, t in enumerate(texts) if not found[i]["labels"]] == []
+    assert [found[i]["n_base"] for i in range(len(texts) - 4, len(texts))] == [1, 1, 0, 0]
+    assert [found[i]["labels"] for i in range(len(texts) - 2, len(texts))] == ["mpl-2.0", "eupl-1.2"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_queries_return_a_row_for_each_input_row(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
