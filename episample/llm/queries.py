@@ -40,13 +40,17 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 24 shards along a Hilbert curve through language, source and size."""
+    """Writes all documents to 24 shards in the shared folder and returns what they hold.
+
+    The shards lie along a Hilbert curve through language, source and size.
+    """
+    path = f"{checkpoint_dir(spark)}/shards-{uuid.uuid4()}"
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", "lang", "source", (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"))
-    laid = sharding.hilbert_shards(docs, ["lang", "source", "size"], ["text_crc32", "doc_id"])
-    return laid.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    measures = {"size": (F.octet_length(text) + 8).cast("long"), "text_crc32": F.crc32(text)}
+    docs = read_table(spark, tables_dir, "documents").withColumns(measures)
+    sharding.write_shards(docs, path, ["lang", "source", "size"], ["text_crc32", "doc_id"])
+    held = sharding.read_shards(spark, path).withColumns(measures)
+    return held.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                        F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 

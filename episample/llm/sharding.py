@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from episample.llm.rows import ROW, with_row
 from episample.session import cut_lineage
 
 #: Bits of each coordinate: 32 bins a column.
@@ -66,14 +67,8 @@ def common_prefix(low: str | None, high: str | None) -> str:
     return (low or "")[:n]
 
 
-def hilbert_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards: int = 24) -> DataFrame:
-    """``df`` with curve, shard and slot; shards' row counts differ by one at most.
-
-    ``dimensions`` are numeric or string columns; nulls take the first bin. Rows of one cell are
-    ordered by ``ties``; rows equal in these too may take each other's place. The rows are
-    range-partitioned, so a cell with many rows spreads over tasks, and are numbered from
-    the row counts of the partitions. ``df`` is written once and should be narrow.
-    """
+def with_curve(df: DataFrame, dimensions: list[str]) -> DataFrame:
+    """``df`` with curve: the index of each row's cell. ``dimensions`` are numeric or string columns; nulls take the first bin."""
     strings = [c for c in dimensions if dict(df.dtypes)[c] == "string"]
     ends = df.agg(*[f(c).alias(f"{n}{i}") for i, c in enumerate(strings) for n, f in (("a", F.min), ("b", F.max))]
                   or [F.count("*")]).first()
@@ -90,10 +85,26 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards
     def curve(cells: pd.DataFrame) -> pd.Series:
         return pd.Series(hilbert_index(cells.to_numpy()))
 
-    order = ["curve", *ties]
+    return df.withColumn("curve", curve(F.struct(*[cell(i, c).alias(f"c{i}") for i, c in enumerate(dimensions)])))
+
+
+def hilbert_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards: int = 24) -> DataFrame:
+    """``df`` with curve, shard and slot; shards' row counts differ by one at most.
+
+    Rows of one cell are ordered by ``ties``; rows equal in these too may take each other's place.
+    ``df`` is written once and should be narrow.
+    """
+    return cut_line(with_curve(df, dimensions), ["curve", *ties], shards)
+
+
+def cut_line(df: DataFrame, order: list[str], shards: int) -> DataFrame:
+    """``df`` with shard and slot by its place in an order.
+
+    The rows are range-partitioned, so a cell with many rows spreads over tasks, and are
+    numbered from the row counts of the partitions.
+    """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = cut_lineage(df.withColumn("curve", curve(F.struct(*[cell(i, c).alias(f"c{i}") for i, c in enumerate(dimensions)])))
-                       .repartitionByRange(parts, *order).sortWithinPartitions(*order))
+    laid = cut_lineage(df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
     line = F.monotonically_increasing_id()
     placed = laid.withColumns({"part": F.shiftright(line, 33), "line": line.bitwiseAND((1 << 33) - 1)})
     ahead, total = {}, 0
@@ -106,3 +117,31 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], ties: list[str], shards
     return (placed.join(starts, "part").withColumn("shard", shard.cast("int"))
             .withColumn("slot", rank - F.expr(f"(shard * {max(total, 1)}L + {shards - 1}) div {shards}"))
             .drop("part", "line", "ahead"))
+
+
+def write_shards(df: DataFrame, path: str, dimensions: list[str], ties: list[str], shards: int = 24) -> None:
+    """Writes ``df`` and its column curve as Parquet, one folder ``shard=n`` for each shard.
+
+    The files of a shard, by name, hold its rows in the order of the curve, and each file holds
+    one stretch of it. The order is found on narrow rows; the first row of each shard then tells
+    every whole row its shard, so whole rows are shuffled once.
+    """
+    order = ["curve", *ties, "_file", "_line"]
+    named = with_row(with_curve(df, dimensions)).withColumns({"_file": F.col(f"{ROW}.file"), "_line": F.col(f"{ROW}.line")}).drop(ROW)
+    firsts = cut_line(named.select(*dict.fromkeys(order)), order, shards).filter("slot = 0 and shard > 0").orderBy("shard").collect()
+    kinds = {f.name: f.dataType for f in named.schema}
+    place = F.struct(*order)
+    above = [(place >= F.struct(*[F.lit(r[c]).cast(kinds[c]).alias(c) for c in order]), r["shard"]) for r in firsts]
+    shard = F.greatest(F.lit(0), F.lit(0), *[F.when(reached, n).otherwise(0) for reached, n in above])
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (named.repartitionByRange(parts, *order).withColumn("shard", shard.cast("int")).sortWithinPartitions("shard", *order)
+     .drop("_file", "_line").write.partitionBy("shard").parquet(path))
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of written shards with shard and slot, the row's place in its shard's files."""
+    rows = spark.read.parquet(path).withColumns({"_name": F.col("_metadata.file_name"), "_line": F.col("_metadata.row_index")})
+    before = Window.partitionBy("shard").orderBy("_name").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = rows.groupBy("shard", "_name").count().select("shard", "_name", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_ahead"))
+    return (rows.join(F.broadcast(ahead), ["shard", "_name"]).withColumn("slot", F.col("_ahead") + F.col("_line"))
+            .drop("_name", "_line", "_ahead"))

@@ -33,6 +33,20 @@ def test_shards_have_equal_counts(spark):
     assert all(sorted(own) == list(range(len(own))) for _, own in laid.groupby("shard").slot)
 
 
+def test_written_shards_hold_whole_rows_in_curve_order(spark, tmp_path):
+    rows = [(i, random.Random(i).choice(["a", "b", None]), i * i % 97, f"text {i}" if i % 9 else None) for i in range(1003)] + [(5, "a", 25, "same")] * 400
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, size long, text string")
+    docs.repartition(3).write.parquet(str(tmp_path / "docs"))
+    sharding.write_shards(spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / "shards"), ["lang", "size"], ["doc_id"])
+    assert sorted(p.name for p in (tmp_path / "shards").glob("shard=*")) == sorted(f"shard={n}" for n in range(24))
+    held = sharding.read_shards(spark, str(tmp_path / "shards")).orderBy("shard", "slot").collect()
+    assert sorted(map(repr, ((r["doc_id"], r["lang"], r["size"], r["text"]) for r in held))) == sorted(map(repr, rows))
+    assert [(r["curve"], r["doc_id"]) for r in held] == sorted((r["curve"], r["doc_id"]) for r in held)
+    counts = [sum(r["shard"] == n for r in held) for n in range(24)]
+    assert max(counts) - min(counts) <= 1
+    assert [r["slot"] for r in held] == [slot for n in counts for slot in range(n)]
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
