@@ -37,13 +37,18 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is no text, and elements that hold nothing.
-SILENT = {"script", "style", "title", "noscript", "template", "svg", "iframe", "object", "math", "canvas", "audio", "video"}
+SILENT = {"script", "style", "title", "noscript", "template", "svg", "iframe", "object", "canvas", "audio", "video",
+          "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that do not interrupt a block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-          "label", "mark", "q", "ruby", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Within a block these part words: line breaks and the cells of a row.
-PARTING = {"br", "td", "th", "hr"}
+          "label", "mark", "q", "ruby", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "maction", "menclose", "merror", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mprescripts",
+          "mroot", "mrow", "ms", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtext", "munder", "munderover", "none", "semantics"}
+#: Within a block these part words: line breaks, the cells of a row, and space and cells in formulas.
+PARTING = {"br", "td", "th", "hr", "mspace", "mtd", "mtr"}
+#: Silent elements that a slash at the end of their tag closes; in those of HTML itself it means nothing.
+FOREIGN = {"svg", "annotation", "annotation-xml"}
 #: An opening tag that ends an open element of the same kind.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
@@ -78,6 +83,8 @@ class Reader:
             name = tag[2].lower()
             if tag[1]:
                 self.close(name)
+            elif name in FOREIGN and tag[3].endswith("/"):
+                continue
             elif name in SILENT:
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)

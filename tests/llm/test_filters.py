@@ -116,6 +116,16 @@ def test_main_text(spark):
     assert found == {1: "A & B\n\nFirst para goes on and on here.\n\nSecond para of the story, unclosed.", 2: "", 3: ""}
 
 
+def test_icons_and_formulas_in_pages(spark):
+    formula = "<math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math>"
+    story = f"<article><h1>Rest energy</h1><p>A body at rest holds {formula} in every frame.</p><p>The second para of the story follows here.</p></article>"
+    text = "Rest energy\n\nA body at rest holds E=mc2 in every frame.\n\nThe second para of the story follows here."
+    icons = ['<svg class="icon"/>', "<svg />", "<math/>", "<svg><title>Logo</title><text>Logo</text></svg>"]
+    pages = [(i, f'<html><body><header class="site-header">{icon}<p>Daily site</p></header>{story}</body></html>') for i, icon in enumerate(icons)]
+    found = blocks.main_text(spark.createDataFrame(pages, "page_id long, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == dict.fromkeys(range(len(icons)), text)
+
+
 def test_repeated_passages(spark):
     rng = random.Random(5)
     passage = " ".join(sentence(rng) for _ in range(5))
