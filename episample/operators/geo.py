@@ -93,21 +93,14 @@ def _norm(c: Column) -> Column:
                             r"[^a-z0-9]", "")
 
 
-def _pieces(c: Column) -> Column:
-    """Every run of three characters of a name, the name itself if it is shorter."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(c) - 2, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(c, i, F.lit(3))))
-
-
 def resolve_code_fuzzy(names: DataFrame, col: str, places: DataFrame, kind: str = "country") -> DataFrame:
     """Best approximate place for names without an exact match.
 
-    Distinct unresolved names meet the places with which they share any three letters in a
-    row, so a name inside a longer one is always found. The best candidate is the lowest
+    Every distinct unresolved name is compared with every place of the kind. The best candidate is the lowest
     (tier, relative distance, code): tier 0 is equality after normalisation, 1 containment,
     2 the edit distance divided by the longer name's length. The distance is returned, so
-    that callers can set their own limit. A name that shares no three letters with any
-    place gets a NULL code.
+    that callers can set their own limit. A name gets a NULL code only where turning it into
+    any place would change every letter.
     """
     dim = place_names(places, kind)
     exact = dim.select(F.col("name").alias("_e"))
@@ -116,16 +109,14 @@ def resolve_code_fuzzy(names: DataFrame, col: str, places: DataFrame, kind: str
             .join(exact, F.col("place") == F.col("_e"), "left_anti")
             .withColumn("_n", _norm(F.col("place"))))
     dn = dim.select("name", "code", _norm(F.col("name")).alias("_dn"))
-    pairs = (todo.filter(F.col("_n") != "").select("place", "_n", F.explode(_pieces(F.col("_n"))).alias("_k"))
-             .join(dn.filter(F.col("_dn") != "").select("*", F.explode(_pieces(F.col("_dn"))).alias("_k")), "_k")
-             .select("place", "_n", "name", "code", "_dn").distinct())
+    pairs = todo.filter(F.col("_n") != "").select("place", "_n").crossJoin(dn.filter(F.col("_dn") != ""))
     dist = F.levenshtein(F.col("_n"), F.col("_dn"))
     tier = (F.when(F.col("_n") == F.col("_dn"), 0)
             .when((F.least(F.length("_n"), F.length("_dn")) >= 3)
                   & (F.col("_dn").contains(F.col("_n")) | F.col("_n").contains(F.col("_dn"))), 1)
             .otherwise(2))
     best = (pairs.withColumns({"tier": tier, "distance": dist, "relative": dist / F.greatest(F.length("_n"), F.length("_dn"))})
-            .groupBy("place").agg(F.min(F.struct("tier", "relative", "code", "name", "distance")).alias("b")))
+            .filter("relative < 1").groupBy("place").agg(F.min(F.struct("tier", "relative", "code", "name", "distance")).alias("b")))
     return (todo.join(best, "place", "left")
             .select("place", "rows", F.col("b.code").alias("code"), F.col("b.name").alias("matched_name"),
                     F.col("b.tier").alias("tier"), F.col("b.distance").alias("distance")))

@@ -54,6 +54,12 @@ def test_approximate_names(spark):
     assert found["Vastorria"]["distance"] == 1 and found["Emberisles"]["tier"] == 0
 
 
+def test_short_misspelt_names_find_their_place(spark):
+    known = places(spark, [(n, c, "country", None, "official", False, False) for n, c in (("Ithra", "ITH"), ("Norvik", "NRV"), ("Vastoria", "VST"))])
+    found = resolve_code_fuzzy(spark.createDataFrame([("Itrha",), ("Nrovk",), ("Qqq",)], "country string"), "country", known).collect()
+    assert {r["place"]: r["code"] for r in found} == {"Itrha": "ITH", "Nrovk": "NRV", "Qqq": None}
+
+
 def test_cases_have_one_row_per_code_and_date(spark, tables):
     known = places(spark, [("Vastoria", "VST", "country", None, "official", False, True), ("Isle", "ISL", "country", None, "official", True, False),
                            ("Nowhere", "N1", "region", None, "official", False, False), ("Elsewhere", "E1", "region", None, "official", False, False)])
