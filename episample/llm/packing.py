@@ -32,6 +32,8 @@ WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Byte-level BPE writes each byte as a printable character: itself, or one from U+0100 on.
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
+#: Documents whose pieces a Python worker holds at once.
+TOGETHER = 250
 #: Encoded chunks that a Python worker remembers.
 CHUNK_CACHE = 250_000
 PIECE_SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long"
@@ -79,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: st
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = ChunkEncoder(blob.value)
-        for batch in batches:
+        for batch in (b.slice(first, TOGETHER) for b in batches for first in range(0, len(b), TOGETHER)):
             of, rows, ids = [], [], []
             for i, found in enumerate(encode(batch.column(1))):
                 found += end
