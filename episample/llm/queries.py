@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episample.llm import blocks, contamination, exact, language, licences, near, packing, passages, sharding, warc
+from episample.llm import blocks, contamination, exact, filter_audit, language, licences, near, packing, passages, sharding, warc
 from episample.session import checkpoint_dir, cut_lineage
 from episample.sources.tables import read_table
 
@@ -97,3 +97,22 @@ def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return licences.summary(licences.scan_licences(docs)).select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five common text filters remove from every language in every order, and what of it was labelled.
+
+    A: under 100 words. B: fewer than 80 % of the words differ. C: over 10 % of the characters are
+    A to Z. D: holds a character of markup or code. E: repeats the text of a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    docs = cut_lineage(read_table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", F.sha2(text, 256).alias("digest"), F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct"),
+        F.length(text).alias("chars"), F.length(F.regexp_replace(text, "[^A-Z]+", "")).alias("capitals"), F.rlike(text, F.lit(r"[#$%&*|]")).alias("marked")))
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.coalesce(F.bool_or(F.col("quality") == 1), F.lit(False)).alias("good"), F.coalesce(F.bool_or(F.col("toxic") == 1), F.lit(False)).alias("toxic"))
+    filters = {"A": F.col("words") < 100, "B": 100 * F.col("distinct") < 80 * F.col("words"),
+               "C": 100 * F.col("capitals").cast("long") > 10 * F.col("chars"), "D": F.col("marked"), "E": F.col("later_copy")}
+    rows = filter_audit.later_copies(docs, "doc_id", "digest").join(labels, "doc_id", "left")
+    return filter_audit.audit(rows, filters, F.col("lang"), {"good": F.col("good"), "toxic": F.col("toxic")})
