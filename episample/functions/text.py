@@ -61,13 +61,3 @@ def called_bases(col: str | Column) -> Column:
 def min_called(ref_len: int, max_missing: float) -> int:
     """Fewest called bases a sequence of a reference length may have at a missing limit."""
     return ref_len - int(ref_len * max_missing / 100)
-
-
-def draw_key(seed: int, *parts: str | Column) -> Column:
-    """Seeded, partition-independent draw order: md5 of ``seed:part:...``.
-
-    Ranking rows by this key within a group gives a uniform sample without replacement
-    that is the same on every run and every partitioning for one seed.
-    """
-    cols = [F.lit(str(seed))] + [_c(p).cast("string") for p in parts]
-    return F.md5(F.concat_ws(":", *cols))

@@ -98,11 +98,6 @@ def date_extent(df: DataFrame, day: str = "day") -> DataFrame:
                   F.count(day).alias("dated_rows"))
 
 
-def dedupe_exact(df: DataFrame) -> DataFrame:
-    """Exact repeated rows count once."""
-    return df.dropDuplicates()
-
-
 def cumulative_to_daily(totals: DataFrame, keys, date: str = "date", value: str = "confirmed",
                         out: str = "new_cases") -> DataFrame:
     """Daily values from running totals: today's total minus the previous one, never negative.

@@ -1,19 +1,10 @@
-"""Small dimension and rule tables: size-checked broadcasts and name lookups."""
+"""Small dimension and rule tables: name lookups, joined without hints so that the planner checks their size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def dimension(df: DataFrame) -> DataFrame:
-    """A dimension or rule table joined without a hint.
-
-    The planner broadcasts it only when its measured size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks the real size at run
-    time); a larger table is joined by shuffle. No job is run to size it.
-    """
-    return df
-
 
 def place_names(places: DataFrame, kind: str) -> DataFrame:
     """``(name, code)`` of one kind of place, official and alias names alike.

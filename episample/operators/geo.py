@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episample.operators.dims import dimension, child_names, place_names
+from episample.operators.dims import child_names, place_names
 
 GEO_LEVELS = ("region", "country", "division")
 MISSING_TOKENS = ("unknown",)
@@ -29,7 +29,7 @@ def resolve_code(df: DataFrame, col: str, places: DataFrame, kind: str = "countr
                  out: str = "code", default: str | None = "",
                  overrides: dict[str, str] | None = None) -> DataFrame:
     """Name to place code: overrides, else the exact trimmed name of that kind, else default."""
-    names = dimension(place_names(places, kind)).select(
+    names = place_names(places, kind).select(
         F.col("name").alias("_rc_name"), F.col("code").alias("_rc_code"))
     key = F.trim(F.col(col))
     joined = df.join(names, key == F.col("_rc_name"), "left")
@@ -45,26 +45,31 @@ def resolve_code(df: DataFrame, col: str, places: DataFrame, kind: str = "countr
 def resolve_child_code(df: DataFrame, col: str, places: DataFrame, parent_col: str,
                        out: str = "code", default: str | None = "",
                        kind: str = "division", parent_kind: str = "country") -> DataFrame:
-    """Division name to code within the row's own country (named in ``parent_col``)."""
-    parents = dimension(place_names(places, parent_kind)).select(
+    """Division name to code, whatever country (``parent_col``) the row belongs to.
+
+    Of several divisions with one name that of the row's own country counts, and where it has
+    none the first by code.
+    """
+    parents = place_names(places, parent_kind).select(
         F.col("name").alias("_rp_name"), F.col("code").alias("_rp_code"))
-    children = dimension(child_names(places, kind)).select(
+    first = place_names(places, kind).select(F.col("name").alias("_rf_name"), F.col("code").alias("_rf_code"))
+    children = child_names(places, kind).select(
         F.col("parent_code").alias("_rd_parent"), F.col("name").alias("_rd_name"),
         F.col("code").alias("_rd_code"))
     joined = (df.join(parents, F.trim(F.col(parent_col)) == F.col("_rp_name"), "left")
               .join(children, (F.col("_rp_code") == F.col("_rd_parent"))
-                    & (F.trim(F.col(col)) == F.col("_rd_name")), "left"))
-    code = F.col("_rd_code")
+                    & (F.trim(F.col(col)) == F.col("_rd_name")), "left")
+              .join(first, F.trim(F.col(col)) == F.col("_rf_name"), "left"))
+    code = F.coalesce("_rd_code", "_rf_code")
     if default is not None:
         code = F.coalesce(code, F.lit(default))
-    return joined.withColumn(out, code).drop("_rp_name", "_rp_code", "_rd_parent", "_rd_name", "_rd_code")
+    return joined.withColumn(out, code).drop("_rp_name", "_rp_code", "_rd_parent", "_rd_name", "_rd_code", "_rf_name", "_rf_code")
 
 
 def resolve_state_code(df: DataFrame, places: DataFrame, country: str, country_code: str,
                        col: str = "division", out: str = "code", default: str = "") -> DataFrame:
     """Divisions of one country to their codes; rows of other countries get NULL."""
-    children = dimension(
-        child_names(places).filter(F.col("parent_code") == country_code)).select(
+    children = child_names(places).filter(F.col("parent_code") == country_code).select(
         F.col("name").alias("_rs_name"), F.col("code").alias("_rs_code"))
     joined = df.join(children, (F.col("country") == country) & (F.trim(F.col(col)) == F.col("_rs_name")), "left")
     code = F.when(F.col("country") == country, F.coalesce(F.col("_rs_code"), F.lit(default)))
@@ -76,7 +81,7 @@ def assign_geo_code(df: DataFrame, places: DataFrame, level: str = "country",
                     overrides: dict[str, str] | None = None) -> DataFrame:
     """Code each row by its place at a level; an existing ``code`` column is kept.
 
-    Countries and regions resolve by name, divisions by name within the row's country.
+    All kinds resolve by name; the row's country only decides between divisions of one name.
     Unresolved places get the blank code.
     """
     if out in df.columns:

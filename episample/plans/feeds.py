@@ -30,9 +30,14 @@ def _window(df: DataFrame, start, end, col: str = "date") -> DataFrame:
     return df
 
 
-def _known_names(places: DataFrame) -> DataFrame:
-    """Lower-cased names of every place, to tell places from ships and other non-places."""
-    return places.select(F.lower(F.col("name")).alias("_known")).distinct()
+# Ships that report cases like places do.
+SHIPS = ("Ocean Lark", "Silver Heron")
+
+
+def _without_ships(feed: DataFrame, ships) -> DataFrame:
+    """Rows whose state or country is none of the listed ships."""
+    named = [F.coalesce(F.trim(c), F.lit("")).isin(list(ships)) for c in ("province_state", "country_region")]
+    return feed.filter(~(named[0] | named[1]))
 
 
 def country_attributes(places: DataFrame) -> DataFrame:
@@ -70,50 +75,50 @@ def territory_codes(feed: DataFrame, places: DataFrame) -> DataFrame:
                     F.when(promoted, vcode).otherwise(pcode).alias("country_code"))
 
 
-def daily_country_frame(feed: DataFrame, places: DataFrame, start=None, end=None) -> DataFrame:
-    """Daily new cases per code and date from the cumulative global feed.
+def daily_country_frame(feed: DataFrame, places: DataFrame, start=None, end=None, ships=SHIPS) -> DataFrame:
+    """Daily new cases per code, country and date from the cumulative global feed.
 
-    A province counts as a country only if it is one in ``places``; other provinces, ships
-    among them, stay with the country that reports them. Names without a code share the
-    blank code and one series, named after the first of them.
+    A row counts for its province where that is a country of its own (see ``territory_codes``),
+    else for its country. Names without a code keep their own series under the blank code.
     """
-    df = feed.dropDuplicates().withColumn("date", feed_date("report_date"))
+    df = _without_ships(feed.dropDuplicates(), ships).withColumn("date", feed_date("report_date"))
     df = _window(df.filter(F.col("date").isNotNull()), start, end)
-    df = df.join(_known_names(places), F.lower(F.trim("country_region")) == F.col("_known"), "left_semi")
-    terr = territory_codes(df, places)
-    parents = place_names(places, "country").select(F.col("name").alias("_pn"), F.col("code").alias("_pc"))
-    own = F.col("promoted") & (F.col("country_code") != "")
-    terr = (terr.join(parents, F.trim("country_region") == F.col("_pn"), "left")
-            .select("country_region", "province_state", own.alias("promoted"),
-                    F.when(own, F.col("country_code")).otherwise(F.coalesce("_pc", F.lit(""))).alias("country_code")))
-    t = terr.select(F.col("country_region").alias("_cr"), F.col("province_state").alias("_ps"),
-                    "promoted", "country_code")
-    df = df.join(t, (F.col("country_region") == F.col("_cr")) & F.col("province_state").eqNullSafe(F.col("_ps")), "left")
-    name = F.when(F.coalesce(F.col("promoted"), F.lit(False)), F.trim("province_state")).otherwise(F.trim("country_region"))
-    attrs = country_attributes(places).select(F.col("code").alias("_oc"), "official")
-    df = (df.withColumn("code", F.coalesce(F.col("country_code"), F.lit("")))
-          .join(attrs, F.col("code") == F.col("_oc"), "left")
-          .withColumn("country", F.coalesce(F.col("official"), name)))
-    totals = (df.groupBy("code", "date")
-              .agg(F.min("country").alias("country"), F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).cast("long").alias("confirmed")))
-    return counts.cumulative_to_daily(totals, ["code"], "date", "confirmed").select(
+    blank = F.coalesce(F.trim("province_state"), F.lit("")) == ""
+    df = df.withColumn("province_state", F.when(~blank, F.col("province_state")))
+    t = territory_codes(df, places).select(F.col("country_region").alias("_cr"), F.col("province_state").alias("_ps"),
+                                           "promoted", F.col("country_code").alias("code"))
+    df = df.join(t, (F.col("country_region") == F.col("_cr")) & F.col("province_state").eqNullSafe(F.col("_ps")))
+    names = (places.filter(F.col("kind") == "country").groupBy(F.col("code").alias("_nc"))
+             .agg(F.min(F.struct(F.col("name_type") != "official", "name")).alias("_first")))
+    name = F.when(F.col("promoted"), F.trim("province_state")).otherwise(F.trim("country_region"))
+    totals = (df.join(names, F.col("code") == F.col("_nc"), "left")
+              .groupBy("code", F.coalesce("_first.name", name).alias("country"), "date")
+              .agg(F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).cast("long").alias("confirmed")))
+    return counts.cumulative_to_daily(totals, ["code", "country"], "date", "confirmed").select(
         "code", "country", "date", "new_cases")
 
 
-def daily_state_frame(feed: DataFrame, places: DataFrame, country_code: str = "VST",
-                      start=None, end=None, unknown: str = "XX") -> DataFrame:
-    """Daily new cases per (code, state, date) from the cumulative county feed."""
-    df = feed.dropDuplicates().withColumn("date", feed_date("report_date"))
-    df = _window(df.filter(F.col("date").isNotNull()), start, end)
-    df = df.join(_known_names(places), F.lower(F.trim("province_state")) == F.col("_known"), "left_semi")
+def county_states(feed: DataFrame, places: DataFrame, country_code: str = "VST", unknown: str = "XX", ships=SHIPS) -> DataFrame:
+    """Dated rows of the county feed with their state code; ships are left out, unknown states share one code."""
+    df = _without_ships(feed, ships).withColumn("date", feed_date("report_date")).filter(F.col("date").isNotNull())
     states = (child_names(places).filter(F.col("parent_code") == country_code)
               .select(F.col("name").alias("_sn"), F.col("code").alias("_sc")))
-    df = (df.join(states, F.trim("province_state") == F.col("_sn"), "left")
-          .withColumn("code", F.coalesce(F.col("_sc"), F.lit(unknown)))
-          .withColumn("state", F.trim("province_state")))
-    totals = (df.groupBy("code", "state", "date")
-              .agg(F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).cast("long").alias("confirmed")))
-    return counts.cumulative_to_daily(totals, ["code", "state"], "date", "confirmed").select(
+    return (df.join(states, F.trim("province_state") == F.col("_sn"), "left")
+            .withColumns({"code": F.coalesce(F.col("_sc"), F.lit(unknown)), "state": F.trim("province_state")})
+            .drop("_sn", "_sc"))
+
+
+def daily_state_frame(feed: DataFrame, places: DataFrame, country_code: str = "VST",
+                      start=None, end=None, unknown: str = "XX", ships=SHIPS) -> DataFrame:
+    """Daily new cases per state code and date from the cumulative county feed.
+
+    ``state`` is the code's name in the feed, the first in text order if it has several.
+    """
+    df = _window(county_states(feed.dropDuplicates(), places, country_code, unknown, ships), start, end)
+    totals = (df.groupBy("code", "date")
+              .agg(F.min("state").alias("state"), F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).cast("long").alias("confirmed")))
+    named = totals.groupBy("code").agg(F.min("state").alias("state"))
+    return counts.cumulative_to_daily(totals.drop("state"), ["code"], "date", "confirmed").join(named, "code").select(
         "code", "state", "date", "new_cases")
 
 

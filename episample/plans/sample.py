@@ -133,7 +133,7 @@ def case_weighted_sample(spark: SparkSession, tables_dir: str, use_sequences: bo
 def write_reports(spark: SparkSession, tables_dir: str, s: CaseWeightedSample, out_dir: str,
                   use_sequences: bool = False) -> None:
     """Write the outputs of a case-weighted sample into ``out_dir``."""
-    sinks.write_table(selected_metadata(spark, tables_dir, s).orderBy("code", s.id_col),
+    sinks.write_table(sinks.order_selection(selected_metadata(spark, tables_dir, s), ["code"], s.id_col),
                       os.path.join(out_dir, "selected_metadata"))
     sinks.write_id_list(s.selected.select("id").distinct(), "id", os.path.join(out_dir, "selected_ids"))
     sinks.write_table(cell_report_of(s), os.path.join(out_dir, "cell_report"))

@@ -20,20 +20,28 @@ from episample.sources import sinks
 SHARE_COLUMNS = ["code", "period", "genomes", "cases", "status", "proportion", "bias", "quota"]
 
 
-def _cells(spark, tables_dir, level="country", unit="week", cases=None, start=None, end=None):
-    meta = read_table(spark, tables_dir, "genome_meta")
-    places = read_table(spark, tables_dir, "places")
-    samples = counts.coded_samples(meta, places, level=level, unit=unit)
+def _samples(spark, tables_dir, level="country", unit="week", start=None, end=None):
+    """Coded, dated metadata rows; nothing runs yet."""
+    samples = counts.coded_samples(read_table(spark, tables_dir, "genome_meta"), read_table(spark, tables_dir, "places"),
+                                   level=level, unit=unit)
     if start is not None:
         samples = samples.filter(F.col("day") >= F.lit(str(start)).cast("date"))
     if end is not None:
         samples = samples.filter(F.col("day") <= F.lit(str(end)).cast("date"))
+    return samples
+
+
+def _cells(spark, tables_dir, level="country", unit="week", cases=None, start=None, end=None):
+    """Genome and case counts per code and period.
+
+    They are small (codes x periods) and used several times: each is written once per job, so the
+    input tables are scanned once and a later job sees their new content.
+    """
     if cases is None:
         cases = counts.case_periods(read_table(spark, tables_dir, "daily_cases"), level=level, unit=unit,
                                     start=start, end=end)
-    # Cell counts are small (codes x periods) and used several times: each is written once per
-    # job, so the input tables are scanned once and a later job sees their new content.
-    return samples, cut_lineage(counts.period_counts(samples)), cut_lineage(cases)
+    genomes = counts.period_counts(_samples(spark, tables_dir, level, unit, start, end))
+    return cut_lineage(genomes), cut_lineage(cases)
 
 
 def share_from_counts(g: DataFrame, c: DataFrame, baseline=None) -> DataFrame:
@@ -53,12 +61,13 @@ def sequenced_share(spark: SparkSession, tables_dir: str, level: str = "country"
     given as period counts are taken as they are.
     With ``out_dir`` it also writes the daily genome matrix, the period matrices of
     genomes and cases, the proportion, bias and quota matrices (text sentinels for
-    missing values) and the list of sampled codes without cases.
+    missing values; the first with each code's cumulative proportion) and the list of sampled
+    codes without cases.
     """
-    samples, g, c = _cells(spark, tables_dir, level, unit, cases, start, end)
+    g, c = _cells(spark, tables_dir, level, unit, cases, start, end)
     share = share_from_counts(g, c, baseline)
     if out_dir:
-        daily = counts.densify_counts(counts.daily_counts(samples))
+        daily = counts.densify_counts(counts.daily_counts(_samples(spark, tables_dir, level, unit, start, end)))
         sinks.write_count_matrix(daily.withColumn("day", F.date_format("day", "yyyy-MM-dd")),
                                  ["code"], "day", "genomes", os.path.join(out_dir, "genome_matrix_days"))
         sinks.write_count_matrix(g, ["code"], "period", "genomes", os.path.join(out_dir, "matrix_genomes_unit"))
@@ -68,7 +77,10 @@ def sequenced_share(spark: SparkSession, tables_dir: str, level: str = "country"
             "bias_text": F.when(F.col("status") == "no_cases", "X").when(F.col("status") == "no_samples", "-")
                           .otherwise(F.col("bias").cast("string")),
         })
-        sinks.write_count_matrix(with_sentinels, ["code"], "period", "proportion_text",
+        # Each code's share over all periods stands beside its name.
+        overall = bias.cumulative_proportion(share).select(
+            "code", F.coalesce(F.col("proportion").cast("string"), F.lit("NA")).alias("cumulative_proportion"))
+        sinks.write_count_matrix(with_sentinels.join(overall, "code"), ["code", "cumulative_proportion"], "period", "proportion_text",
                                  os.path.join(out_dir, "matrix_genomes_unit_proportions"))
         sinks.write_count_matrix(with_sentinels, ["code"], "period", "bias_text",
                                  os.path.join(out_dir, "matrix_genomes_unit_bias"))
@@ -80,7 +92,7 @@ def sequenced_share(spark: SparkSession, tables_dir: str, level: str = "country"
 
 def default_baseline(spark: SparkSession, tables_dir: str, level: str = "country", unit: str = "week") -> float | None:
     """The pooled baseline as a number."""
-    _, g, c = _cells(spark, tables_dir, level, unit)
+    g, c = _cells(spark, tables_dir, level, unit)
     return bias.pooled_baseline(g, c)
 
 
@@ -96,7 +108,7 @@ def baseline_sweep_quotas(spark: SparkSession, tables_dir: str,
     The aligned cells are computed once and exploded over the baseline list, so the
     genome table is scanned and shuffled once whatever the number of baselines.
     """
-    _, g, c = _cells(spark, tables_dir)
+    g, c = _cells(spark, tables_dir)
     aligned = bias.align_counts(g, c)
     swept = aligned.withColumn("baseline", F.explode(F.array(*[F.lit(float(b)) for b in baselines])))
     return bias.coverage_measures(swept, F.col("baseline")).select("baseline", "code", "period", "quota")
@@ -104,31 +116,31 @@ def baseline_sweep_quotas(spark: SparkSession, tables_dir: str,
 
 def shared_periods(spark: SparkSession, tables_dir: str, level: str = "country") -> DataFrame:
     """Weeks with at least one counted genome row and one case row of the level."""
-    _, g, c = _cells(spark, tables_dir, level)
+    g, c = _cells(spark, tables_dir, level)
     return bias.shared_periods(g, c)
 
 
 def pooled_baseline(spark: SparkSession, tables_dir: str, level: str = "country") -> DataFrame:
     """Default baseline: genomes over cases summed over shared weeks, all codes."""
-    _, g, c = _cells(spark, tables_dir, level)
+    g, c = _cells(spark, tables_dir, level)
     return bias.pooled_baseline_frame(g, c)
 
 
 def cumulative_proportion(spark: SparkSession, tables_dir: str, level: str = "country") -> DataFrame:
     """Overall share of cases sequenced per code across all shared weeks."""
-    _, g, c = _cells(spark, tables_dir, level)
+    g, c = _cells(spark, tables_dir, level)
     return bias.cumulative_proportion(bias.align_counts(g, c))
 
 
 def locations_without_cases(spark: SparkSession, tables_dir: str, level: str = "country") -> DataFrame:
     """Sampled codes that have no case rows at the level, with their genome row counts."""
-    _, g, c = _cells(spark, tables_dir, level)
+    g, c = _cells(spark, tables_dir, level)
     return bias.locations_without_cases(g, c)
 
 
 def daily_genome_counts(spark: SparkSession, tables_dir: str, level: str = "country") -> DataFrame:
     """Genome rows per code and collection day; repeats count."""
-    samples, _, _ = _cells(spark, tables_dir, level)
+    samples = _samples(spark, tables_dir, level)
     return counts.daily_counts(samples)
 
 
@@ -139,7 +151,7 @@ def densify_genome_counts(spark: SparkSession, tables_dir: str, level: str = "co
     With ``out_dir`` the wide daily matrix is written with the region and country of
     each code's first row.
     """
-    samples, _, _ = _cells(spark, tables_dir, level)
+    samples = _samples(spark, tables_dir, level)
     dense = counts.densify_counts(counts.daily_counts(samples))
     if out_dir:
         labels = counts.first_attributes(samples, "code", ["region", "country"])
@@ -152,7 +164,7 @@ def densify_genome_counts(spark: SparkSession, tables_dir: str, level: str = "co
 def first_attributes(spark: SparkSession, tables_dir: str, level: str = "country",
                      cols=("region", "country")) -> DataFrame:
     """Each code labelled from its lowest-``line_no`` dated row."""
-    samples, _, _ = _cells(spark, tables_dir, level)
+    samples = _samples(spark, tables_dir, level)
     return counts.first_attributes(samples, "code", list(cols))
 
 
@@ -165,10 +177,10 @@ def quotas(spark: SparkSession, tables_dir: str, level: str = "country", baselin
 def attach_quota(spark: SparkSession, tables_dir: str, level: str = "country",
                  baseline: float | None = None) -> DataFrame:
     """Quota of every pool cell: 1 for weeks missing from a known code, 0 for unknown codes."""
-    samples, _, _ = _cells(spark, tables_dir, level)
-    cells = samples.select("code", "period").distinct()
     from episample.operators.sampling import attach_quota as attach
-    return attach(cells, quotas(spark, tables_dir, level, baseline)).select("code", "period", "quota", "known")
+    g, c = _cells(spark, tables_dir, level)
+    quota = share_from_counts(g, c, baseline).select("code", "period", "quota")
+    return attach(g.select("code", "period"), quota).select("code", "period", "quota", "known")
 
 
 def state_share_from_feed(spark: SparkSession, tables_dir: str, baseline: float | None = None) -> DataFrame:
@@ -198,7 +210,7 @@ def approx_distinct_strains(spark: SparkSession, tables_dir: str, level: str = "
     one task.
     """
     from episample.functions.text import strip_prefix
-    samples, _, _ = _cells(spark, tables_dir, level)
+    samples = _samples(spark, tables_dir, level)
     return (samples.groupBy("code", "period")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct(strip_prefix("strain"), rsd).alias("strains")))

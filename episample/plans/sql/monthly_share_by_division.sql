@@ -4,8 +4,9 @@ WITH meta AS (
   FROM genome_meta ),
 names AS (SELECT name, min(code) AS code FROM places WHERE kind = 'country' GROUP BY name),
 divs AS (SELECT parent_code, name, min(code) AS code FROM places WHERE kind = 'division' GROUP BY ALL),
-coded AS (SELECT m.line_no, m.strain, m.region, m.country, coalesce(n.code, '') AS code, m.day, strftime(m.day, '%Y-%m') AS period
-          FROM meta m LEFT JOIN names pc ON trim(m.country) = pc.name LEFT JOIN divs n ON n.parent_code = pc.code AND trim(m.place) = n.name WHERE m.day IS NOT NULL),
+firsts AS (SELECT name, min(code) AS code FROM places WHERE kind = 'division' GROUP BY name),
+coded AS (SELECT m.line_no, m.strain, m.region, m.country, coalesce(n.code, f.code, '') AS code, m.day, strftime(m.day, '%Y-%m') AS period
+          FROM meta m LEFT JOIN names pc ON trim(m.country) = pc.name LEFT JOIN divs n ON n.parent_code = pc.code AND trim(m.place) = n.name LEFT JOIN firsts f ON trim(m.place) = f.name WHERE m.day IS NOT NULL),
 g AS (SELECT code, period, count(*) AS genomes FROM coded WHERE code <> '' GROUP BY ALL),
 cw AS (SELECT code, day, coalesce(new_cases, 0) AS v FROM daily_cases WHERE level = 'division'),
 c AS (SELECT code, strftime(day, '%Y-%m') AS period, CAST(sum(v) AS BIGINT) AS cases FROM cw GROUP BY ALL),

@@ -88,6 +88,9 @@ def test_share_writes_matrices(spark, tables):
     bias = _read_tsv(spark, os.path.join(out, "matrix_genomes_unit_bias"))
     values = {r[0] for c in bias.columns[1:4] for r in bias.select(c).collect()}
     assert values & {"X", "-"}
+    overall = {r.code: r.proportion for r in share.cumulative_proportion(spark, tables).collect()}
+    written = {r.code: r.cumulative_proportion for r in _read_tsv(spark, os.path.join(out, "matrix_genomes_unit_proportions")).collect()}
+    assert {code: None if p == "NA" else float(p) for code, p in written.items()} == overall
     assert read_table(spark, tables, "genome_meta") is not None
 
 

@@ -7,7 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from episample.operators.geo import resolve_code_fuzzy
+from episample.operators.geo import assign_geo_code, resolve_code_fuzzy
 from episample.plans import feeds, merges, records, sample, schemes, share
 from episample.sources import sinks
 from episample.sources.tables import read_table, scan_fasta, scan_flat_file, scan_id_file
@@ -60,15 +60,35 @@ def test_short_misspelt_names_find_their_place(spark):
     assert {r["place"]: r["code"] for r in found} == {"Itrha": "ITH", "Nrovk": "NRV", "Qqq": None}
 
 
-def test_cases_have_one_row_per_code_and_date(spark, tables):
-    known = places(spark, [("Vastoria", "VST", "country", None, "official", False, True), ("Isle", "ISL", "country", None, "official", True, False),
-                           ("Nowhere", "N1", "region", None, "official", False, False), ("Elsewhere", "E1", "region", None, "official", False, False)])
-    rows = [("Vastoria", None, 5), ("Vastoria", "Ocean Lark", 7), ("Vastoria", "Isle", 11), ("Nowhere", None, 1), ("Elsewhere", None, 2), ("Boat", None, 9)]
+def test_country_cases_drop_ships_only(spark, tables):
+    known = places(spark, [("Vastoria", "VST", "country", None, "official", False, True), ("Isle", "ISL", "country", None, "official", True, False)])
+    rows = [("Vastoria", None, 5), ("Vastoria", "Ocean Lark ", 7), ("Vastoria", "Isle", 11), ("Vastoria", " ", 4), ("Vastoria", "Province", 3),
+            ("Nowhere", None, 1), ("Elsewhere", None, 2), ("Silver Heron", None, 9)]
     feed = spark.createDataFrame([(p, c, "3/1/20", n) for c, p, n in rows], "province_state string, country_region string, report_date string, confirmed long")
-    found = {r["code"]: (r["country"], r["new_cases"]) for r in feeds.daily_country_frame(feed, known).collect()}
-    assert found == {"VST": ("Vastoria", 12), "ISL": ("Isle", 11), "": ("Elsewhere", 3)}
+    found = {(r["code"], r["country"]): r["new_cases"] for r in feeds.daily_country_frame(feed, known).collect()}
+    assert found == {("VST", "Vastoria"): 9, ("ISL", "Isle"): 11, ("", "Province"): 3, ("", "Nowhere"): 1, ("", "Elsewhere"): 2}
     cases = feeds.daily_cases_by_country(spark, tables)
-    assert cases.count() == cases.select("code", "date").distinct().count()
+    assert cases.count() == cases.select("code", "country", "date").distinct().count()
+
+
+def test_state_cases_keep_unknown_states(spark):
+    known = places(spark, [("Vastoria", "VST", "country", None, "official", False, False), ("Ashford", "AS", "division", "VST", "official", False, False),
+                           ("Ashforde", "AS", "division", "VST", "alias", False, False)])
+    rows = [(1, "Ashforde", "Vastoria", "3/1/20", 5), (2, "Ashford", "Vastoria", "3/1/20", 1), (2, "Ashford", "Vastoria", "3/2/20", 9),
+            (3, "Newland", "Vastoria", "3/1/20", 2), (4, "Elsewhere", "Vastoria", "3/2/20", 6), (5, "Ashford", "Silver Heron", "3/1/20", 100),
+            (6, "Ocean Lark", "Vastoria", "3/1/20", 100)]
+    feed = spark.createDataFrame(rows, "uid long, province_state string, country_region string, report_date string, confirmed long")
+    found = [(r["code"], r["state"], str(r["date"]), r["new_cases"]) for r in feeds.daily_state_frame(feed, known).orderBy("code", "date").collect()]
+    assert found == [("AS", "Ashford", "2020-03-01", 6), ("AS", "Ashford", "2020-03-02", 3), ("XX", "Elsewhere", "2020-03-01", 2), ("XX", "Elsewhere", "2020-03-02", 4)]
+
+
+def test_divisions_resolve_whatever_the_country(spark):
+    known = places(spark, [("Vastoria", "VST", "country", None, "official", False, False), ("Ember", "EMB", "country", None, "official", False, False),
+                           ("Ashford", "AS", "division", "VST", "official", False, False), ("Varen", "V1", "division", "VST", "official", False, False),
+                           ("Varen", "E1", "division", "EMB", "official", False, False)])
+    rows = [("Ember", "Ashford"), ("Vastoria", " Varen"), ("Ember", "Varen"), (None, "Ashford"), ("Vastoria", "Nowhere"), ("Other", "Varen")]
+    found = assign_geo_code(spark.createDataFrame(rows, "country string, division_exposure string"), known, "division").collect()
+    assert [r["code"] for r in found] == ["AS", "V1", "E1", "AS", "", "E1"]
 
 
 def test_division_codes_do_not_multiply_records(spark, tables):

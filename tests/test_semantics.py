@@ -152,9 +152,9 @@ def test_first_k_by_hash_matches_brute_force(spark):
         grp = sorted((h, i, k) for gg, i, h, k in rows if gg == g)
         want += [(g, i) for h, i, k in grp[:max(grp[0][2], 0)]]
     assert len(want) == 700 + 10 + 5 + 30 + 30
-    for small in (True, False):
+    for digits in (3, 1):
         got = sorted((r.g, r.id) for r in
-                     sampling.first_k_by_hash(df, ["g"], "h", "id", "k", small_groups=small).collect())
+                     sampling.first_k_by_hash(df, ["g"], "h", "id", "k", prefix_digits=digits).collect())
         assert got == sorted(want)
 
 
