@@ -81,12 +81,23 @@ def attach_quota(cells: DataFrame, quotas: DataFrame, default_quota: int = 1) ->
     return out.withColumn("quota", quota.cast("long")).withColumn("known", known_col)
 
 
+def wanted_draws(cells: DataFrame, quotas: DataFrame, default_quota: int = 1) -> DataFrame:
+    """``cells`` (code, period and its kept rows ``_kept``) with ``_k``, the rows to draw besides the kept ones.
+
+    With quota ``t`` and ``e`` kept rows that is ``max(t - e, 0)``, or one if ``t = 1``; none for codes
+    without quotas.
+    """
+    need = (F.when(~F.col("known"), F.lit(0))
+            .when(F.col("quota") == 1, F.lit(1))
+            .otherwise(F.greatest(F.col("quota") - F.col("_kept"), F.lit(0))))
+    return attach_quota(cells, quotas, default_quota).withColumn("_k", need).drop("quota", "known")
+
+
 def sample_by_quota(pool: DataFrame, quotas: DataFrame, seed: int, id_col: str = "id",
                     kept_col: str | None = "is_kept", default_quota: int = 1) -> DataFrame:
     """Kept rows plus a seeded draw of the others in each ``(code, period)`` cell.
 
-    With quota ``t`` and ``e`` kept rows a cell adds ``max(t - e, 0)`` drawn rows, or one
-    if ``t = 1``, as far as rows last; codes without quotas add none. The draw ranks
+    A cell adds the rows that ``wanted_draws`` gives it, as far as rows last. The draw ranks
     rows by ``md5(seed:id)``, so it is uniform, repeatable and independent of the
     partitioning. ``pool`` holds one row per id.
     """
@@ -102,11 +113,7 @@ def sample_by_quota(pool: DataFrame, quotas: DataFrame, seed: int, id_col: str =
     cells = (counts.select("code", "period").distinct()
              .join(kept_n, ["code", "period"], "left").select(
                  "code", "period", F.coalesce(F.col("_kept"), F.lit(0)).alias("_kept")))
-    cells = attach_quota(cells, quotas, default_quota)
-    need = (F.when(~F.col("known"), F.lit(0))
-            .when(F.col("quota") == 1, F.lit(1))
-            .otherwise(F.greatest(F.col("quota") - F.col("_kept"), F.lit(0))))
-    drawn = first_k_from_counts(cands, counts, cells.select("code", "period", need.alias("_k")),
+    drawn = first_k_from_counts(cands, counts, wanted_draws(cells, quotas, default_quota),
                                 ["code", "period"], "_h", id_col).drop("_h")
     return pool.filter(kept).unionByName(drawn)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episample.functions.text import normalize_id
-from episample.operators import merge
+from episample.operators import genomes, merge
 from episample.operators.filters import sequence_quality as quality
 from episample.plans.sample import passing_sequence_ids
 from episample.session import cut_lineage
@@ -93,3 +93,24 @@ def require_sequence(spark: SparkSession, tables_dir: str, ref_len: int = 2940,
     ok = passing_sequence_ids(read_table(spark, tables_dir, "seq_records"), ref_len, max_missing, strict=True)
     meta = read_table(spark, tables_dir, "genome_meta")
     return meta.join(ok, F.col("strain") == F.col("seq_id"), "left_semi").select("line_no", "strain")
+
+
+def first_sequences(spark: SparkSession, tables_dir: str, ref_len: int = 2940, max_missing: float = 30) -> DataFrame:
+    """The first passing sequence of every id, of both batches."""
+    seqs = merge.with_sequence_ids(read_table(spark, tables_dir, "seq_records"), ref_len, max_missing).filter("passes")
+    return (seqs.groupBy("id").agg(F.min(F.struct("line_no", "batch", "sequence")).alias("first"))
+            .select("id", "first.batch", "first.sequence"))
+
+
+def near_identical_genomes(spark: SparkSession, tables_dir: str, max_differences: int = 1) -> DataFrame:
+    """Groups of sequences that differ at almost no site, so that a sample can avoid copies of one outbreak."""
+    return genomes.near_identical(first_sequences(spark, tables_dir), max_differences)
+
+
+def metadata_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What re-sent metadata would change in existing records, one row per strain and differing field.
+
+    The merge keeps existing rows, so corrections in a new delivery are lost unless someone looks
+    at them. See ``merge.field_changes``.
+    """
+    return merge.field_changes(read_table(spark, tables_dir, "genome_meta"), read_table(spark, tables_dir, "meta_incoming"))

@@ -55,34 +55,29 @@ def passing_sequence_ids(seqs: DataFrame, ref_len: int = 2940, max_missing: floa
     return seqs.filter(ok).select(F.substring_index("header", "|", 1).alias("seq_id")).distinct()
 
 
+def has_id(id_col: str) -> Column:
+    """Whether a row has an id: neither null, blank nor '?'."""
+    return F.col(id_col).isNotNull() & (F.trim(F.col(id_col)) != "") & (F.col(id_col) != "?")
+
+
 def _check_columns(meta: DataFrame, cols) -> None:
     missing = [c for c in cols if c not in meta.columns]
     if missing:
         raise ValueError(f"metadata lacks required column(s): {', '.join(missing)}")
 
 
-def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["level"],
-                 baseline: float | None = DEFAULTS["baseline"], seed: int = DEFAULTS["seed"],
-                 start=DEFAULTS["start"], end=DEFAULTS["end"], id_col: str = DEFAULTS["id_col"],
-                 date_col: str = DEFAULTS["date_col"], use_sequences: bool = False,
-                 ref_len: int = 2940, max_missing: float = 30, unit: str = "week",
-                 input_partitions: int | None = None) -> CaseWeightedSample:
-    """Plan the case-weighted sample; nothing runs until the frames are used.
+def eligible_pool(spark: SparkSession, tables_dir: str, meta: DataFrame | None = None, level: str = DEFAULTS["level"],
+                  start=DEFAULTS["start"], end=DEFAULTS["end"], id_col: str = DEFAULTS["id_col"],
+                  date_col: str = DEFAULTS["date_col"], use_sequences: bool = False, ref_len: int = 2940,
+                  max_missing: float = 30, unit: str = "week") -> DataFrame:
+    """What may be drawn, one row per id: id, line_no, strain, code, period, is_kept and lineage.
 
-    ``input_partitions`` deals the metadata rows round-robin into that many partitions
-    before anything else, to show that the draw does not depend on the partitioning.
+    ``meta`` stands for the table ``genome_meta``. The pool is written once to the checkpoint
+    folder, as draws read it several times.
     """
-    meta = read_table(spark, tables_dir, "genome_meta")
-    if input_partitions:
-        meta = meta.repartition(input_partitions)
+    meta = read_table(spark, tables_dir, "genome_meta") if meta is None else meta
     _check_columns(meta, [id_col, date_col, level, f"{level}_exposure"])
-    places = read_table(spark, tables_dir, "places")
     lists = read_table(spark, tables_dir, "id_lists")
-    shared = share.sequenced_share(spark, tables_dir, level=level, unit=unit, baseline=baseline)
-    quotas = shared.select("code", "period", "quota")
-    if baseline is None:
-        baseline = share.default_baseline(spark, tables_dir, level=level, unit=unit)
-
     pool = filter_by_rules(meta, collect_rules(read_table(spark, tables_dir, "row_filters")))
     pool = pool.withColumn("_day", full_date(date_col)).filter(F.col("_day").isNotNull())
     pool = date_window(pool, "_day", start, end, include_start=False)
@@ -90,7 +85,7 @@ def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["le
     if use_sequences:
         ok = passing_sequence_ids(read_table(spark, tables_dir, "seq_records"), ref_len, max_missing)
         pool = pool.join(ok, F.col("strain") == F.col("seq_id"), "left_semi")
-    pool = pool.filter(F.col(id_col).isNotNull() & (F.trim(F.col(id_col)) != "") & (F.col(id_col) != "?"))
+    pool = pool.filter(has_id(id_col))
     # One row per id, its lowest line_no; min over a struct aggregates map-side, so a
     # heavily repeated id is never gathered in one task.
     geo_cols = [c for c in ("region", "country", "division", "region_exposure", "country_exposure",
@@ -101,16 +96,34 @@ def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["le
     pool = (pool.groupBy(id_col).agg(first)
             .select(F.col(id_col).alias("id"), "_f.*"))
     pool = impute_exposure(pool)
-    pool = assign_geo_code(pool, places, level=level)
+    pool = assign_geo_code(pool, read_table(spark, tables_dir, "places"), level=level)
     pool = pool.withColumn("period", period_label(F.col("_day"), unit))
     keep = id_list(lists, "keep").select(F.col("id").alias("_keep"), F.lit(True).alias("_k"))
-    pool = (pool.join(keep, F.col("id") == F.col("_keep"), "left")
-            .withColumn("is_kept", F.coalesce(F.col("_k"), F.lit(False)))
-            .select("id", "line_no", "strain", "code", "period", "is_kept", lineage_label("pango_lineage")))
-    # The draw reads the pool several times (kept rows, cell counts, hash histogram,
-    # candidates); it is written once to the checkpoint folder rather than rebuilt from
-    # the metadata scan each time.
-    pool = cut_lineage(pool)
+    return cut_lineage(pool.join(keep, F.col("id") == F.col("_keep"), "left")
+                       .withColumn("is_kept", F.coalesce(F.col("_k"), F.lit(False)))
+                       .select("id", "line_no", "strain", "code", "period", "is_kept", lineage_label("pango_lineage")))
+
+
+def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["level"],
+                 baseline: float | None = DEFAULTS["baseline"], seed: int = DEFAULTS["seed"],
+                 start=DEFAULTS["start"], end=DEFAULTS["end"], id_col: str = DEFAULTS["id_col"],
+                 date_col: str = DEFAULTS["date_col"], use_sequences: bool = False,
+                 ref_len: int = 2940, max_missing: float = 30, unit: str = "week",
+                 input_partitions: int | None = None) -> CaseWeightedSample:
+    """Draw the case-weighted sample.
+
+    ``input_partitions`` deals the metadata rows round-robin into that many partitions
+    before anything else, to show that the draw does not depend on the partitioning.
+    """
+    meta = read_table(spark, tables_dir, "genome_meta")
+    if input_partitions:
+        meta = meta.repartition(input_partitions)
+    _check_columns(meta, [id_col, date_col, level, f"{level}_exposure"])
+    shared = share.sequenced_share(spark, tables_dir, level=level, unit=unit, baseline=baseline)
+    quotas = shared.select("code", "period", "quota")
+    if baseline is None:
+        baseline = share.default_baseline(spark, tables_dir, level=level, unit=unit)
+    pool = eligible_pool(spark, tables_dir, meta, level, start, end, id_col, date_col, use_sequences, ref_len, max_missing, unit)
     selected = sampling.sample_by_quota(pool, quotas, seed, id_col="id")
     return CaseWeightedSample(selected.select("id", "code", "period", "is_kept"), pool, quotas,
                               baseline, seed, id_col, ref_len, max_missing)
@@ -181,7 +194,7 @@ def exclusion_audit_of(spark: SparkSession, tables_dir: str, use_sequences: bool
     """Ids removed from or forced into the sample, with the reason."""
     meta = read_table(spark, tables_dir, "genome_meta")
     lists = read_table(spark, tables_dir, "id_lists")
-    ids = (meta.filter(F.col(id_col).isNotNull() & (F.trim(F.col(id_col)) != "") & (F.col(id_col) != "?"))
+    ids = (meta.filter(has_id(id_col))
            .select(F.col(id_col).alias("id"), "strain"))
     meta_ids = ids.select("id").distinct()
     remove = id_list(lists, "remove")

@@ -20,9 +20,10 @@ from episample.sources import sinks
 SHARE_COLUMNS = ["code", "period", "genomes", "cases", "status", "proportion", "bias", "quota"]
 
 
-def _samples(spark, tables_dir, level="country", unit="week", start=None, end=None):
+def coded_rows(spark, tables_dir, level="country", unit="week", start=None, end=None, meta=None):
     """Coded, dated metadata rows; nothing runs yet."""
-    samples = counts.coded_samples(read_table(spark, tables_dir, "genome_meta"), read_table(spark, tables_dir, "places"),
+    meta = read_table(spark, tables_dir, "genome_meta") if meta is None else meta
+    samples = counts.coded_samples(meta, read_table(spark, tables_dir, "places"),
                                    level=level, unit=unit)
     if start is not None:
         samples = samples.filter(F.col("day") >= F.lit(str(start)).cast("date"))
@@ -31,7 +32,7 @@ def _samples(spark, tables_dir, level="country", unit="week", start=None, end=No
     return samples
 
 
-def _cells(spark, tables_dir, level="country", unit="week", cases=None, start=None, end=None):
+def cell_counts(spark, tables_dir, level="country", unit="week", cases=None, start=None, end=None, meta=None):
     """Genome and case counts per code and period.
 
     They are small (codes x periods) and used several times: each is written once per job, so the
@@ -40,7 +41,7 @@ def _cells(spark, tables_dir, level="country", unit="week", cases=None, start=No
     if cases is None:
         cases = counts.case_periods(read_table(spark, tables_dir, "daily_cases"), level=level, unit=unit,
                                     start=start, end=end)
-    genomes = counts.period_counts(_samples(spark, tables_dir, level, unit, start, end))
+    genomes = counts.period_counts(coded_rows(spark, tables_dir, level, unit, start, end, meta))
     return cut_lineage(genomes), cut_lineage(cases)
 
 
@@ -64,10 +65,10 @@ def sequenced_share(spark: SparkSession, tables_dir: str, level: str = "country"
     missing values; the first with each code's cumulative proportion) and the list of sampled
     codes without cases.
     """
-    g, c = _cells(spark, tables_dir, level, unit, cases, start, end)
+    g, c = cell_counts(spark, tables_dir, level, unit, cases, start, end)
     share = share_from_counts(g, c, baseline)
     if out_dir:
-        daily = counts.densify_counts(counts.daily_counts(_samples(spark, tables_dir, level, unit, start, end)))
+        daily = counts.densify_counts(counts.daily_counts(coded_rows(spark, tables_dir, level, unit, start, end)))
         sinks.write_count_matrix(daily.withColumn("day", F.date_format("day", "yyyy-MM-dd")),
                                  ["code"], "day", "genomes", os.path.join(out_dir, "genome_matrix_days"))
         sinks.write_count_matrix(g, ["code"], "period", "genomes", os.path.join(out_dir, "matrix_genomes_unit"))
@@ -92,7 +93,7 @@ def sequenced_share(spark: SparkSession, tables_dir: str, level: str = "country"
 
 def default_baseline(spark: SparkSession, tables_dir: str, level: str = "country", unit: str = "week") -> float | None:
     """The pooled baseline as a number."""
-    g, c = _cells(spark, tables_dir, level, unit)
+    g, c = cell_counts(spark, tables_dir, level, unit)
     return bias.pooled_baseline(g, c)
 
 
@@ -108,7 +109,7 @@ def baseline_sweep_quotas(spark: SparkSession, tables_dir: str,
     The aligned cells are computed once and exploded over the baseline list, so the
     genome table is scanned and shuffled once whatever the number of baselines.
     """
-    g, c = _cells(spark, tables_dir)
+    g, c = cell_counts(spark, tables_dir)
     aligned = bias.align_counts(g, c)
     swept = aligned.withColumn("baseline", F.explode(F.array(*[F.lit(float(b)) for b in baselines])))
     return bias.coverage_measures(swept, F.col("baseline")).select("baseline", "code", "period", "quota")
@@ -116,31 +117,31 @@ def baseline_sweep_quotas(spark: SparkSession, tables_dir: str,
 
 def shared_periods(spark: SparkSession, tables_dir: str, level: str = "country") -> DataFrame:
     """Weeks with at least one counted genome row and one case row of the level."""
-    g, c = _cells(spark, tables_dir, level)
+    g, c = cell_counts(spark, tables_dir, level)
     return bias.shared_periods(g, c)
 
 
 def pooled_baseline(spark: SparkSession, tables_dir: str, level: str = "country") -> DataFrame:
     """Default baseline: genomes over cases summed over shared weeks, all codes."""
-    g, c = _cells(spark, tables_dir, level)
+    g, c = cell_counts(spark, tables_dir, level)
     return bias.pooled_baseline_frame(g, c)
 
 
 def cumulative_proportion(spark: SparkSession, tables_dir: str, level: str = "country") -> DataFrame:
     """Overall share of cases sequenced per code across all shared weeks."""
-    g, c = _cells(spark, tables_dir, level)
+    g, c = cell_counts(spark, tables_dir, level)
     return bias.cumulative_proportion(bias.align_counts(g, c))
 
 
 def locations_without_cases(spark: SparkSession, tables_dir: str, level: str = "country") -> DataFrame:
     """Sampled codes that have no case rows at the level, with their genome row counts."""
-    g, c = _cells(spark, tables_dir, level)
+    g, c = cell_counts(spark, tables_dir, level)
     return bias.locations_without_cases(g, c)
 
 
 def daily_genome_counts(spark: SparkSession, tables_dir: str, level: str = "country") -> DataFrame:
     """Genome rows per code and collection day; repeats count."""
-    samples = _samples(spark, tables_dir, level)
+    samples = coded_rows(spark, tables_dir, level)
     return counts.daily_counts(samples)
 
 
@@ -151,7 +152,7 @@ def densify_genome_counts(spark: SparkSession, tables_dir: str, level: str = "co
     With ``out_dir`` the wide daily matrix is written with the region and country of
     each code's first row.
     """
-    samples = _samples(spark, tables_dir, level)
+    samples = coded_rows(spark, tables_dir, level)
     dense = counts.densify_counts(counts.daily_counts(samples))
     if out_dir:
         labels = counts.first_attributes(samples, "code", ["region", "country"])
@@ -164,7 +165,7 @@ def densify_genome_counts(spark: SparkSession, tables_dir: str, level: str = "co
 def first_attributes(spark: SparkSession, tables_dir: str, level: str = "country",
                      cols=("region", "country")) -> DataFrame:
     """Each code labelled from its lowest-``line_no`` dated row."""
-    samples = _samples(spark, tables_dir, level)
+    samples = coded_rows(spark, tables_dir, level)
     return counts.first_attributes(samples, "code", list(cols))
 
 
@@ -178,7 +179,7 @@ def attach_quota(spark: SparkSession, tables_dir: str, level: str = "country",
                  baseline: float | None = None) -> DataFrame:
     """Quota of every pool cell: 1 for weeks missing from a known code, 0 for unknown codes."""
     from episample.operators.sampling import attach_quota as attach
-    g, c = _cells(spark, tables_dir, level)
+    g, c = cell_counts(spark, tables_dir, level)
     quota = share_from_counts(g, c, baseline).select("code", "period", "quota")
     return attach(g.select("code", "period"), quota).select("code", "period", "quota", "known")
 
@@ -210,7 +211,7 @@ def approx_distinct_strains(spark: SparkSession, tables_dir: str, level: str = "
     one task.
     """
     from episample.functions.text import strip_prefix
-    samples = _samples(spark, tables_dir, level)
+    samples = coded_rows(spark, tables_dir, level)
     return (samples.groupBy("code", "period")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct(strip_prefix("strain"), rsd).alias("strains")))
