@@ -115,8 +115,17 @@ def daily_state_frame(feed: DataFrame, places: DataFrame, country_code: str = "V
     ``state`` is the code's name in the feed, the first in text order if it has several.
     """
     df = _window(county_states(feed.dropDuplicates(), places, country_code, unknown, ships), start, end)
-    totals = (df.groupBy("code", "date")
-              .agg(F.min("state").alias("state"), F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).cast("long").alias("confirmed")))
+    return state_series(state_totals(df))
+
+
+def state_totals(rows: DataFrame) -> DataFrame:
+    """Cumulative cases of all counties per state code and date, with the first name of the state."""
+    return rows.groupBy("code", "date").agg(
+        F.min("state").alias("state"), F.sum(F.coalesce(F.col("confirmed"), F.lit(0))).cast("long").alias("confirmed"))
+
+
+def state_series(totals: DataFrame) -> DataFrame:
+    """Daily new cases from ``state_totals``."""
     named = totals.groupBy("code").agg(F.min("state").alias("state"))
     return counts.cumulative_to_daily(totals.drop("state"), ["code"], "date", "confirmed").join(named, "code").select(
         "code", "state", "date", "new_cases")

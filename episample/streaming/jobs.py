@@ -10,15 +10,18 @@ trigger to keep running.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from episample.functions.dates import full_date
 from episample.operators import counts, merge
-from episample.plans.feeds import daily_state_frame
-from episample.streaming.tables import read_latest, upsert, write_version
+from episample.plans.feeds import county_states, state_series, state_totals
+from episample.streaming.tables import read_latest, write_version
 
 
 def _source(spark: SparkSession, source_dir: str, schema, files_per_trigger: int) -> DataFrame:
@@ -119,22 +122,19 @@ def state_daily_cases(spark: SparkSession, source_dir: str, places: DataFrame, o
                       interval: str = "1 minute") -> StreamingQuery:
     """Daily new cases per state from county rows arriving in any order.
 
-    Each batch upserts its county totals by (uid, report day) -- a copy simply replaces
-    its twin -- and the daily series are recomputed from the compact county table, so
-    revisions and late days change later days' values as in the batch job.
+    The state store remembers which county days were counted, so copies count once, and holds
+    one total per state and day. A batch reads and changes only the entries of its own rows. The
+    totals are few (states x days) and written as that batch's version, with the differences
+    between days worked out anew, so revisions and late days change later days' values.
     """
-    totals_path = os.path.join(out_dir, "county_totals")
     daily_path = os.path.join(out_dir, "daily")
-    stream = _source(spark, source_dir, schema, files_per_trigger)
+    stream = _source(spark, source_dir, schema, files_per_trigger).dropDuplicates(["uid", "report_date"])
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["uid", "report_date"])
-        upsert(spark, totals_path, rows, ["uid", "report_date"], batch_id)
-        totals = read_latest(spark, totals_path)
-        write_version(daily_state_frame(totals, places), daily_path, batch_id)
+    def per_batch(totals: DataFrame, batch_id: int) -> None:
+        write_version(state_series(totals.coalesce(1)), daily_path, batch_id)
 
-    return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint),
-                available_now, interval)
+    return _run(state_totals(county_states(stream, places)).writeStream.outputMode("complete").foreachBatch(per_batch)
+                .option("checkpointLocation", checkpoint), available_now, interval)
 
 
 def read_state_daily_cases(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -142,35 +142,50 @@ def read_state_daily_cases(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest(spark, os.path.join(out_dir, "daily"))
 
 
+def _first_of_id(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Statuses of one id's passing rows; its state says whether the dataset or an earlier row had it."""
+    rows = pd.concat(frames).sort_values(["is_dataset", "line_no"], ascending=[False, True])
+    held = state.get[0] if state.exists else None
+    if rows["is_dataset"].any():
+        held = "known"
+    new = rows[~rows["is_dataset"]]
+    if held != "known":
+        first = held is None
+        new = new.assign(status=["new" if first and i == 0 else "duplicate" for i in range(len(new))])
+        held = "seen"
+    else:
+        new = new.assign(status="known")
+    state.update((held,))
+    yield new[["line_no", "header", "sequence", "id", "called", "status"]]
+
+
 def sequence_merge(spark: SparkSession, source_dir: str, dataset: DataFrame, out_dir: str, checkpoint: str,
                    schema, ref_len: int = 2940, max_missing: float = 30, files_per_trigger: int = 1,
                    available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Classify incoming sequences against the dataset and everything merged before.
 
-    Files must land in line order. Each batch is classified with the batch rules
-    against the dataset; a new id already merged by an earlier batch is a duplicate. Its statuses
-    and new sequences are written as that batch's version, so a replayed batch
-    rewrites rather than appends twice.
+    Files must land in line order. The state store holds one entry per id seen so far. The
+    dataset's ids enter it with the first batch, from a narrow table written once, so no batch
+    reads the dataset or earlier statuses. Statuses go through the exactly-once file sink:
+    a restart appends nothing twice.
     """
-    status_path = os.path.join(out_dir, "status")
-    stream = _source(spark, source_dir, schema, files_per_trigger)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = merge.classify_sequences(dataset, batch, ref_len, max_missing)
-        if read_latest(spark, status_path, before=batch_id) is not None:
-            seen = (spark.read.parquet(status_path).filter((F.col("v") < batch_id) & (F.col("status") == "new"))
-                    .select(F.col("id").alias("_seen")).distinct())
-            classified = (classified.join(seen, F.col("id") == F.col("_seen"), "left")
-                          .withColumn("status", F.when((F.col("status") == "new") & F.col("_seen").isNotNull(),
-                                                       "duplicate").otherwise(F.col("status")))
-                          .drop("_seen"))
-        write_version(classified.select("line_no", "header", "sequence", "id", "status", "called"),
-                      status_path, batch_id)
-
-    return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint),
-                available_now, interval)
+    known_path = os.path.join(out_dir, "known_ids")
+    if read_latest(spark, known_path) is None:
+        write_version(merge.with_sequence_ids(dataset, ref_len, max_missing).filter("passes").select("id").distinct(), known_path, 0)
+    known = spark.readStream.schema("id string").parquet(os.path.join(known_path, "v=0"))
+    columns = ["line_no", "header", "sequence", "id", "called"]
+    incoming = merge.with_sequence_ids(_source(spark, source_dir, schema, files_per_trigger), ref_len, max_missing)
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("line_no", "long"), ("header", "string"), ("sequence", "string"))]
+    passing = (incoming.filter("passes").select(*columns, F.lit(False).alias("is_dataset"))
+               .union(known.select(*nothing, "id", F.lit(None).cast("long").alias("called"), F.lit(True).alias("is_dataset"))))
+    judged = passing.groupBy("id").applyInPandasWithState(
+        _first_of_id, "line_no long, header string, sequence string, id string, called long, status string", "held string",
+        "append", GroupStateTimeout.NoTimeout)
+    partial = incoming.filter("not passes").select(*columns, F.lit("partial").alias("status"))
+    return _run(judged.union(partial).writeStream.format("parquet").option("path", os.path.join(out_dir, "status"))
+                .option("checkpointLocation", checkpoint).outputMode("append"), available_now, interval)
 
 
 def read_sequence_merge(spark: SparkSession, out_dir: str) -> DataFrame:
     """Statuses of every incoming sequence over all batches."""
-    return spark.read.parquet(os.path.join(out_dir, "status")).drop("v")
+    return spark.read.parquet(os.path.join(out_dir, "status"))

@@ -32,10 +32,3 @@ def read_latest(spark: SparkSession, path: str, before: int | None = None,
 def write_version(df: DataFrame, path: str, version: int) -> None:
     """Write ``df`` as version ``version`` (replacing a half-done attempt of it)."""
     df.write.mode("overwrite").parquet(f"{path}/v={version}")
-
-
-def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], version: int) -> None:
-    """New version = previous version with ``batch`` rows replacing rows of equal keys."""
-    prev = read_latest(spark, path, before=version)
-    merged = batch if prev is None else prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    write_version(merged, path, version)

@@ -67,9 +67,10 @@ def test_state_cases_out_of_order(spark, odd_tables):
     feed = read_table(spark, odd_tables, "case_feed_states")
     places = read_table(spark, odd_tables, "places")
     h = F.pmod(F.xxhash64(*feed.columns), F.lit(3))
-    for i in (2, 0, 1):
-        feed.filter(h == i).coalesce(1).write.parquet(os.path.join(work, "src", f"chunk={i}"))
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    for i in (2, 0, 1):                            # a run for each part, and one that finds nothing new
+        feed.filter(h == i).coalesce(1).write.parquet(os.path.join(work, "src", f"chunk={i}"))
+        jobs.state_daily_cases(spark, os.path.join(work, "src", "*"), places, out, ckpt, feed.schema)
     jobs.state_daily_cases(spark, os.path.join(work, "src", "*"), places, out, ckpt, feed.schema)
     _same(jobs.read_state_daily_cases(spark, out).select("code", "state", "date", "new_cases"),
           feeds.daily_cases_by_state(spark, odd_tables))
@@ -78,10 +79,15 @@ def test_state_cases_out_of_order(spark, odd_tables):
 def test_sequence_merge_stream(spark, odd_tables):
     work = tempfile.mkdtemp(prefix="episample-stream-")
     seqs = read_table(spark, odd_tables, "seq_records")
-    incoming = seqs.filter(F.col("batch") == "incoming")
-    _land(incoming, os.path.join(work, "src"), 4)
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    jobs.sequence_merge(spark, os.path.join(work, "src", "*"), seqs.filter(F.col("batch") == "dataset"), out,
-                        ckpt, incoming.schema)
-    _same(jobs.read_sequence_merge(spark, out).select("line_no", "id", "status"),
-          merges.merge_sequences(spark, odd_tables).select("line_no", "id", "status"))
+    incoming, dataset = seqs.filter(F.col("batch") == "incoming"), seqs.filter(F.col("batch") == "dataset")
+    mid = incoming.agg(F.percentile_approx("line_no", 0.5)).first()[0]
+    out, ckpt, glob = os.path.join(work, "out"), os.path.join(work, "ckpt"), os.path.join(work, "src*", "*")
+    _land(incoming.filter(F.col("line_no") <= mid), os.path.join(work, "src1"), 2)
+    jobs.sequence_merge(spark, glob, dataset, out, ckpt, incoming.schema)
+    _land(incoming.filter(F.col("line_no") > mid), os.path.join(work, "src2"), 2)
+    # Later batches know the dataset from their state and read nothing of it.
+    jobs.sequence_merge(spark, glob, dataset.limit(0), out, ckpt, incoming.schema)
+    jobs.sequence_merge(spark, glob, dataset.limit(0), out, ckpt, incoming.schema)
+    found = jobs.read_sequence_merge(spark, out)
+    _same(found.select("line_no", "id", "status"), merges.merge_sequences(spark, odd_tables).select("line_no", "id", "status"))
+    assert found.count() == incoming.count()
