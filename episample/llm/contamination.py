@@ -56,8 +56,10 @@ class ItemFinder:
             return []
         line = f" {' '.join(words)} "
         runs, seen = [], {}
+        after = counted = 0
         for end, places in self.automaton.iter(line):
-            after = line.count(" ", 0, end)  # words up to the block's end
+            after += line.count(" ", counted, end)  # words up to the block's end
+            counted = end
             for n, k, size in places:
                 item_id, item = self.items[n]
                 first = after - size

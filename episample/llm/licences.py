@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Stands in no normalised text.
+MARK = "\x01"
 #: Phrases whose every place is counted, with their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -56,6 +58,8 @@ FAMILIES = [
     ("ms-rl", "microsoft reciprocal licen[sc]e", "", "opensource org licenses ms rl"),
     ("ncsa", "university of illinois ncsa open source licen[sc]e", "", "opensource org licenses ncsa"),
 ]
+#: Short names that mean nothing else, so that a version after them is enough; others need to be called a licence.
+CLEAR = {"agpl", "lgpl", "gpl", "gfdl", "mpl", "cddl", "eupl", "odbl", "lppl", "cecill", "cc0"}
 #: Clauses of a Creative Commons licence: label and name (as words).
 CREATIVE = [("by-nc-nd", "attribution non ?commercial no ?deriv(?:ative)?s"), ("by-nc-sa", "attribution non ?commercial share ?alike"),
             ("by-nc", "attribution non ?commercial"), ("by-nd", "attribution no ?deriv(?:ative)?s"),
@@ -92,7 +96,10 @@ def rules() -> dict[str, list[tuple[str, str, float]]]:
             major, minor = version.split(".")
             number = f"{major} {minor}" if minor != "0" else f"{major}(?: 0)?"
             out["name"].append((f"{label}-{version}", f"(?:{name})(?: international| unported| licen[sc]e)?(?: version| v)? v?{number}", 1.0))
-            out["id"].append((f"{label}-{version}", f"{short}(?: version)? ?v?{number}", 0.9))
+            called = f"{short}(?: version)? ?v?{number}"
+            if label not in CLEAR and not label.startswith("cc"):
+                called = f"{called} licen[sc]ed?|licen[sc]ed? under(?: the)? {called}|spdx license identifier {called}"
+            out["id"].append((f"{label}-{version}", called, 0.9))
             out["address"].append((f"{label}-{version}", f"{place}(?: v| license)? ?v?{number}", 1.0))
     for label, name, versions, place, short in families:
         out["name"].append((label, f"(?:{name})", 0.8))
@@ -126,17 +133,12 @@ def places(line: Column, pattern: str) -> Column:
     """Each match of whole words: first word, word after the last, and the text."""
     whole = f"(?<= )(?:{pattern})(?= )"
     texts = F.regexp_extract_all(line, F.lit(whole), F.lit(0))
-    between = F.split(line, whole, -1)
-    steps = F.zip_with(F.slice(between, 1, F.size(texts)), texts, lambda b, t: F.struct(spaces(b).alias("gap"), spaces(t).alias("size"), t.alias("text")))
     none = F.array().cast("array<struct<first:int,next:int,text:string>>")
-    start = F.struct(F.lit(-1).alias("at"), none.alias("found"))
-
-    def add(so_far: Column, s: Column) -> Column:
-        first = so_far["at"] + s["gap"]
-        this = F.struct(first.alias("first"), (first + s["size"] + 1).alias("next"), s["text"].alias("text"))
-        return F.struct((first + s["size"]).alias("at"), F.concat(so_far["found"], F.array(this)).alias("found"))
-
-    return F.when(F.size(texts) == 0, none).otherwise(F.aggregate(steps, start, add, lambda s: s["found"]))
+    # A mark before each match shows at which word it starts; the line begins with a space.
+    words = F.split(F.regexp_replace(line, whole, f"{MARK}$0"), " ")
+    firsts = F.filter(F.transform(words, lambda w, i: F.when(w.startswith(MARK), i - 1)), lambda i: i.isNotNull())
+    found = F.zip_with(firsts, texts, lambda i, t: F.struct(i.alias("first"), (i + spaces(t) + 1).alias("next"), t.alias("text")))
+    return F.when(F.size(texts) == 0, none).otherwise(found)
 
 
 def detections_of(line: Column, form: int, own: list[tuple[str, str, float]]) -> Column:

@@ -10,6 +10,7 @@ patterns are then joined back to the pieces by each piece's rank among those of
 from __future__ import annotations
 
 import heapq
+import json
 import re
 import zlib
 from array import array
@@ -46,15 +47,25 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Added tokens are cut out of a text before anything else.
+        added = [re.escape(t["content"]) for t in json.loads(tokenizer_json).get("added_tokens", [])]
+        self.added = re.compile(f"({'|'.join(added)})") if added else None
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         for first in range(0, len(texts), 100):
-            chunks = [CHUNK.findall(text) for text in texts.slice(first, 100).to_pylist()]
+            chunks = [self.chunks(text) for text in texts.slice(first, 100).to_pylist()]
             self.learn(set().union(*chunks))
             for own in chunks:
                 yield b"".join(map(self.known.__getitem__, own))
 
+    def chunks(self, text: str) -> list[str]:
+        """Parts of a text that are encoded on their own."""
+        if not self.added or not self.added.search(text):
+            return CHUNK.findall(text)
+        parts = self.added.split(text)  # every other one is an added token
+        return [chunk for i, part in enumerate(parts) for chunk in ([part] if i % 2 else CHUNK.findall(part))]
+
     def learn(self, chunks: set[str]) -> None:
         if len(self.known) > CHUNK_CACHE:
             self.known.clear()

@@ -21,9 +21,16 @@ from pyspark.sql import functions as F
 from episample.llm.rows import ROW, with_row
 from episample.session import checkpoint_dir
 
+#: Tasks that share the places of one run.
+SALTS = 8
 SPANS = "array<struct<start:int,end:int>>"
-#: A sentence ends with its mark and the space after it, or with the line.
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+|\n|$)\s*")
+#: Marks that end a sentence, those of Chinese, Japanese, Hindi, Urdu and Arabic among them.
+MARKS = ".!?。！？｡।॥۔؟"
+#: A sentence ends with its mark and the space after it, or with the line; in Thai, with a space.
+THAI = "[\u0e00-\u0e7f]"
+SENTENCE = re.compile(rf"(?:[^{MARKS}\n\u0e00-\u0e7f]++|{THAI}++(?! {THAI}))*+(?:{THAI}++ |[{MARKS}]+|\n|$)\s*")
+#: Where words have no space between them, so many characters count as one.
+WORD_CHARS = 12
 #: Sentences in a run and words that it needs, as shorter runs repeat by chance. LONG words are enough alone.
 RUN = 2
 MIN_WORDS = 20
@@ -43,7 +50,7 @@ def runs(text: str, size: int = RUN, min_words: int = MIN_WORDS, long: int = LON
     and white space don't count.
     """
     words = [" ".join(text[a:b].lower().split()) for a, b in sentences(text)]
-    counts = [w.count(" ") + 1 if w else 0 for w in words]
+    counts = [max(w.count(" ") + 1, len(w) // WORD_CHARS) if w else 0 for w in words]
     ends: list[int] = []  # of the shortest run from each sentence on
     end = held = 0
     for first in range(len(words)):
@@ -117,8 +124,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = source.select(F.col(id_col).alias("doc_id"), ROW, F.coalesce(text_col, F.lit("")).alias("text"))
     postings = post_runs(texts, size, min_words, long)
     place = F.struct("doc_id", ROW, "first")
-    again = postings.groupBy("key").agg(F.min(place).alias("at"), F.count("*").alias("n")).filter("n > 1").select("key", "at")
-    cut = (postings.join(again, "key").filter(place != F.col("at")).groupBy(ROW)
+    # A run may fill a large part of the table, so the places of each are dealt to several tasks.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    again = postings.groupBy("key").agg(F.min(place).alias("at"), F.count("*").alias("n")).filter("n > 1").select("key", "at", salts)
+    dealt = postings.withColumn("salt", F.pmod(F.xxhash64(ROW), F.lit(SALTS)).cast("int"))
+    cut = (dealt.join(again, ["key", "salt"]).filter(place != F.col("at")).groupBy(ROW)
            .agg(F.collect_set(F.struct("first", "size")).alias("_runs")))
     whole = F.coalesce(text_col, F.lit(""))
     removed = F.when(F.col("_runs").isNotNull(), F.pandas_udf(spans, SPANS)(whole, "_runs"))

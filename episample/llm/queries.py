@@ -48,8 +48,8 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     measures = {"size": (F.octet_length(text) + 8).cast("long"), "text_crc32": F.crc32(text)}
     docs = read_table(spark, tables_dir, "documents").withColumns(measures)
-    sharding.write_shards(docs, path, ["lang", "source", "size"], ["text_crc32", "doc_id"])
-    held = sharding.read_shards(spark, path).withColumns(measures)
+    schema = sharding.write_shards(docs, path, ["lang", "source", "size"], ["text_crc32", "doc_id"])
+    held = sharding.read_shards(spark, path, schema).withColumns(measures)
     return held.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                        F.lit(None).cast("int").alias("grown_shard"), "curve")
 

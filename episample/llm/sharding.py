@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from episample.llm.rows import ROW, with_row
 from episample.session import cut_lineage
@@ -119,8 +120,8 @@ def cut_line(df: DataFrame, order: list[str], shards: int) -> DataFrame:
             .drop("part", "line", "ahead"))
 
 
-def write_shards(df: DataFrame, path: str, dimensions: list[str], ties: list[str], shards: int = 24) -> None:
-    """Writes ``df`` and its column curve as Parquet, one folder ``shard=n`` for each shard.
+def write_shards(df: DataFrame, path: str, dimensions: list[str], ties: list[str], shards: int = 24) -> StructType:
+    """Writes ``df`` and its column curve as Parquet, one folder ``shard=n`` for each shard, and returns their schema.
 
     The files of a shard, by name, hold its rows in the order of the curve, and each file holds
     one stretch of it. The order is found on narrow rows; the first row of each shard then tells
@@ -134,14 +135,16 @@ def write_shards(df: DataFrame, path: str, dimensions: list[str], ties: list[str
     above = [(place >= F.struct(*[F.lit(r[c]).cast(kinds[c]).alias(c) for c in order]), r["shard"]) for r in firsts]
     shard = F.greatest(F.lit(0), F.lit(0), *[F.when(reached, n).otherwise(0) for reached, n in above])
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (named.repartitionByRange(parts, *order).withColumn("shard", shard.cast("int")).sortWithinPartitions("shard", *order)
-     .drop("_file", "_line").write.partitionBy("shard").parquet(path))
+    laid = (named.repartitionByRange(parts, *order).withColumn("shard", shard.cast("int")).sortWithinPartitions("shard", *order)
+            .drop("_file", "_line"))
+    laid.write.partitionBy("shard").parquet(path)
+    return laid.schema
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of written shards with shard and slot, the row's place in its shard's files."""
-    rows = spark.read.parquet(path).withColumns({"_name": F.col("_metadata.file_name"), "_line": F.col("_metadata.row_index")})
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of written shards with shard and slot, the row's place in its shard's files; none if no row was written."""
+    rows = spark.read.schema(schema).parquet(path).withColumns({"_name": F.col("_metadata.file_name"), "_line": F.col("_metadata.row_index")})
     before = Window.partitionBy("shard").orderBy("_name").rowsBetween(Window.unboundedPreceding, -1)
     ahead = rows.groupBy("shard", "_name").count().select("shard", "_name", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_ahead"))
-    return (rows.join(F.broadcast(ahead), ["shard", "_name"]).withColumn("slot", F.col("_ahead") + F.col("_line"))
+    return (rows.join(ahead, ["shard", "_name"]).withColumn("slot", F.col("_ahead") + F.col("_line"))
             .drop("_name", "_line", "_ahead"))

@@ -161,6 +161,27 @@ def test_repeated_passages(spark):
     assert passages.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("letters, space, end", [("天地玄黄宇宙洪荒日月盈昃", "", "。"), ("कखगघचछजझ", " ", "। "), ("กขคงจฉชซ", "", " ")])
+def test_passages_repeat_in_every_script(spark, letters, space, end):
+    rng = random.Random(7)
+
+    def text(n):
+        return "".join(space.join("".join(rng.choices(letters, k=6)) for _ in range(30)) + end for _ in range(n))
+
+    passage, texts = text(4), [text(3) for _ in range(4)]
+    docs = [texts[0] + passage + texts[1], texts[2] + passage + texts[3], text(5)]
+    found = {r["doc_id"]: r["text"] for r in passages.remove_repeats(documents(spark, docs)).collect()}
+    assert found == {0: docs[0], 1: texts[2] + texts[3], 2: docs[2]}
+
+
+def test_sentences_cover_the_text():
+    rng = random.Random(8)
+    for _ in range(3000):
+        text = "".join(rng.choices(["a", " ", ".", "。", "\n", "ก", "ข", "ก ข", "?!", "語", "।"], k=rng.randint(0, 12)))
+        ends = [0, *[x for span in passages.sentences(text) for x in span], len(text)]
+        assert all(a == b for a, b in zip(ends[::2], ends[1::2])), text
+
+
 def test_every_sentence_of_a_repeated_passage_goes(spark):
     rng = random.Random(12)
     repeated = [" ".join(sentence(rng, n) for n in sizes) for sizes in ((35, 25), (25, 35), (12, 12, 40, 3), (31, 2, 2))]

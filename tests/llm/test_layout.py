@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,9 +38,9 @@ def test_written_shards_hold_whole_rows_in_curve_order(spark, tmp_path):
     rows = [(i, random.Random(i).choice(["a", "b", None]), i * i % 97, f"text {i}" if i % 9 else None) for i in range(1003)] + [(5, "a", 25, "same")] * 400
     docs = spark.createDataFrame(rows, "doc_id long, lang string, size long, text string")
     docs.repartition(3).write.parquet(str(tmp_path / "docs"))
-    sharding.write_shards(spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / "shards"), ["lang", "size"], ["doc_id"])
+    schema = sharding.write_shards(spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / "shards"), ["lang", "size"], ["doc_id"])
     assert sorted(p.name for p in (tmp_path / "shards").glob("shard=*")) == sorted(f"shard={n}" for n in range(24))
-    held = sharding.read_shards(spark, str(tmp_path / "shards")).orderBy("shard", "slot").collect()
+    held = sharding.read_shards(spark, str(tmp_path / "shards"), schema).orderBy("shard", "slot").collect()
     assert sorted(map(repr, ((r["doc_id"], r["lang"], r["size"], r["text"]) for r in held))) == sorted(map(repr, rows))
     assert [(r["curve"], r["doc_id"]) for r in held] == sorted((r["curve"], r["doc_id"]) for r in held)
     counts = [sum(r["shard"] == n for r in held) for n in range(24)]
@@ -47,6 +48,24 @@ def test_written_shards_hold_whole_rows_in_curve_order(spark, tmp_path):
     assert [r["slot"] for r in held] == [slot for n in counts for slot in range(n)]
 
 
+def test_no_rows_give_empty_shards(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, lang string, size long")
+    schema = sharding.write_shards(docs, str(tmp_path / "shards"), ["lang", "size"], ["doc_id"])
+    held = sharding.read_shards(spark, str(tmp_path / "shards"), schema)
+    assert held.collect() == [] and {"curve", "shard", "slot"} <= set(held.columns)
+
+
+def test_chunks_give_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    blob = queries.tokenizer_json()
+    whole, encode, rng = Tokenizer.from_str(blob), packing.ChunkEncoder(blob), random.Random(4)
+    parts = ["<|endoftext|>", "\n\n", "  ", "The end.", " it's", "Über", "12", "\t", "<|", "語", "\u00a0", "e\u0301"]
+    texts = ["The end.\n\n<|endoftext|>", "<|endoftext|>"] + ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(3000)]
+    for text, found in zip(texts, encode(pa.array(texts))):
+        assert np.frombuffer(found, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
@@ -163,6 +182,14 @@ def test_licence_rules_resolve_overlaps(spark):
     assert found == {1: "gpl,lgpl-2.1", 2: "mit"}
 
 
+def test_versions_of_other_things_are_no_licences(spark):
+    texts = ["Our tests run on Python 2.7 and PHP 3, behind the Apache 2 web server", "They won EPL 2-0, an artistic 2 d work",
+             "Licensed under Apache 2.0", "the Artistic 2.0 licence", "cc by " * 20_000]
+    found = licences.summary(licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == ["", "", "apache-2.0", "artistic-2.0", "cc-by"]
+    assert (found[4]["n_base"], found[4]["last_word"]) == (20_000, 39_998)
+
+
 def shortest_match(pattern):
     """A text that a rule's pattern matches, without its optional parts."""
     while group := re.search(r"\(\?:([^()|]*)[^()]*\)(\?|\{0,\d\}|\{1,\d\})?", pattern):
