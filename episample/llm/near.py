@@ -34,12 +34,13 @@ MATCHES = 38
 BLOCK = 60_000
 #: Word hashes that a Python worker remembers.
 WORDS_KNOWN = 1_000_000
-#: Comparisons left in the lists, per node, below which typical nodes are no longer tried first.
+#: Comparisons left in the lists, per node, below which all are made at once.
 LEFT_PER_NODE = 40
 #: Postings or links in one task.
 ROWS_PER_TASK = 200_000
-#: Nodes that are compared in one place at a time.
+#: Nodes, and shingles, that are compared in one place at a time.
 BIN_NODES = 1000
+BIN_SHINGLES = 500_000
 
 
 class WordHashes(dict):
@@ -200,58 +201,50 @@ def components(links: DataFrame, tasks: int) -> DataFrame:
         before = now
 
 
-def around(pairs: DataFrame) -> DataFrame:
-    """Bins in which each node of ``pairs`` (node, group, to, of) meets its partner ``to`` of group ``of``."""
-    pairs = pairs.withColumn("spread", F.pmod(F.xxhash64("node"), F.lit(1 << 20)))
-    many = pairs.groupBy("to", "of").agg(F.ceil(F.count("*") / BIN_NODES).alias("bins"))
-    own = pairs.join(many.drop("of"), "to").select(F.xxhash64("to", F.expr("spread % bins")).alias("bin"), "node", "group", F.lit(False).alias("left"), F.lit(True).alias("right"))
-    there = many.select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("bins") - 1)).alias("n"), "to", "of").select(
-        F.xxhash64("to", "n").alias("bin"), F.col("to").alias("node"), F.col("of").alias("group"), F.lit(True).alias("left"), F.lit(False).alias("right"))
-    return own.union(there)
-
-
 def with_typical(open_: DataFrame, turn: int) -> DataFrame:
     """Bins that hold a typical node of a list and nodes from lists where it stands, each node in one bin."""
     order = F.col("weight") if turn == 0 else F.xxhash64("node", F.lit(turn))
     typical = open_.groupBy("key").agg(F.max(F.struct(order.alias("order"), "node", "group")).alias("to"))
     met = (open_.join(typical, "key").filter(F.col("group") != F.col("to.group"))
            .groupBy("node", "group", F.col("to.node").alias("to"), F.col("to.group").alias("of")).count())
-    return around(cut_lineage(met.groupBy("node", "group").agg(F.max(F.struct("count", "to", "of")).alias("best"))
-                              .select("node", "group", "best.to", "best.of")))
+    best = cut_lineage(met.groupBy("node", "group").agg(F.max(F.struct("count", "to", "of")).alias("best"))
+                       .select("node", "group", "best.to", "best.of", F.pmod(F.xxhash64("node"), F.lit(1 << 20)).alias("spread")))
+    many = best.groupBy("to", "of").agg(F.ceil(F.count("*") / BIN_NODES).alias("bins"))
+    own = best.join(many.drop("of"), "to").select(F.xxhash64("to", F.expr("spread % bins")).alias("bin"), "node", "group", F.lit(False).alias("left"), F.lit(True).alias("right"))
+    there = many.select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("bins") - 1)).alias("n"), "to", "of").select(
+        F.xxhash64("to", "n").alias("bin"), F.col("to").alias("node"), F.col("of").alias("group"), F.lit(True).alias("left"), F.lit(False).alias("right"))
+    return own.union(there)
 
 
-def collisions(open_: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (node, group, to, of) of different groups that share a list and agree in MATCHES coordinates.
+def with_all(open_: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
+    """Bins in which all nodes of different groups meet that share a list.
 
-    Only nodes of one list are compared, so the work follows the lists and not what they are
-    chained to. A long list is dealt into blocks; its largest group is not compared with itself.
+    Lists with common nodes form a family. Its nodes outside its largest group meet all others,
+    block by block, so a node travels once for each block and not once for each pair. A family
+    that needs more blocks than a node has lists is a chain of many lists: these meet one by one.
     """
-    parts = open_.groupBy("key", "group").agg(F.count("*").alias("n"))
-    lists = parts.groupBy("key").agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n")).select(
-        "key", F.col("main.group").alias("main"), F.ceil(F.col("n") / BIN_NODES).alias("rows"),
-        F.ceil((F.col("n") - F.col("main.n") + 1) / BIN_NODES).alias("others"))
-    placed = (open_.join(lists, "key").join(sets.select("node", "signature"), "node")
-              .withColumn("spread", F.pmod(F.xxhash64("node"), F.lit(1 << 20))))
-
-    def block(table: DataFrame, own: str, every: str, left: bool) -> DataFrame:
-        dealt = table.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"{every} - 1"))).alias("every"))
-        i, j = (F.expr(f"spread % {own}"), F.col("every")) if left else (F.col("every"), F.expr(f"spread % {own}"))
-        return dealt.select(F.xxhash64("key", i, j).alias("bin"), "node", "group", "signature", F.lit(left).alias("left"))
-
-    def agreeing(table: pa.Table) -> pa.Table:
-        node, group, left = (table.column(c).to_numpy() for c in ("node", "group", "left"))
-        signature = np.array(table.column("signature").combine_chunks().flatten()).reshape(len(node), -1)
-        at = np.flatnonzero(~left)
-        found = [np.column_stack([np.full(len(y), x), y]) for x in np.flatnonzero(left)
-                 for y in [at[((signature[at] == signature[x]).sum(1) >= MATCHES) & (group[at] != group[x])]] if len(y)]
-        x, y = np.concatenate(found).T if found else (np.empty(0, int), np.empty(0, int))
-        return pa.table({"node": node[x], "group": group[x], "to": node[y], "of": group[y]})
-
-    bins = block(placed.filter(F.col("group") != F.col("main")), "others", "rows", True).union(block(placed, "rows", "others", False))
-    pairs = bins.groupBy("bin").applyInArrow(agreeing, "node long, group long, to long, of long")
-    one, other = F.struct("node", "group"), F.struct(F.col("to").alias("node"), F.col("of").alias("group"))
-    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct().select(
-        "a.node", "a.group", F.col("b.node").alias("to"), F.col("b.group").alias("of"))
+    first = open_.groupBy("key").agg(F.min("node").alias("b"))
+    family = components(open_.join(first, "key").select(F.col("node").alias("a"), "b"), tasks).toDF("node", "family")
+    size = sets.select("node", (F.octet_length("shingles") / 8).alias("size"))
+    listed = open_.select("key", "node", "group").join(family, "node").join(size, "node")
+    each = listed.groupBy("family", "node").agg(F.count("*").alias("lists"), F.first("size").alias("size"))
+    chains = each.groupBy("family").agg((F.sum("size") / BIN_SHINGLES > F.avg("lists")).alias("chain"))
+    own = F.when(F.col("chain"), F.xxhash64("key", F.lit("list"))).otherwise(F.col("family"))
+    members = cut_lineage(listed.join(chains, "family").select("node", "group", own.alias("family"), "size").distinct())
+    parts = members.groupBy("family", "group").agg(F.sum("size").alias("held"))
+    blocks = parts.groupBy("family").agg(F.max(F.struct("held", "group")).alias("main"), F.sum("held").alias("held")).select(
+        "family", F.col("main.group").alias("main"), F.ceil(F.col("held") / BIN_SHINGLES).alias("rows"),
+        F.ceil((F.col("held") - F.col("main.held") + 1) / BIN_SHINGLES).alias("others"))
+    placed = members.join(blocks, "family").withColumn("spread", F.pmod(F.xxhash64("node"), F.lit(1 << 20)))
+    other = placed.filter(F.col("group") != F.col("main"))
+
+    def block(table: DataFrame, others: str, rows: str, left: bool) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"{rows if left else others} - 1"))).alias("every")
+        own = F.expr(f"spread % {others if left else rows}")
+        i, j = (own, F.col("every")) if left else (F.col("every"), own)
+        return table.select("*", every).select(F.xxhash64("family", i, j).alias("bin"), "node", "group", F.lit(left).alias("left"), F.lit(not left).alias("right"))
+
+    return block(other, "others", "rows", True).union(block(placed, "others", "rows", False))
 
 
 def link(posted: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -275,7 +268,7 @@ def link(posted: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) ->
         open_ = cut_lineage(members.join(lists.select("key").coalesce(tasks), "key")).coalesce(tasks)
         # Typical nodes are tried for as long as that saves at least half of the comparisons.
         last = left <= most or before is not None and left > before / 2
-        found = cut_lineage(confirm(around(cut_lineage(collisions(open_, sets))) if last else with_typical(open_, turn), sets, percent)).coalesce(tasks)
+        found = cut_lineage(confirm(with_all(open_, sets, tasks) if last else with_typical(open_, turn), sets, percent)).coalesce(tasks)
         links = links.union(found)
         if last:
             return components(links, tasks)

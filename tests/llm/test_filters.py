@@ -49,30 +49,16 @@ def test_near_groups_equal_brute_force(spark):
     assert all(found[i]["first"] == (g == i) for i, g in enumerate(group))
 
 
-@pytest.mark.parametrize("left_per_node", [near.LEFT_PER_NODE, 10**9])
-def test_near_groups_follow_long_chains(spark, monkeypatch, left_per_node):
-    """Each text is like the next one only; a break leaves two groups."""
-    monkeypatch.setattr(near, "LEFT_PER_NODE", left_per_node)
+@pytest.mark.parametrize("shingles", [near.BIN_SHINGLES, 500])
+def test_near_groups_follow_long_chains(spark, monkeypatch, shingles):
+    """Each text is like the next one only; a break leaves two groups. Small bins make the chain meet list by list."""
+    monkeypatch.setattr(near, "BIN_SHINGLES", shingles)
     words = [f"w{i}" for i in range(2600)]
     texts = [" ".join(words[8 * i:8 * i + 100]) for i in range(300) if i != 150]
     found = near.near_groups(documents(spark, texts).drop("_row"), size=4).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 if i < 150 else 150 for i in range(299)}
 
 
-def test_collisions_stay_within_lists(spark, monkeypatch):
-    monkeypatch.setattr(near, "BIN_NODES", 50)
-    rng = np.random.default_rng(2)
-    own = rng.integers(0, 1 << 30, (600, near.COORDINATES))
-    own[1::2, :near.MATCHES] = own[::2, :near.MATCHES]            # 0 and 1, 2 and 3 ... agree in just enough
-    own[1::4, 0] += 1                                              # but 0 and 1, 4 and 5 ... no longer do
-    lists = [(i // 2, i) for i in range(600)] + [(1000 + i // 2, i + 1) for i in range(599)] + [(5000, i) for i in range(400)]
-    groups = {i: 7 if i < 8 else i for i in range(600)}
-    open_ = spark.createDataFrame([(key, node, groups[node]) for key, node in lists], "key long, node long, group long")
-    sets = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(own)], "node long, signature array<int>")
-    found = {tuple(sorted((r["node"], r["to"]))) for r in near.collisions(open_, sets).collect()}
-    assert found == {(i, i + 1) for i in range(10, 600, 4)}
-
-
 def test_near_groups_keep_one_of_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")] * 3 + [(None, "a b c d e f"), (2, None), (2, None)], "doc_id long, text string")
     found = near.near_groups(docs).collect()
