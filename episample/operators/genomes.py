@@ -1,5 +1,6 @@
-"""Finds sequences that differ at almost no site, where unknown bases match anything.
+"""Finds sequences that differ at almost no site, and the closest known ones of new sequences.
 
+Unknown bases match anything. First, how groups of near-identical sequences are found.
 Sequences of one organism are mostly alike, so each is kept as its changes against one of them,
 the reference, and its runs of unknown bases. If two sequences differ at no more than ``limit``
 sites, then at any ``limit + 1`` changes of the one the other has a change or an unknown base
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from episample.session import cut_lineage
 
 #: Sequences on each side that one task compares at a time.
 BLOCK = 2000
+#: Sites that are compared at a time where every base counts.
+SITES = 4096
 UNKNOWN = 4
 #: The code of each byte: 0 to 3 for A, C, G and T, else unknown.
 CODES = np.full(256, UNKNOWN, np.uint8)
@@ -32,7 +36,7 @@ CODES[[ord(c) for c in "ACGT"]] = range(4)
 
 def comparable(sequence: Column) -> Column:
     """The sequence in upper case, other characters than A, C, G and T as N, without unknown ends."""
-    return F.regexp_replace(F.regexp_replace(F.upper(sequence), "[^ACGT]", "N"), "N+$", "")
+    return F.regexp_replace(F.regexp_replace(F.translate(sequence, "acgt", "ACGT"), "(?s)[^ACGT]", "N"), "N+$", "")
 
 
 def with_changes(nodes: DataFrame, reference: str) -> DataFrame:
@@ -137,3 +141,60 @@ def near_identical(seqs: DataFrame, limit: int = 1, id_col: str = "id", sequence
                         .select("id", F.coalesce("group", "node").alias("group")))
     of = named.groupBy("group").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return named.join(of, "group").select("id", "group_id", "group_size")
+
+
+def window(texts: list[bytes], start: int, end: int) -> np.ndarray:
+    """The base codes of every sequence at the sites from ``start`` up to ``end``."""
+    out = np.full((len(texts), end - start), UNKNOWN, np.uint8)
+    for row, text in zip(out, texts):
+        part = np.frombuffer(text, np.uint8)[start:end]
+        row[:len(part)] = CODES[part]
+    return out
+
+
+def closest(new: DataFrame, context: DataFrame, k: int = 5) -> DataFrame:
+    """id, rank, context_id, differences and compared: the ``k`` closest context sequences of each new one.
+
+    Both tables have one row per ``id`` with its ``sequence``. A site is compared if both sequences
+    have an A, C, G or T there. The smallest share of differing sites is closest, then the most
+    compared sites, then the first id; pairs without a compared site are left out.
+
+    Every new sequence meets every context sequence: both are dealt into blocks, and a task compares
+    two blocks by matrix products and hands on ``k`` rows for each new sequence. Shares are doubles,
+    which keep fractions of less than 60 million sites apart.
+    """
+    new, context = (cut_lineage(t.select("id", comparable(F.col("sequence")).alias("sequence"))) for t in (new, context))
+    across, down = (max(1, -(-t.count() // BLOCK)) for t in (new, context))
+
+    def block(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    met = (new.select("id", "sequence", F.lit(True).alias("is_new"), block(across).alias("i"), every(down).alias("j"))
+           .union(context.select("id", "sequence", F.lit(False), every(across), block(down))))
+
+    def compare(table: pa.Table) -> pa.Table:
+        sides = [table.filter(table["is_new"]), table.filter(pc.invert(table["is_new"])).sort_by("id")]
+        ids = [side["id"].to_pylist() for side in sides]
+        texts = [[text.encode() for text in side["sequence"].to_pylist()] for side in sides]
+        compared, same = np.zeros((2, len(ids[0]), len(ids[1])), np.int64)
+        for start in range(0, min(max(map(len, side), default=0) for side in texts), SITES):
+            a, b = (window(side, start, start + SITES) for side in texts)
+            compared += ((a != UNKNOWN).astype(np.float32) @ (b != UNKNOWN).astype(np.float32).T).astype(np.int64)
+            for base in range(UNKNOWN):
+                same += ((a == base).astype(np.float32) @ (b == base).astype(np.float32).T).astype(np.int64)
+        out = []
+        for i, n, equal in zip(ids[0], compared, same):
+            share = np.where(n > 0, (n - equal) / np.maximum(n, 1), np.inf)
+            # The sort is stable, so ties stay in the order of the ids.
+            out += [(i, ids[1][at], int(n[at] - equal[at]), int(n[at])) for at in np.lexsort((-n, share))[:k] if n[at]]
+        columns = zip(*out) if out else [[]] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))],
+                        names=["id", "context_id", "differences", "compared"])
+
+    found = met.groupBy("i", "j").applyInArrow(compare, "id string, context_id string, differences long, compared long")
+    order = Window.partitionBy("id").orderBy(F.col("differences") / F.col("compared"), F.desc("compared"), "context_id")
+    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("id", "rank", "context_id", "differences", "compared"))

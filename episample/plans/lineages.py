@@ -1,4 +1,4 @@
-"""Lineages over place and time: when they arrived, and how many cases they caused."""
+"""Lineages over place and time: when they arrived, how they grow, and how many cases they caused."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from episample.functions.dates import full_date
 from episample.operators.geo import exposure_place, resolve_code
+from episample.operators.growth import share_growth
 from episample.plans import share
 from episample.sources.tables import read_table
 
@@ -51,3 +52,14 @@ def lineage_case_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = cases.join(found.withColumn("share", part), cell, "left")
     return joined.select(*cell, "lineage", F.coalesce("genomes", F.lit(0)).cast("long").alias("genomes"), "share",
                          (F.coalesce("share", F.lit(1.0)) * F.col("reported")).alias("cases"))
+
+
+def lineage_growth_rates(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """How fast each lineage gains or loses ground in each country, the first sign of a more transmissible one.
+
+    ``growth`` is the daily change in the log-odds that a genome belongs to the lineage, fitted to all
+    genomes of the country with a lineage from ``start`` to ``end``. It is null where the lineage and
+    the others don't overlap in time.
+    """
+    rows = share.coded_rows(spark, tables_dir, start=start, end=end).withColumn("lineage", assigned_lineage())
+    return share_growth(rows.filter(F.col("lineage").isNotNull()), "code", "lineage")

@@ -95,16 +95,27 @@ def require_sequence(spark: SparkSession, tables_dir: str, ref_len: int = 2940,
     return meta.join(ok, F.col("strain") == F.col("seq_id"), "left_semi").select("line_no", "strain")
 
 
-def first_sequences(spark: SparkSession, tables_dir: str, ref_len: int = 2940, max_missing: float = 30) -> DataFrame:
-    """The first passing sequence of every id, of both batches."""
-    seqs = merge.with_sequence_ids(read_table(spark, tables_dir, "seq_records"), ref_len, max_missing).filter("passes")
+def first_sequences(seqs: DataFrame, ref_len: int = 2940, max_missing: float = 30) -> DataFrame:
+    """The first passing sequence of every id."""
+    seqs = merge.with_sequence_ids(seqs, ref_len, max_missing).filter("passes")
     return (seqs.groupBy("id").agg(F.min(F.struct("line_no", "batch", "sequence")).alias("first"))
             .select("id", "first.batch", "first.sequence"))
 
 
 def near_identical_genomes(spark: SparkSession, tables_dir: str, max_differences: int = 1) -> DataFrame:
     """Groups of sequences that differ at almost no site, so that a sample can avoid copies of one outbreak."""
-    return genomes.near_identical(first_sequences(spark, tables_dir), max_differences)
+    return genomes.near_identical(first_sequences(read_table(spark, tables_dir, "seq_records")), max_differences)
+
+
+def closest_context_genomes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` existing genomes closest to each newly arrived one, as context for a study of an outbreak.
+
+    New are the incoming sequences that ``merge_sequences`` would add. See ``genomes.closest``.
+    """
+    seqs = read_table(spark, tables_dir, "seq_records")
+    dataset = seqs.filter(F.col("batch") == "dataset")
+    new = merge.classify_sequences(dataset, seqs.filter(F.col("batch") == "incoming")).filter("status = 'new'")
+    return genomes.closest(new, first_sequences(dataset), k)
 
 
 def metadata_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def has_id(id_col: str) -> Column:
     return F.col(id_col).isNotNull() & (F.trim(F.col(id_col)) != "") & (F.col(id_col) != "?")
 
 
-def _check_columns(meta: DataFrame, cols) -> None:
+def check_columns(meta: DataFrame, cols) -> None:
+    """Fail if the metadata lacks a column."""
     missing = [c for c in cols if c not in meta.columns]
     if missing:
         raise ValueError(f"metadata lacks required column(s): {', '.join(missing)}")
@@ -76,7 +77,7 @@ def eligible_pool(spark: SparkSession, tables_dir: str, meta: DataFrame | None =
     folder, as draws read it several times.
     """
     meta = read_table(spark, tables_dir, "genome_meta") if meta is None else meta
-    _check_columns(meta, [id_col, date_col, level, f"{level}_exposure"])
+    check_columns(meta, [id_col, date_col, level, f"{level}_exposure"])
     lists = read_table(spark, tables_dir, "id_lists")
     pool = filter_by_rules(meta, collect_rules(read_table(spark, tables_dir, "row_filters")))
     pool = pool.withColumn("_day", full_date(date_col)).filter(F.col("_day").isNotNull())
@@ -118,7 +119,7 @@ def build_sample(spark: SparkSession, tables_dir: str, level: str = DEFAULTS["le
     meta = read_table(spark, tables_dir, "genome_meta")
     if input_partitions:
         meta = meta.repartition(input_partitions)
-    _check_columns(meta, [id_col, date_col, level, f"{level}_exposure"])
+    check_columns(meta, [id_col, date_col, level, f"{level}_exposure"])
     shared = share.sequenced_share(spark, tables_dir, level=level, unit=unit, baseline=baseline)
     quotas = shared.select("code", "period", "quota")
     if baseline is None:

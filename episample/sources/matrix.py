@@ -33,6 +33,7 @@ def unpivot_matrix(wide: DataFrame, integer: bool = True, date_name: str = "date
             .select(*labels, parsed.alias(date_name), value.alias(value_name)))
 
 
-def scan_count_matrix(spark: SparkSession, path: str, integer: bool = True, sep: str | None = None) -> DataFrame:
+def scan_count_matrix(spark: SparkSession, path: str, integer: bool = True, sep: str | None = None,
+                      line_breaks: bool = False) -> DataFrame:
     """Read a wide matrix file (TSV or CSV, header row) into long rows."""
-    return unpivot_matrix(scan_table(spark, path, sep=sep), integer=integer)
+    return unpivot_matrix(scan_table(spark, path, sep=sep, line_breaks=line_breaks), integer=integer)

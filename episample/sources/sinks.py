@@ -23,9 +23,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", sep: str = "\
                 dry_run: bool = False) -> DataFrame:
     """Delimited text with a header (tab-separated by default): a separate output
     (``overwrite``), an ``append`` to an existing folder, or a dry run that writes
-    nothing. Returns ``df``."""
+    nothing. Every field is quoted where it must be and keeps its outer spaces, so texts
+    are read back whole. Returns ``df``."""
     if not dry_run:
-        df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
+        (df.write.mode(mode).option("header", True).option("sep", sep).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return df
 
 

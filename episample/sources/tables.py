@@ -14,17 +14,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, path: str, sep: str | None = None,
-               null_tokens: tuple[str, ...] = ()) -> DataFrame:
+               null_tokens: tuple[str, ...] = (), line_breaks: bool = False) -> DataFrame:
     """Delimited text with a header, every column a string; Parquet is read as is.
 
     The separator follows the extension (``.tsv`` tab, otherwise comma) unless given.
-    ``null_tokens`` lists texts to read as missing, such as ``NA``.
+    ``null_tokens`` lists texts to read as missing, such as ``NA``. With ``line_breaks`` quoted
+    fields may hold line breaks; a file is then read by one task, so large tables should come in
+    several files.
     """
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     if sep is None:
         sep = "\t" if path.endswith((".tsv", ".txt")) else ","
-    df = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
+    reader = spark.read.option("multiLine", True).option("lineSep", "\n") if line_breaks else spark.read
+    df = (reader.option("header", True).option("sep", sep).option("escape", '"')
           .option("inferSchema", False).csv(path))
     if null_tokens:
         df = df.select(*[F.when(F.col(c).isin(list(null_tokens)), None).otherwise(F.col(c)).alias(c)

@@ -1,12 +1,14 @@
 """Near-identical sequences against comparing all pairs."""
 
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from episample.operators import genomes
 from episample.plans import merges
+from episample.sources.tables import read_table
 
 
 def grouped(sequences, limit):
@@ -55,7 +57,35 @@ def test_groups_equal_all_pairs(spark, monkeypatch, limit, block):
 
 def test_genome_groups_of_the_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    rows = merges.first_sequences(spark, folder).collect()
+    rows = merges.first_sequences(read_table(spark, folder, "seq_records")).collect()
     found = merges.near_identical_genomes(spark, folder)
     assert sorted(map(tuple, found.collect())) == grouped({r.id: r.sequence for r in rows}, 1)
     assert genomes.near_identical(spark.createDataFrame([], "id string, sequence string")).collect() == []
+
+
+def nearest(new, context, k):
+    """The k closest by comparing every pair, with exact fractions."""
+    out = []
+    for i, s in new.items():
+        found = []
+        for c, t in context.items():
+            both = [(a, b) for a, b in zip(s.upper(), t.upper()) if a in "ACGT" and b in "ACGT"]
+            if both:
+                differ = sum(a != b for a, b in both)
+                found.append((Fraction(differ, len(both)), -len(both), c, differ))
+        out += [(i, rank, c, differ, -n) for rank, (_, n, c, differ) in enumerate(sorted(found)[:k], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("block, sites", [(2000, 4096), (7, 50)])
+def test_closest_against_all_pairs(spark, monkeypatch, block, sites):
+    monkeypatch.setattr(genomes, "BLOCK", block)
+    monkeypatch.setattr(genomes, "SITES", sites)
+    new = {f"n{i}": s for i, s in enumerate(relatives(1, 12).values())}
+    # Made-up rows: copies under other ids, a sequence without a known base, an empty one.
+    context = {f"c{i}": s for i, s in enumerate([*relatives(1, 25).values(), *relatives(2, 6).values()])}
+    context |= {"z": context["c3"], "A": context["c3"].lower(), "\u00e9": context["c3"], "none": "NNNN", "empty": ""}
+    new |= {"unknown": "--NN", "short": "AC"}
+    frames = [spark.createDataFrame(list(t.items()), "id string, sequence string") for t in (new, context)]
+    assert sorted(tuple(r) for r in genomes.closest(*frames, 3).collect()) == nearest(new, context, 3)
+    assert genomes.closest(frames[0], frames[1].limit(0)).count() == 0

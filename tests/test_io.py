@@ -61,6 +61,17 @@ def test_table_round_trip(spark, tables):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_odd_texts_survive_delimited_files(spark):
+    # Made-up fields with everything that delimited text could lose.
+    texts = ['a "quoted" word', '"', '""', "tab\there", "two\nlines", "carriage\rreturn", "both\r\nends", "back\\slash", '\\"', "\\", "  outer  ",
+             " ", "\n", "NA", "null", "#note", "'", "\u00e9\u4e2d\U0001f9ec", "\u2028", "\x00", "a\x00b", ","]
+    df = spark.createDataFrame([(str(i), t, t) for i, t in enumerate(texts)], "id string, a string, b string").repartition(2)
+    path = os.path.join(_tmp(), "odd.tsv")
+    sinks.write_table(df.select("a", "id", "b"), path)
+    back = {r.id: (r.a, r.b) for r in scan_table(spark, path, sep="\t", line_breaks=True).collect()}
+    assert back == {str(i): (t, t) for i, t in enumerate(texts)}
+
+
 def test_count_matrix_round_trip(spark, tables):
     daily = (read_table(spark, tables, "daily_cases").filter(F.col("level") == "division")
              .groupBy("code", F.date_format("day", "yyyy-MM-dd").alias("day"))
