@@ -16,8 +16,10 @@ import functools
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,9 @@ PAGES, STEPS, BATCH = 3000, 350, 32
 DECAY = 0.05
 #: Blocks that are labelled at once, and the most pages among them.
 BESIDE, PAGES_BESIDE = 40_000, 256
+#: Blocks whose vectors are held at once, and pages and characters that are read at once.
+VECTORS = 2000
+PAGES_READ, CHARS_READ = 500, 8_000_000
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>?", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -55,12 +60,26 @@ CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset"
             "header", "hr", "main", "nav", "ol", "pre", "section", "table", "ul"}
 
 
+class Element(NamedTuple):
+    """An open element. It sums up all above it, so that a block costs the same at any depth."""
+
+    name: str
+    parent: str
+    words: int  # hashed words of it and of all above, one bit each
+    depth: int
+    linked: bool  # in a link
+    block: str  # the nearest element that is not inline
+
+
+OUTSIDE = Element("", "", 0, 0, False, "")
+
+
 @dataclass
 class Block:
-    """Text between block-level tags, what stands above it, and its characters inside links."""
+    """Text between block-level tags, the element that holds it, and its characters inside links."""
 
     text: str
-    path: tuple[str, ...]
+    within: Element
     linked: int
 
 
@@ -68,7 +87,8 @@ class Block:
 class Reader:
     """Reads a page into blocks. Unclosed and unopened tags are borne as browsers bear them."""
 
-    open: list[tuple[str, str]] = field(default_factory=list)  # element and its names
+    open: list[Element] = field(default_factory=lambda: [OUTSIDE])
+    held: Counter = field(default_factory=Counter)  # open elements by name
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     blocks: list[Block] = field(default_factory=list)
@@ -97,13 +117,13 @@ class Reader:
     def add(self, text: str) -> None:
         if text:
             self.parts.append(text)
-            if any(name == "a" for name, _ in self.open):
+            if self.open[-1].linked:
                 self.linked += len(text)
 
     def flush(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            self.blocks.append(Block(text, tuple(f"{name} {names}" for name, names in self.open), self.linked))
+            self.blocks.append(Block(text, self.open[-1], self.linked))
         self.parts, self.linked = [], 0
 
     def border(self, name: str) -> None:
@@ -115,21 +135,25 @@ class Reader:
     def start(self, name: str, rest: str) -> None:
         self.border(name)
         ends = ENDS.get(name, {"p"} if name in CLOSES_P else set())
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in ends:
-                del self.open[i:]
-                break
-            if self.open[i][0] not in INLINE:
-                break
+        if self.open[-1].block in ends:
+            self.leave(self.open[-1].block)
         if name not in VOID and not rest.endswith("/"):
-            self.open.append((name, " ".join(n.strip("\"'") for n in NAMES.findall(rest))))
+            names, above = " ".join(n.strip("\"'") for n in NAMES.findall(rest)), self.open[-1]
+            self.held[name] += 1
+            self.open.append(Element(name, above.name, above.words | element_words(name, names), above.depth + 1,
+                                     above.linked or name == "a", above.block if name in INLINE else name))
 
     def close(self, name: str) -> None:
         self.border(name)
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == name:
-                del self.open[i:]
-                return
+        if self.held[name]:
+            self.leave(name)
+
+    def leave(self, name: str) -> None:
+        """Closes the innermost element of this name and all within it."""
+        last = None
+        while last != name:
+            last = self.open.pop().name
+            self.held[last] -= 1
 
 
 @functools.lru_cache(100_000)
@@ -138,23 +162,30 @@ def bucket(word: str, size: int) -> int:
 
 
 @functools.lru_cache(20_000)
-def path_buckets(path: tuple[str, ...]) -> list[int]:
-    """Hashed words of all elements above a block; the two nearest elements also count on their own."""
-    words = {w.lower() for element in path for w in NAME_WORD.findall(element) + [element.split(" ")[0]]}
-    words |= {f"{i}:{element.split(' ')[0]}" for i, element in enumerate(path[:-3:-1])}
-    return sorted({bucket(w, PATH) for w in words})
+def element_words(name: str, names: str) -> int:
+    """Hashed words of an element and its names, one bit each."""
+    return sum(1 << b for b in {bucket(w.lower(), PATH) for w in [name, *NAME_WORD.findall(f"{name} {names}")]})
+
+
+def path_words(within: Element) -> np.ndarray:
+    """1 for each hashed word of all elements above a block; the two nearest also count on their own."""
+    words = within.words
+    for i, name in enumerate((within.name, within.parent)):
+        if name:
+            words |= 1 << bucket(f"{i}:{name}", PATH)
+    return np.unpackbits(np.frombuffer(words.to_bytes(PATH // 8, "little"), np.uint8), bitorder="little")
 
 
 def vectors(blocks: list[Block]) -> np.ndarray:
     """One row for each block."""
     out = np.zeros((len(blocks), PATH + WORDS + MEASURES), np.float32)
     for row, block in zip(out, blocks):
-        row[path_buckets(block.path)] = 1
+        row[:PATH] = path_words(block.within)
         words = block.text.lower().split(" ")
         found = np.bincount([bucket(w, WORDS) for w in words], minlength=WORDS)
         row[PATH:PATH + WORDS] = found / np.sqrt(found @ found)
         row[PATH + WORDS:] = (np.log1p(len(words)) / 3, min(1.0, block.linked / len(block.text)), block.text[-1] in ".!?:;\"",
-                              len(block.path) / 8, 1)
+                              block.within.depth / 8, 1)
     return out
 
 
@@ -166,13 +197,16 @@ class Labeller:
     back: np.ndarray  # 2 x units x (4 x units)
     top: np.ndarray  # (2 x units + 1) x roles
 
-    def run(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """States (steps x pages x 2 units) and what the way back needs, for x of steps x pages x values."""
-        gates = (x.reshape(-1, x.shape[2]) @ self.inputs).reshape(*x.shape[:2], 2, 4 * UNITS)
-        states, kept = np.zeros((*x.shape[:2], 2 * UNITS), np.float32), []
+    def enter(self, x: np.ndarray) -> np.ndarray:
+        """What the vectors x add to the gates of both directions."""
+        return (x.reshape(-1, x.shape[-1]) @ self.inputs).reshape(*x.shape[:-1], 2, 4 * UNITS)
+
+    def run(self, gates: np.ndarray, mask: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
+        """States (steps x pages x 2 units) for gates of steps x pages, and what the way back needs, if it is to be kept."""
+        states, kept = np.zeros((*gates.shape[:2], 2 * UNITS), np.float32), []
         for d in range(2):
-            h = c = np.zeros((x.shape[1], UNITS), np.float32)
-            steps = range(len(x)) if d == 0 else range(len(x) - 1, -1, -1)
+            h = c = np.zeros((gates.shape[1], UNITS), np.float32)
+            steps = range(len(gates)) if d == 0 else range(len(gates) - 1, -1, -1)
             trace = []
             for t in steps:
                 a = gates[t, :, d] + h @ self.back[d]
@@ -180,22 +214,25 @@ class Labeller:
                 g = np.tanh(a[:, 3 * UNITS:])
                 after = (f * c + i * g) * mask[t]
                 shown = np.tanh(after)
-                trace.append((t, h, c, i, f, o, g, shown))
+                if keep:
+                    trace.append((t, h, c, i, f, o, g, shown))
                 h, c = o * shown, after
                 states[t, :, d * UNITS:(d + 1) * UNITS] = h
             kept.append(trace)
         return states, kept
 
     def roles(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """The role number of every block of every page."""
-        x, mask = side_by_side(pages)
-        states = self.run(x, mask)[0]
+        """The role number of every block of every page, from their vectors."""
+        return self.roles_by_gates([self.enter(p) for p in pages])
+
+    def roles_by_gates(self, pages: list[np.ndarray]) -> list[np.ndarray]:
+        states = self.run(*side_by_side(pages))[0]
         best = (states @ self.top[:-1] + self.top[-1]).argmax(2)
         return [best[:len(p), i] for i, p in enumerate(pages)]
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, goal: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy over all blocks, by backpropagation through time."""
-        states, kept = self.run(x, mask)
+        states, kept = self.run(self.enter(x), mask, keep=True)
         odds = states @ self.top[:-1] + self.top[-1]
         odds = np.exp(odds - odds.max(2)[..., None])
         error = odds / odds.sum(2)[..., None]
@@ -218,9 +255,9 @@ class Labeller:
 
 
 def side_by_side(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Pages as one array of steps x pages x values, and 1 where a page has a block."""
+    """Pages as one array of steps x pages x their values, and 1 where a page has a block."""
     steps = max(map(len, pages))
-    x, mask = np.zeros((steps, len(pages), pages[0].shape[1]), np.float32), np.zeros((steps, len(pages), 1), np.float32)
+    x, mask = np.zeros((steps, len(pages), *pages[0].shape[1:]), np.float32), np.zeros((steps, len(pages), 1), np.float32)
     for i, page in enumerate(pages):
         x[:len(page), i], mask[:len(page), i] = page, 1
     return x, mask
@@ -336,7 +373,7 @@ def read_marked(page: str) -> tuple[np.ndarray, np.ndarray]:
     """Vectors and roles of a composed page."""
     blocks = Reader().read(page)
     roles = np.array([ord(b.text[0]) - MARK for b in blocks])
-    return vectors([Block(b.text[1:], b.path, b.linked) for b in blocks]), roles
+    return vectors([Block(b.text[1:], b.within, b.linked) for b in blocks]), roles
 
 
 @functools.cache
@@ -364,6 +401,11 @@ def trained(seed: int = 11) -> Labeller:
     return net
 
 
+def entered(blocks: list[Block], net: Labeller) -> np.ndarray:
+    """A page's gates, which are much smaller than its vectors."""
+    return np.concatenate([net.enter(vectors(blocks[i:i + VECTORS])) for i in range(0, len(blocks), VECTORS)])
+
+
 def label_pages(pages: list[str], net: Labeller) -> list[list[dict]]:
     """role and text of each block of each page."""
     read = [Reader().read(page) for page in pages]
@@ -373,7 +415,7 @@ def label_pages(pages: list[str], net: Labeller) -> list[list[dict]]:
         longest = len(read[order[-1]])
         n = min(len(order), PAGES_BESIDE, max(1, BESIDE // longest // 8))
         own, order = order[-n:], order[:-n]
-        for i, roles in zip(own, net.roles([vectors(read[i]) for i in own])):
+        for i, roles in zip(own, net.roles_by_gates([entered(read[i], net) for i in own])):
             out[i] = [{"role": ROLES[r], "text": b.text} for r, b in zip(roles, read[i])]
     return out
 
@@ -385,10 +427,14 @@ def page_blocks(pages: DataFrame, html_col: str = "html") -> Column:
     @F.pandas_udf("array<struct<role:string,text:string>>")
     def labelled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            found: list = []
-            for start in range(0, len(texts), 500):
-                found += label_pages(texts.iloc[start:start + 500].fillna("").tolist(), held.value)
-            yield pd.Series(found, dtype=object)
+            found, waiting, chars = [], [], 0
+            for page in texts.fillna(""):
+                waiting.append(page)
+                chars += len(page)
+                if len(waiting) == PAGES_READ or chars > CHARS_READ:
+                    found += label_pages(waiting, held.value)
+                    waiting, chars = [], 0
+            yield pd.Series(found + label_pages(waiting, held.value), dtype=object)
 
     return labelled(F.col(html_col))
 

@@ -5,6 +5,7 @@ All texts, pages and ids here are made up for the tests.
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -75,6 +76,21 @@ def test_exact_groups(spark):
     assert exact.exact_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("depth", [exact.DEPTH, 2])
+def test_exact_groups_equal_brute_force(spark, monkeypatch, depth):
+    """Also with repeated ids and rows, and with more texts than a short directory has buckets."""
+    monkeypatch.setattr(exact, "DEPTH", depth)
+    rng = random.Random(21)
+    rows = [(rng.choice([None, *range(200)]), "".join(rng.choices("ab \t", k=rng.randint(0, 6))) or None) for _ in range(600)]
+    groups = {}
+    for doc_id, text in rows:
+        groups.setdefault("".join((text or "").split()), []).append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
+    found = exact.exact_groups(spark.createDataFrame(rows, "doc_id long, text string"), bucket_bytes=20).collect()
+    expected = [(doc_id, min(own)[3], len(own), hashlib.sha256(bare.encode()).hexdigest()) for bare, own in groups.items() for *_, doc_id in own]
+    assert sorted(map(repr, expected)) == sorted(repr((r["doc_id"], r["keep_id"], r["group_size"], r["text_sha256"])) for r in found)
+    assert sum(r["kept"] for r in found) == len(groups)
+
+
 def test_language_held_out(spark):
     rng = random.Random(1)
     syllables = {"xx": "an er the ing st on".split(), "yy": "ção ões lho qu um da".split()}
@@ -126,6 +142,16 @@ def test_main_text(spark):
     assert found == {1: "A & B\n\nFirst para goes on and on here.\n\nSecond para of the story, unclosed.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("page, blocks_held", [("<p>one two" * 20_000, 20_000), ("<div>one two" * 8000, 8000), ("<b>one<p>two</i>" * 8000, 8001)])
+def test_long_and_unclosed_pages_take_little_memory(page, blocks_held):
+    net = blocks.trained()
+    tracemalloc.start()
+    found = blocks.label_pages([page], net)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == blocks_held and peak < 100e6
+
+
 def test_icons_and_formulas_in_pages(spark):
     formula = "<math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math>"
     story = f"<article><h1>Rest energy</h1><p>A body at rest holds {formula} in every frame.</p><p>The second para of the story follows here.</p></article>"
