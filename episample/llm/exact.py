@@ -25,6 +25,9 @@ from episample.session import cut_lineage
 SPACES = b" \t\n\v\f\r"
 #: Bytes of text that a bucket may hold; the index has one task per bucket.
 BUCKET_BYTES = 48 << 20
+#: Leading bits that the directory may use. Beyond 2^DEPTH buckets they grow with the table instead of
+#: the directory; a task reads its bucket in key order and spills, so a large one needs no more memory.
+DEPTH = 16
 
 
 def text_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -49,12 +52,11 @@ def directory(keys: DataFrame, bucket_bytes: int) -> np.ndarray:
     """The smallest key of each bucket, in order.
 
     Starts with one bucket and splits overfull ones, using the bytes per key prefix. The
-    prefixes are a few bits longer than an even spread needs, so their number follows the
-    number of buckets. A bucket of one such prefix is left as it is: its texts are equal or
-    nearly all of one key.
+    prefixes are a few bits longer than an even spread needs, and at most DEPTH bits, so no
+    more than 2^DEPTH sizes reach the driver. A bucket of one such prefix is left as it is.
     """
     total = keys.agg(F.sum("n_bytes")).first()[0] or 0
-    depth = max(1, (total // bucket_bytes).bit_length() + 2)
+    depth = min(DEPTH, max(1, (total // bucket_bytes).bit_length() + 2))
     prefix = F.shiftright("key", 64 - depth)
     size = {r[0]: r[1] for r in keys.groupBy(prefix).agg(F.sum("n_bytes")).collect()}
     half = 1 << (depth - 1)
