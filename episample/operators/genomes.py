@@ -1,19 +1,17 @@
 """Finds sequences that differ at almost no site, and the closest known ones of new sequences.
 
-Unknown bases match anything. First, how groups of near-identical sequences are found.
-Sequences of one organism are mostly alike, so each is kept as its changes against one of them,
-the reference, and its runs of unknown bases. If two sequences differ at no more than ``limit``
-sites, then at any ``limit + 1`` changes of the one the other has a change or an unknown base
-at one of them at least. So every sequence looks for partners only under its ``limit + 1``
-changed sites that are rarest among all sequences, each changed or unknown there. Sequences
-with fewer changes than that are all linked with the reference itself.
-
-What is wanted are groups, so a task reports only links that join groups it has not joined yet.
+Unknown bases match anything. Sequences of one organism are mostly alike, so each is kept as its
+changes against the most frequent bases and its runs of unknown ones. Two sequences differ at
+every site that either has changed, less those that the other has changed too or doesn't know. The
+sites of a block of sequences are listed with the sequences changed or unknown there, so one
+sequence is compared with the whole block by counting in the few lists of its own sites.
+
+Where groups are wanted, a task reports only links that join groups it has not joined yet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +23,9 @@ from episample.operators.groups import linked_groups
 from episample.session import cut_lineage
 
 #: Sequences on each side that one task compares at a time.
-BLOCK = 2000
-#: Sites that are compared at a time where every base counts.
-SITES = 4096
+BLOCK = 20_000
+#: Sites whose unknown bases are listed at a time.
+SITES = 2048
 UNKNOWN = 4
 #: The code of each byte: 0 to 3 for A, C, G and T, else unknown.
 CODES = np.full(256, UNKNOWN, np.uint8)
@@ -39,10 +37,25 @@ def comparable(sequence: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.translate(sequence, "acgt", "ACGT"), "(?s)[^ACGT]", "N"), "N+$", "")
 
 
-def with_changes(nodes: DataFrame, reference: str) -> DataFrame:
-    """node, changes (site * 4 + base) and gaps (first and end of each unknown run, the last one open)."""
-    base = CODES[np.frombuffer(reference.encode(), np.uint8)]
-    base = np.where(base == UNKNOWN, 0, base)
+def common_bases(seqs: DataFrame) -> np.ndarray:
+    """The most frequent known base at each site, so that sequences have few changes against them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((UNKNOWN + 1, 0), np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                own = CODES[np.frombuffer(text.encode(), np.uint8)]
+                total = np.pad(total, ((0, 0), (0, max(0, len(own) - total.shape[1]))))
+                total[own, np.arange(len(own))] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.shape[1])), *map(pa.array, total[:UNKNOWN])], names=["site", *"ACGT"])
+
+    counts = seqs.select("sequence").mapInArrow(count, "site long, A long, C long, G long, T long")
+    sums = counts.groupBy("site").agg(*[F.sum(base).alias(base) for base in "ACGT"]).orderBy("site").collect()
+    return np.array([row[1:] for row in sums], np.int64).reshape(-1, UNKNOWN).argmax(1).astype(np.uint8)
+
+
+def with_changes(seqs: DataFrame, base: np.ndarray) -> DataFrame:
+    """id, changes against ``base`` (site * 4 + base) and gaps (first and end of each unknown run, the last one open)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,44 +69,82 @@ def with_changes(nodes: DataFrame, reference: str) -> DataFrame:
                 # The end of a sequence is followed by unknown bases only.
                 gaps.append(np.flatnonzero(np.diff(own == UNKNOWN, prepend=False, append=True)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(changes, pa.list_(pa.int32())), pa.array(gaps, pa.list_(pa.int32()))],
-                                             names=["node", "changes", "gaps"])
-
-    return nodes.select("node", "sequence").mapInArrow(compare, "node long, changes array<int>, gaps array<int>")
-
-
-def sites_of(table: pa.Table, sites: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The base of every sequence at some sites, ``common`` where it has neither a change nor a gap."""
-    out = np.tile(common, (len(table), 1))
-    for row, changes, gaps in zip(out, table["changes"], table["gaps"]):
-        changes, gaps = np.asarray(changes.values), np.asarray(gaps.values)
-        row[np.searchsorted(gaps, sites, "right") % 2 == 1] = UNKNOWN
-        at = np.searchsorted(sites, changes // 4)
-        row[at] = changes % 4
-    return out
-
-
-def compare_lists(lists: DataFrame, reference: str, limit: int) -> DataFrame:
-    """Links (a, b) in each list between a seeking sequence and any other that differ at ``limit`` sites or fewer."""
-    base = CODES[np.frombuffer(reference.encode(), np.uint8)]
-    base = np.where(base == UNKNOWN, 0, base)
-
-    def compare(table: pa.Table) -> pa.Table:
-        changed = np.unique(np.asarray(table["changes"].combine_chunks().flatten()) // 4)
-        common = np.zeros(len(changed), np.uint8)
-        inside = changed < len(base)
-        common[inside] = base[changed[inside]]
-        bases, node, seeks = sites_of(table, changed, common), table["node"].to_numpy(), table["seeks"].to_numpy()
-        known, group, links = bases != UNKNOWN, np.arange(len(node)), []
-        others = np.flatnonzero(~seeks)
-        for x in np.flatnonzero(seeks):
-            apart = others[group[others] != group[x]]
-            differ = ((bases[apart] != bases[x]) & known[apart] & known[x]).sum(1)
-            joined, first = np.unique(group[apart[differ <= limit]], return_index=True)
-            links += [(node[x], node[y]) for y in apart[differ <= limit][first]]
-            group[np.isin(group, joined)] = group[x]
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    return lists.groupBy("site", "i", "j").applyInArrow(compare, "a long, b long")
+                                             names=["id", "changes", "gaps"])
+
+    return seqs.select("id", "sequence").mapInArrow(compare, "id string, changes array<int>, gaps array<int>")
+
+
+def flat(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column in one array, and where each row's begin (and the last one's end)."""
+    sizes = pc.list_value_length(table[name]).to_numpy()
+    return pc.list_flatten(table[name]).to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def unknown_at(sites: np.ndarray, gaps: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences that don't know the base at each of some sites, in one array, and where each site's begin."""
+    n, found, sizes = len(starts) - 1, [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    owner = np.repeat(np.arange(n), np.diff(starts))
+    for first in range(0, len(sites), SITES):
+        part = sites[first:first + SITES]
+        # A base is unknown if an odd number of runs' firsts and ends lie up to it.
+        odd = np.zeros((len(part) + 1, n), np.uint8)
+        np.add.at(odd, (np.searchsorted(part, gaps), owner), 1)
+        unknown = (np.add.accumulate(odd[:-1], axis=0, dtype=np.uint8) & 1).view(bool)
+        sizes.append(unknown.sum(1))
+        found.append(np.nonzero(unknown)[1])
+    return np.concatenate(found), np.cumsum(np.concatenate(sizes))
+
+
+def differences(some: pa.Table, others: pa.Table) -> Iterator[np.ndarray]:
+    """For each sequence of ``some`` the number of sites at which each of ``others`` differs from it."""
+    (changes, first), (gaps, run) = flat(some, "changes"), flat(some, "gaps")
+    (codes, starts), n = flat(others, "changes"), len(others)
+    order, own = np.argsort(codes, kind="stable"), np.diff(starts)
+    changed, codes = np.repeat(np.arange(n), own)[order], codes[order]
+    sites = np.unique(changes // 4)
+    unknown, of_site = unknown_at(sites, *flat(others, "gaps"))
+    at = np.searchsorted(sites, changes // 4)
+    # Lists to count in: changes that this sequence doesn't know, and its own ones that the other doesn't
+    # know, has changed too (or they would count twice) or has in common.
+    hidden = np.searchsorted(codes, 4 * gaps)
+    site, same = (np.searchsorted(codes, [low, high]) for low, high in ((changes // 4 * 4, changes // 4 * 4 + 4), (changes, changes + 1)))
+    for i in range(len(some)):
+        ends = [*hidden[run[i]:run[i + 1]], len(codes)]
+        mine = slice(first[i], first[i + 1])
+        lists = [changed[a:b] for a, b in zip(ends[::2], ends[1::2])]
+        lists += [unknown[a:b] for a, b in zip(of_site[at[mine]], of_site[at[mine] + 1])]
+        lists += [changed[a:b] for low, high in (site, same) for a, b in zip(low[mine], high[mine]) if a < b]
+        yield own + (first[i + 1] - first[i]) - np.bincount(np.concatenate(lists), minlength=n)
+
+
+def in_blocks(table: DataFrame, mine: str, blocks: int, every: str, others: Column) -> DataFrame:
+    """Each sequence in its own block ``mine``, once for every block in ``others``."""
+    return table.withColumn(mine, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(every, F.explode(others))
+
+
+def blocks_of(table: DataFrame) -> int:
+    return max(1, -(-table.count() // BLOCK))
+
+
+def compare_blocks(left: DataFrame, right: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``compare`` on the sequences of both sides, sorted by id, in every pair of blocks ``i`` and ``j``."""
+    columns = ["id", "changes", "gaps", "i", "j"]
+    met = left.select(*columns, F.lit(True).alias("left")).union(right.select(*columns, F.lit(False)))
+
+    def both(table: pa.Table) -> pa.Table:
+        return compare(*(table.filter(side).sort_by("id") for side in (table["left"], pc.invert(table["left"]))))
+
+    return met.groupBy("i", "j").applyInArrow(both, schema)
+
+
+def join_groups(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Joins the groups of some nodes; returns the place of one node of each group that they had."""
+    roots = parent[nodes]
+    while (parent[roots] != roots).any():
+        roots = parent[roots]
+    roots, first = np.unique(roots, return_index=True)
+    parent[nodes] = parent[roots] = roots[:1]
+    return first
 
 
 def near_identical(seqs: DataFrame, limit: int = 1, id_col: str = "id", sequence_col: str = "sequence") -> DataFrame:
@@ -103,53 +154,27 @@ def near_identical(seqs: DataFrame, limit: int = 1, id_col: str = "id", sequence
     ``limit`` sites, from the first base to the end of the shorter. Links join groups; ``group_id``
     is the first id of a group.
     """
-    rows = seqs.select(F.col(id_col).alias("id"), comparable(F.col(sequence_col)).alias("sequence"))
-    rows = cut_lineage(rows.withColumn("digest", F.sha2("sequence", 256)))
-    # Equal sequences are one node.
-    nodes = cut_lineage(rows.groupBy("digest").agg(F.min("sequence").alias("sequence"))
-                        .withColumn("node", F.monotonically_increasing_id()))
-    known = F.length(F.replace("sequence", F.lit("N")))
-    whole = nodes.agg(F.max(F.struct(known.alias("known"), "sequence", "node")).alias("r")).first()["r"]
-    reference = whole["sequence"] if whole else ""
-    changed = cut_lineage(with_changes(nodes, reference))
-
-    # Where each sequence is changed or unknown; an open end reaches as far as any sequence does.
-    longest = nodes.agg(F.max(F.length("sequence"))).first()[0] or 0
-    runs = F.arrays_zip(F.filter("gaps", lambda g, i: i % 2 == 0).alias("start"), F.concat(F.filter("gaps", lambda g, i: i % 2 == 1), F.array(F.lit(longest))).alias("end"))
-    unknown = F.flatten(F.transform(runs, lambda r: F.when(r["start"] < r["end"], F.sequence(r["start"], r["end"] - 1)).otherwise(F.array().cast("array<int>"))))
-    own = F.transform("changes", lambda c: F.floor(c / 4).cast("int"))
-    held = changed.select("node", F.explode(F.concat(own, unknown)).alias("site"))
-    sizes = cut_lineage(held.groupBy("site").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")))
-    rarest = F.row_number().over(Window.partitionBy("node").orderBy("n", "site"))
-    seeking = (changed.filter(F.size("changes") > limit).select("node", F.explode(own).alias("site")).join(sizes, "site")
-               .withColumn("rank", rarest).filter(F.col("rank") <= limit + 1).select("node", "site", "blocks"))
-    seeking = cut_lineage(seeking)
-    sought = seeking.select("site", "blocks").distinct()
-
-    def dealt(table: DataFrame, seeks: bool) -> DataFrame:
-        """Each sequence in its own block, meeting all blocks of the other side."""
-        mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        return (table.withColumn("mine", mine).withColumn("every", every)
-                .select("node", "site", F.col("mine" if seeks else "every").alias("i"), F.col("every" if seeks else "mine").alias("j"), F.lit(seeks).alias("seeks")))
-
-    lists = dealt(seeking, True).union(dealt(held.join(sought, "site"), False)).join(changed, "node")
-    links = compare_lists(lists, reference, limit)
-    light = changed.filter(F.size("changes") <= limit).select(F.col("node").alias("a"), F.lit(whole["node"] if whole else 0).cast("long").alias("b"))
-    groups = linked_groups(links.union(light))
-    named = cut_lineage(rows.join(nodes.select("digest", "node"), "digest").join(groups, "node", "left")
-                        .select("id", F.coalesce("group", "node").alias("group")))
-    of = named.groupBy("group").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    return named.join(of, "group").select("id", "group_id", "group_size")
-
-
-def window(texts: list[bytes], start: int, end: int) -> np.ndarray:
-    """The base codes of every sequence at the sites from ``start`` up to ``end``."""
-    out = np.full((len(texts), end - start), UNKNOWN, np.uint8)
-    for row, text in zip(out, texts):
-        part = np.frombuffer(text, np.uint8)[start:end]
-        row[:len(part)] = CODES[part]
-    return out
+    seqs = cut_lineage(seqs.select(F.col(id_col).alias("id"), comparable(F.col(sequence_col)).alias("sequence")))
+    rows = cut_lineage(with_changes(seqs, common_bases(seqs)))
+    # Equal sequences are compared once, under their first id.
+    nodes = cut_lineage(rows.groupBy("changes", "gaps").agg(F.min("id").alias("id")))
+    blocks = blocks_of(nodes)
+
+    def links(some: pa.Table, others: pa.Table) -> pa.Table:
+        ids, known, parent, found = some["id"].to_pylist(), others["id"].to_pylist(), np.arange(len(others)), []
+        for i, differ in zip(ids, differences(some, others)):
+            near = np.flatnonzero(differ <= limit)
+            found += [(i, known[y]) for y in near[join_groups(parent, near)] if known[y] != i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.string()), "b": pa.array([b for _, b in found], pa.string())})
+
+    # Every two blocks meet once.
+    left = in_blocks(nodes, "i", blocks, "j", F.sequence("i", F.lit(blocks - 1)))
+    right = in_blocks(nodes, "j", blocks, "i", F.sequence(F.lit(0), "j"))
+    groups = linked_groups(compare_blocks(left, right, links, "a string, b string"))
+    # Sequences are stored so tightly that their size is underrated; these tables are too large to be broadcast.
+    grouped = nodes.join(groups.hint("merge"), F.col("id") == F.col("node"), "left").select("changes", "gaps", F.coalesce("group", "id").alias("group_id"))
+    named = cut_lineage(rows.join(grouped.hint("merge"), ["changes", "gaps"]).select("id", "group_id"))
+    return named.join(named.groupBy("group_id").agg(F.count("*").alias("group_size")).hint("merge"), "group_id").select("id", "group_id", "group_size")
 
 
 def closest(new: DataFrame, context: DataFrame, k: int = 5) -> DataFrame:
@@ -160,41 +185,51 @@ def closest(new: DataFrame, context: DataFrame, k: int = 5) -> DataFrame:
     compared sites, then the first id; pairs without a compared site are left out.
 
     Every new sequence meets every context sequence: both are dealt into blocks, and a task compares
-    two blocks by matrix products and hands on ``k`` rows for each new sequence. Shares are doubles,
-    which keep fractions of less than 60 million sites apart.
+    two blocks and hands on ``k`` rows for each new sequence. Shares are doubles, which keep fractions
+    of less than 60 million sites apart.
     """
     new, context = (cut_lineage(t.select("id", comparable(F.col("sequence")).alias("sequence"))) for t in (new, context))
-    across, down = (max(1, -(-t.count() // BLOCK)) for t in (new, context))
-
-    def block(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    met = (new.select("id", "sequence", F.lit(True).alias("is_new"), block(across).alias("i"), every(down).alias("j"))
-           .union(context.select("id", "sequence", F.lit(False), every(across), block(down))))
-
-    def compare(table: pa.Table) -> pa.Table:
-        sides = [table.filter(table["is_new"]), table.filter(pc.invert(table["is_new"])).sort_by("id")]
-        ids = [side["id"].to_pylist() for side in sides]
-        texts = [[text.encode() for text in side["sequence"].to_pylist()] for side in sides]
-        compared, same = np.zeros((2, len(ids[0]), len(ids[1])), np.int64)
-        for start in range(0, min(max(map(len, side), default=0) for side in texts), SITES):
-            a, b = (window(side, start, start + SITES) for side in texts)
-            compared += ((a != UNKNOWN).astype(np.float32) @ (b != UNKNOWN).astype(np.float32).T).astype(np.int64)
-            for base in range(UNKNOWN):
-                same += ((a == base).astype(np.float32) @ (b == base).astype(np.float32).T).astype(np.int64)
-        out = []
-        for i, n, equal in zip(ids[0], compared, same):
-            share = np.where(n > 0, (n - equal) / np.maximum(n, 1), np.inf)
+    base = common_bases(context)
+    new, context = (cut_lineage(with_changes(t, base)) for t in (new, context))
+    across, down = blocks_of(new), blocks_of(context)
+
+    def compare(some: pa.Table, others: pa.Table) -> pa.Table:
+        ids, known = some["id"].to_pylist(), others["id"].to_pylist()
+        (runs, run), (gaps, starts), out = flat(some, "gaps"), flat(others, "gaps"), []
+        last = max(runs.max(initial=0), gaps.max(initial=0))
+        # Known bases lie before the first end of a gap, between the second and third, and so on.
+        sign = 1 - 2 * ((np.arange(len(gaps)) - np.repeat(starts[:-1], np.diff(starts))) % 2)
+
+        def compared(before: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            """Sites that both know, from the number of known bases before each site."""
+            sizes = starts[rows + 1] - starts[rows]
+            begin = np.cumsum(sizes) - sizes
+            at = np.arange(sizes.sum()) + np.repeat(starts[rows] - begin, sizes)
+            return np.add.reduceat(sign[at] * before[gaps[at]], begin)
+
+        for i, differ in enumerate(differences(some, others) if known else []):
+            odd = np.zeros(last + 1, np.int64)
+            odd[runs[run[i]:run[i + 1]]] = 1
+            before = np.concatenate([[0], np.cumsum(1 - np.cumsum(odd) % 2)])
+            # Any k sequences say how large the share of a closer one may be; no pair compares more than all known sites.
+            few = np.flatnonzero(differ <= np.searchsorted(np.cumsum(np.bincount(differ)), min(k, len(known))))
+            n = compared(before, few)
+            shares = np.sort(differ[few][n > 0] / n[n > 0])
+            if len(shares) >= k:
+                few = np.flatnonzero(differ <= shares[k - 1] * before[-1] + 0.5)
+            else:
+                few = np.arange(len(known))
+            n = compared(before, few)
+            share = np.where(n > 0, differ[few] / np.maximum(n, 1), np.inf)
             # The sort is stable, so ties stay in the order of the ids.
-            out += [(i, ids[1][at], int(n[at] - equal[at]), int(n[at])) for at in np.lexsort((-n, share))[:k] if n[at]]
+            out += [(ids[i], known[few[at]], int(differ[few[at]]), int(n[at])) for at in np.lexsort((-n, share))[:k] if n[at]]
         columns = zip(*out) if out else [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))],
                         names=["id", "context_id", "differences", "compared"])
 
-    found = met.groupBy("i", "j").applyInArrow(compare, "id string, context_id string, differences long, compared long")
+    left = in_blocks(new, "i", across, "j", F.sequence(F.lit(0), F.lit(down - 1)))
+    right = in_blocks(context, "j", down, "i", F.sequence(F.lit(0), F.lit(across - 1)))
+    found = compare_blocks(left, right, compare, "id string, context_id string, differences long, compared long")
     order = Window.partitionBy("id").orderBy(F.col("differences") / F.col("compared"), F.desc("compared"), "context_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("id", "rank", "context_id", "differences", "compared"))

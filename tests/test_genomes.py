@@ -63,6 +63,20 @@ def test_genome_groups_of_the_tables(spark, data_root):
     assert genomes.near_identical(spark.createDataFrame([], "id string, sequence string")).collect() == []
 
 
+def test_groups_are_not_broadcast(spark):
+    """Tightly stored sequences look small to the planner; tables that grow with them must not pass the driver."""
+    table = spark.createDataFrame(list(relatives(5, 20).items()), "id string, sequence string")
+    assert "Broadcast" not in genomes.near_identical(table)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_changes_against_common_bases(spark):
+    """One change per sequence is kept as one, even where every sequence was compared with a changed one before."""
+    texts = ["A" * n + "C" + "A" * (29 - n) for n in range(10)]
+    table = spark.createDataFrame([(str(n), text) for n, text in enumerate(texts)], "id string, sequence string")
+    kept = genomes.with_changes(table, genomes.common_bases(table)).collect()
+    assert sorted((int(r.id), r.changes, r.gaps) for r in kept) == [(n, [4 * n + 1], [30]) for n in range(10)]
+
+
 def nearest(new, context, k):
     """The k closest by comparing every pair, with exact fractions."""
     out = []
