@@ -47,8 +47,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The tokens of all documents in pieces, with their places in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_json(), with_ids=True)
+    """The tokens of all documents in pieces, with their places in sequences of 2048 tokens.
+
+    Each sequence holds one identified language, so that languages can be mixed as training needs.
+    """
+    return packing.pack_documents(docs, tokenizer_json(), with_ids=True, by="lang_pred" if "lang_pred" in docs.columns else None)
 
 
 STAGES = [

@@ -80,15 +80,15 @@ class ChunkEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: str,
-                 capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
+                 capacity: int, end_id: int, with_ids: bool = False, by: str | None = None) -> DataFrame:
     """One row per piece of at most ``capacity`` ids; each document ends with ``end_id``.
 
     A null text counts as empty and gives the one piece that holds ``end_id``. ``with_ids``
-    adds the ids themselves.
+    adds the ids themselves, and ``by`` names a text column that pieces keep.
     """
     blob = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()
-    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *[by] * bool(by))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = ChunkEncoder(blob.value)
@@ -109,10 +109,13 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: st
             if with_ids:
                 out.append(pa.array(ids, pa.list_(pa.int32())))
                 names.append("ids")
+            if by:
+                out.append(batch.column(2).take(pa.array(of, pa.int64())))
+                names.append(by)
             yield pa.RecordBatch.from_arrays(out, names=names)
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(cut, f"doc_id {kind}, {PIECE_SCHEMA}" + ", ids array<int>" * with_ids)
+    return source.mapInArrow(cut, f"doc_id {kind}, {PIECE_SCHEMA}" + ", ids array<int>" * with_ids + f", `{by}` string" * bool(by))
 
 
 def pack_histogram(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
@@ -157,43 +160,55 @@ def slots(patterns: list[tuple[int, list[int]]]) -> pd.DataFrame:
 
 
 def rank_in_length(pieces: DataFrame) -> DataFrame:
-    """Adds ``rank``, 0 upwards among the pieces of one length.
+    """Adds ``rank``, 0 upwards among the pieces of one length (and group, which ``kind`` tells apart).
 
     ``pieces`` is a checkpoint, whose partitions stay as they are. Pieces are ranked within
     their partition and length and moved up by the counts of the partitions before, so a
     length that many documents share is never gathered in one task.
     """
     placed = pieces.withColumns({"part": F.spark_partition_id(), "line": F.monotonically_increasing_id()})
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = (placed.groupBy("length", "part").count()
-             .select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead")))
-    local = F.row_number().over(Window.partitionBy("length", "part").orderBy("line")) - 1
-    return (placed.withColumn("local", local).join(ahead, ["length", "part"])
+    before = Window.partitionBy("kind").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (placed.groupBy("kind", "part").count()
+             .select("kind", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead")))
+    local = F.row_number().over(Window.partitionBy("kind", "part").orderBy("line")) - 1
+    return (placed.withColumn("local", local).join(ahead, ["kind", "part"])
             .withColumn("rank", F.col("ahead") + F.col("local")).drop("part", "line", "ahead", "local"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
+                   capacity: int = 2048, end_id: int = 1, with_ids: bool = False, by: str | None = None) -> DataFrame:
     """Every piece of every document with its sequence and its offset there.
 
     Returns doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset (and ids).
     Null texts count as empty; repeated rows and ids are packed like any others; an empty
-    table gives no rows. Other columns of ``docs`` are not read.
+    table gives no rows. ``by`` names a text column with few values, such as the language: a
+    sequence then holds documents of one value only, which is returned too. Other columns of
+    ``docs`` are not read.
     """
-    pieces = cut_lineage(token_pieces(docs, tokenizer_json, id_col, text_col, capacity, end_id, with_ids))
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    table = docs.sparkSession.sparkContext.broadcast(slots(pack_histogram(counts, capacity)))
+    pieces = cut_lineage(token_pieces(docs, tokenizer_json, id_col, text_col, capacity, end_id, with_ids, by))
+    counts: dict[str | None, dict[int, int]] = {}
+    for r in pieces.groupBy((F.col(by) if by else F.lit(None).cast("string")).alias("of"), "length").count().collect():
+        counts.setdefault(r["of"], {})[r["length"]] = r["count"]
+    values = sorted(v for v in counts if v is not None)
+    tables, sequences, step = [], 0, capacity + 1
+    for n, value in enumerate([None, *values]):
+        patterns = pack_histogram(counts.get(value, {}), capacity)
+        tables.append(slots(patterns).assign(length=lambda t: t["length"] + n * step, sequence=lambda t: t["sequence"] + sequences))
+        sequences += sum(packs for packs, _ in patterns)
+    table = docs.sparkSession.sparkContext.broadcast(pd.concat(tables, ignore_index=True))
+    group = F.coalesce(F.array_position(F.array(*map(F.lit, values)), F.col(by)), F.lit(0)) if values else F.lit(0)
+    pieces = pieces.withColumn("kind", group * step + F.col("length"))
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+    def place(kind: pd.Series, rank: pd.Series) -> pd.DataFrame:
         slot, wide = table.value, 1 << 44
         at = np.searchsorted(slot["length"].to_numpy() * wide + slot["first"].to_numpy(),
-                             length.to_numpy() * wide + rank.to_numpy(), side="right") - 1
+                             kind.to_numpy() * wide + rank.to_numpy(), side="right") - 1
         found = slot.iloc[at]
         return pd.DataFrame({"sequence_id": found["sequence"].to_numpy() + rank.to_numpy() - found["first"].to_numpy(),
                              "offset": found["offset"].to_numpy()})
 
-    at: Column = place("length", "rank")
+    at: Column = place("kind", "rank")
     out = rank_in_length(pieces).withColumn("at", at)
     return out.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "at.sequence_id", "at.offset",
-                      *["ids"] * with_ids)
+                      *["ids"] * with_ids, *[by] * bool(by))
