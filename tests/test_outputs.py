@@ -109,3 +109,9 @@ def test_lineage_share_reconciles_with_the_sample(spark, odd_tables):
     if meta.filter(F.col("pango_lineage").isNull() | (F.col("pango_lineage") == "None")).count():
         assert "unassigned" in {r.lineage for r in rows}
     assert "None" not in {r.lineage for r in rows}
+
+
+def test_audit_aggregates_ids_once(spark, tables):
+    """Every further join of all ids is sorted in the same task and adds to its memory."""
+    plan = sample.exclusion_audit(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
