@@ -7,6 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from episample.operators import merge
 from episample.operators.geo import assign_geo_code, resolve_code_fuzzy
 from episample.plans import feeds, merges, records, sample, schemes, share
 from episample.sources import sinks
@@ -150,3 +151,12 @@ def test_matrix_holds_its_sentinel_on_disk(spark, tmp_path):
     sinks.write_count_matrix(cells, ["code"], "period", "value", str(tmp_path / "m"), missing="X")
     lines = sorted(r[0] for r in spark.read.text(str(tmp_path / "m")).distinct().collect())
     assert lines == ["A\t3\tX", "B\tX\t4", "code\tw1\tw2"]
+
+
+def test_rows_not_sent_again_are_ruled_out_early(spark):
+    """Wide rows are only shuffled if their key may have been sent again."""
+    keys = spark.range(0, 20_000, 2).select(F.col("id").cast("string").alias("strain"))
+    rows = spark.range(20_000).select("id", F.col("id").cast("string").alias("strain"))
+    passed = {r.id for r in rows.filter(merge.maybe_among(keys, "strain")).collect()}
+    assert passed >= set(range(0, 20_000, 2)) and len(passed) < 11_000
+    assert rows.filter(merge.maybe_among(keys.limit(0), "strain")).count() == 0
