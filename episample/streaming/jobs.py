@@ -131,7 +131,8 @@ def state_daily_cases(spark: SparkSession, source_dir: str, places: DataFrame, o
     stream = _source(spark, source_dir, schema, files_per_trigger).dropDuplicates(["uid", "report_date"])
 
     def per_batch(totals: DataFrame, batch_id: int) -> None:
-        write_version(state_series(totals.coalesce(1)), daily_path, batch_id)
+        # A shuffle gathers the totals; coalesce() would run the aggregation of all state partitions in one task.
+        write_version(state_series(totals.repartition(1)), daily_path, batch_id)
 
     return _run(state_totals(county_states(stream, places)).writeStream.outputMode("complete").foreachBatch(per_batch)
                 .option("checkpointLocation", checkpoint), available_now, interval)
