@@ -62,8 +62,9 @@ def genome_counts(spark: SparkSession, source_dir: str, places: DataFrame, out_d
               .agg(F.count(F.lit(1)).alias("genomes")))
 
     def per_batch(current: DataFrame, batch_id: int) -> None:
-        # One small file per version: the totals are bounded by codes x weeks.
-        current = current.coalesce(1).persist()
+        # One small file per version: the totals are bounded by codes x weeks. They are gathered by a
+        # shuffle, as coalesce() would run the aggregation of all state partitions in one task.
+        current = current.repartition(1).persist()
         write_version(current.filter(~F.col("invalid_date")).select("code", "period", "genomes"),
                       counts_path, batch_id)
         write_version(current.filter(F.col("invalid_date")).select(F.col("genomes").alias("rows")),

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from episample.functions.dates import epiweek_label
@@ -91,3 +92,20 @@ def test_sequence_merge_stream(spark, odd_tables):
     found = jobs.read_sequence_merge(spark, out)
     _same(found.select("line_no", "id", "status"), merges.merge_sequences(spark, odd_tables).select("line_no", "id", "status"))
     assert found.count() == incoming.count()
+
+
+@pytest.mark.parametrize("job, table", [(jobs.genome_counts, "genome_meta"), (jobs.state_daily_cases, "case_feed_states")])
+def test_totals_are_gathered_by_a_shuffle(spark, odd_tables, monkeypatch, job, table):
+    """Coalescing the totals would run the aggregation of all state partitions in one task."""
+    plans, write = [], jobs.write_version
+
+    def watched(df, *where):
+        plans.append(df._jdf.queryExecution().toString())
+        write(df, *where)
+
+    monkeypatch.setattr(jobs, "write_version", watched)
+    work = tempfile.mkdtemp(prefix="episample-stream-")
+    rows = read_table(spark, odd_tables, table)
+    rows.limit(50).coalesce(1).write.parquet(os.path.join(work, "src", "chunk=0"))
+    job(spark, os.path.join(work, "src", "*"), read_table(spark, odd_tables, "places"), os.path.join(work, "out"), os.path.join(work, "ckpt"), rows.schema)
+    assert plans and not any("Coalesce 1" in plan for plan in plans)
