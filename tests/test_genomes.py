@@ -77,6 +77,17 @@ def test_few_changes_against_common_bases(spark):
     assert sorted((int(r.id), r.changes, r.gaps) for r in kept) == [(n, [4 * n + 1], [30]) for n in range(10)]
 
 
+def test_differences_from_changes(spark, monkeypatch):
+    """Counting in the lists of changed and unknown sites gives what comparing whole sequences gives."""
+    monkeypatch.setattr(genomes, "SITES", 50)
+    texts = [t.upper() for t in relatives(3, 40).values()]
+    table = spark.createDataFrame([(f"{n:02d}", t) for n, t in enumerate(texts)], "id string, sequence string")
+    table = table.select("id", genomes.comparable(F.col("sequence")).alias("sequence"))
+    kept = genomes.with_changes(table, genomes.common_bases(table)).toArrow().sort_by("id")
+    want = [[sum(a != b and a in "ACGT" and b in "ACGT" for a, b in zip(s, t)) for t in texts] for s in texts[:9]]
+    assert [row.tolist() for row in genomes.differences(kept.slice(0, 9), kept)] == want
+
+
 def nearest(new, context, k):
     """The k closest by comparing every pair, with exact fractions."""
     out = []
