@@ -15,6 +15,8 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 
 from episample.session import cut_lineage
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Unicode white space; Python's own ``\s`` also holds the separators 1C to 1F.
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: A Latin word with the space before it; else a run without white space, or of it. Byte-level BPE
@@ -33,31 +38,49 @@ WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Byte-level BPE writes each byte as a printable character: itself, or one from U+0100 on.
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
+SPACE_CHAR = chr(BYTE_CHARS[ord(" ")])
 #: Documents whose pieces a Python worker holds at once.
 TOGETHER = 250
-#: Encoded chunks that a Python worker remembers.
-CHUNK_CACHE = 250_000
+#: Encoded chunks that a Python worker remembers, and the most characters of one: a text without spaces is a single chunk.
+CHUNK_CACHE, CHUNK_CHARS = 250_000, 100
 PIECE_SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
+class ChunkIds(dict[str, bytes]):
+    """The little-endian 32-bit ids of chunks, which are encoded when they are first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
+
+    def __missing__(self, chunk: str) -> bytes:
+        if WORD.fullmatch(chunk):  # one piece of the splitting before the merges
+            printed = chunk.replace(" ", SPACE_CHAR) if chunk.isascii() else chunk.encode().decode("latin-1").translate(BYTE_CHARS)
+            ids = [t.id for t in self.tokenize(printed)]
+        else:
+            ids = self.encode(chunk, add_special_tokens=False).ids
+        found = array("I", ids).tobytes()
+        if len(chunk) <= CHUNK_CHARS:
+            if len(self) >= CHUNK_CACHE:
+                self.clear()
+            self[chunk] = found
+        return found
+
+
 class ChunkEncoder:
     """Encodes texts to little-endian 32-bit ids, encoding each distinct chunk once."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # Added tokens are cut out of a text before anything else.
         added = [re.escape(t["content"]) for t in json.loads(tokenizer_json).get("added_tokens", [])]
         self.added = re.compile(f"({'|'.join(added)})") if added else None
-        self.known: dict[str, bytes] = {}
+        self.known = ChunkIds(Tokenizer.from_str(tokenizer_json))
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
-        for first in range(0, len(texts), 100):
-            chunks = [self.chunks(text) for text in texts.slice(first, 100).to_pylist()]
-            self.learn(set().union(*chunks))
-            for own in chunks:
-                yield b"".join(map(self.known.__getitem__, own))
+        for text in texts:
+            yield b"".join(map(self.known.__getitem__, self.chunks(text.as_py())))
 
     def chunks(self, text: str) -> list[str]:
         """Parts of a text that are encoded on their own."""
@@ -66,17 +89,11 @@ class ChunkEncoder:
         parts = self.added.split(text)  # every other one is an added token
         return [chunk for i, part in enumerate(parts) for chunk in ([part] if i % 2 else CHUNK.findall(part))]
 
-    def learn(self, chunks: set[str]) -> None:
-        if len(self.known) > CHUNK_CACHE:
-            self.known.clear()
-        chunks.difference_update(self.known)
-        words = [c for c in chunks if WORD.fullmatch(c)]  # each is one piece of the splitting before the merges
-        printed = "\t".join(words).encode().decode("latin-1").translate(BYTE_CHARS).split(chr(BYTE_CHARS[9]))
-        tokenize, known = self.tokenizer.model.tokenize, self.known
-        for word, piece in zip(words, printed):
-            known[word] = array("I", [t.id for t in tokenize(piece)]).tobytes()
-        for other in chunks.difference(words):
-            known[other] = array("I", self.tokenizer.encode(other, add_special_tokens=False).ids).tobytes()
+
+@lru_cache(1)
+def worker_encoder(tokenizer_json: str) -> ChunkEncoder:
+    """The encoder of this Python worker, whose tasks share it: loading one takes longer than encoding a small partition."""
+    return ChunkEncoder(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: str,
@@ -91,7 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: st
     source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *[by] * bool(by))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ChunkEncoder(blob.value)
+        encode = worker_encoder(blob.value)
         for batch in (b.slice(first, TOGETHER) for b in batches for first in range(0, len(b), TOGETHER)):
             of, rows, ids = [], [], []
             for i, found in enumerate(encode(batch.column(1))):

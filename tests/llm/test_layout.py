@@ -66,6 +66,28 @@ def test_chunks_give_the_ids_of_the_tokenizer():
         assert np.frombuffer(found, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_tasks_of_a_worker_share_an_encoder(spark):
+    """Loading a tokenizer for every task takes time and, as memory is not all given back, more and more of it."""
+    docs = spark.createDataFrame([(n, f"text {n}") for n in range(8)], "doc_id long, text string").repartition(8)
+    assert packing.token_pieces(docs, queries.tokenizer_json(), "doc_id", "text", 2048, 1).count() == 8
+
+    def loaded(batches):
+        for _ in batches:
+            pass
+        yield pa.RecordBatch.from_pydict({"loaded": [packing.worker_encoder.cache_info().currsize]})
+
+    assert {r.loaded for r in spark.range(1).coalesce(1).mapInArrow(loaded, "loaded long").collect()} == {1}
+
+
+def test_remembered_chunks_are_few_and_short(monkeypatch):
+    monkeypatch.setattr(packing, "CHUNK_CACHE", 50)
+    encode = packing.ChunkEncoder(queries.tokenizer_json())
+    texts = [f"word{'abcdefghij'[n % 10] * (n % 60)} " * 3 + f"{n}-" * 500 for n in range(200)]  # made up: long runs without spaces
+    for text, found in zip(texts, encode(pa.array(texts))):
+        assert np.frombuffer(found, "<u4").tolist() == encode.known.encode(text, add_special_tokens=False).ids
+        assert len(encode.known) <= 50 and max(map(len, encode.known)) <= packing.CHUNK_CHARS
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
