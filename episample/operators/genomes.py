@@ -3,8 +3,8 @@
 Unknown bases match anything. Sequences of one organism are mostly alike, so each is kept as its
 changes against the most frequent bases and its runs of unknown ones. Two sequences differ at
 every site that either has changed, less those that the other has changed too or doesn't know. The
-sites of a block of sequences are listed with the sequences changed or unknown there, so one
-sequence is compared with the whole block by counting in the few lists of its own sites.
+changes up to each site and the unknown bases at it are counted once for a block of sequences, so
+one sequence is compared with the whole block by adding the few rows of its own gaps and changes.
 
 Where groups are wanted, a task reports only links that join groups it has not joined yet.
 """
@@ -24,8 +24,10 @@ from episample.session import cut_lineage
 
 #: Sequences on each side that one task compares at a time.
 BLOCK = 20_000
-#: Sites whose unknown bases are listed at a time.
+#: Sites at which a task holds counts of a whole block; it takes a block of longer sequences in parts.
 SITES = 2048
+#: Pairs whose shares of differing sites are worked out at a time.
+PAIRS = 100_000
 UNKNOWN = 4
 #: The code of each byte: 0 to 3 for A, C, G and T, else unknown.
 CODES = np.full(256, UNKNOWN, np.uint8)
@@ -80,41 +82,72 @@ def flat(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(table[name]).to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def unknown_at(sites: np.ndarray, gaps: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sequences that don't know the base at each of some sites, in one array, and where each site's begin."""
-    n, found, sizes = len(starts) - 1, [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-    owner = np.repeat(np.arange(n), np.diff(starts))
-    for first in range(0, len(sites), SITES):
-        part = sites[first:first + SITES]
-        # A base is unknown if an odd number of runs' firsts and ends lie up to it.
-        odd = np.zeros((len(part) + 1, n), np.uint8)
-        np.add.at(odd, (np.searchsorted(part, gaps), owner), 1)
-        unknown = (np.add.accumulate(odd[:-1], axis=0, dtype=np.uint8) & 1).view(bool)
-        sizes.append(unknown.sum(1))
-        found.append(np.nonzero(unknown)[1])
-    return np.concatenate(found), np.cumsum(np.concatenate(sizes))
+def running_sums(sites: np.ndarray, places: np.ndarray, starts: np.ndarray, kind: np.dtype, values: np.ndarray | int = 1) -> np.ndarray:
+    """A row for each of some sites: the sum of ``values`` at each sequence's ``places`` up to it."""
+    n = len(starts) - 1
+    sums = np.zeros((len(sites) + 1, n), kind)
+    np.add.at(sums, (np.searchsorted(sites, places), np.repeat(np.arange(n), np.diff(starts))), values)
+    for before, row in zip(sums, sums[1:-1]):
+        row += before
+    return sums[:-1]
 
 
 def differences(some: pa.Table, others: pa.Table) -> Iterator[np.ndarray]:
     """For each sequence of ``some`` the number of sites at which each of ``others`` differs from it."""
     (changes, first), (gaps, run) = flat(some, "changes"), flat(some, "gaps")
     (codes, starts), n = flat(others, "changes"), len(others)
-    order, own = np.argsort(codes, kind="stable"), np.diff(starts)
-    changed, codes = np.repeat(np.arange(n), own)[order], codes[order]
-    sites = np.unique(changes // 4)
-    unknown, of_site = unknown_at(sites, *flat(others, "gaps"))
-    at = np.searchsorted(sites, changes // 4)
-    # Lists to count in: changes that this sequence doesn't know, and its own ones that the other doesn't
-    # know, has changed too (or they would count twice) or has in common.
-    hidden = np.searchsorted(codes, 4 * gaps)
-    site, same = (np.searchsorted(codes, [low, high]) for low, high in ((changes // 4 * 4, changes // 4 * 4 + 4), (changes, changes + 1)))
+    own, owner = np.diff(first), np.repeat(np.arange(n), np.diff(starts))
+    # Rows of the smallest type that holds every number of differences are the quickest to add. Sums on the way
+    # may wrap around.
+    kind = np.min_scalar_type(own.max(initial=0) + np.diff(starts).max(initial=0))
+    ends, end = np.unique(gaps, return_inverse=True)
+    changed = running_sums(ends, codes // 4 + 1, starts, kind)
+    # A change makes no further difference to others that don't know its site (an odd number of runs' firsts
+    # and ends lie up to it) or have changed it too.
+    sites, site = np.unique(changes // 4, return_inverse=True)
+    settled = running_sums(sites, *flat(others, "gaps"), kind)
+    settled &= 1
+    both = np.isin(codes // 4, sites)
+    settled[np.searchsorted(sites, codes[both] // 4), owner[both]] = 1
+    order = np.argsort(codes, kind="stable")
+    owner, codes = owner[order], codes[order]
+    low, high = (np.searchsorted(codes, changes, side).tolist() for side in ("left", "right"))
+    end, site = end.tolist(), site.tolist()
     for i in range(len(some)):
-        ends = [*hidden[run[i]:run[i + 1]], len(codes)]
-        mine = slice(first[i], first[i + 1])
-        lists = [changed[a:b] for a, b in zip(ends[::2], ends[1::2])]
-        lists += [unknown[a:b] for a, b in zip(of_site[at[mine]], of_site[at[mine] + 1])]
-        lists += [changed[a:b] for low, high in (site, same) for a, b in zip(low[mine], high[mine]) if a < b]
-        yield own + (first[i + 1] - first[i]) - np.bincount(np.concatenate(lists), minlength=n)
+        differ = np.full(n, own[i], kind)
+        # Changes of the others count up to the first end of this one's gaps, between the second and third, and so on.
+        for row in end[run[i]:run[i + 1]:2]:
+            differ += changed[row]
+        for row in end[run[i] + 1:run[i + 1]:2]:
+            differ -= changed[row]
+        for at in range(first[i], first[i + 1]):
+            differ -= settled[site[at]]
+            if low[at] < high[at]:
+                differ[owner[low[at]:high[at]]] -= 1
+        yield differ
+
+
+def parts(some: pa.Table, others: pa.Table, size: int) -> Iterator[tuple[int, pa.Table]]:
+    """``others`` in growing slices, each with its first row, whose counts at all sites of ``some`` fit into memory."""
+    most, start = max(1, BLOCK * SITES // int(flat(some, "gaps")[0].max(initial=1))), 0
+    while start < len(others):
+        yield start, others.slice(start, min(size, most))
+        start, size = start + min(size, most), 16 * size
+
+
+def signs(starts: np.ndarray) -> np.ndarray:
+    """1 and -1 in turn for each row's gaps: known bases lie before the first end, between the second and third, and so on."""
+    return 1 - 2 * ((np.arange(starts[-1]) - np.repeat(starts[:-1], np.diff(starts))) % 2)
+
+
+def known_before(ends: np.ndarray, others: pa.Table) -> np.ndarray:
+    """A row for each of some ends: how many bases each of ``others`` knows before it."""
+    gaps, starts = flat(others, "gaps")
+    kind = np.min_scalar_type(max(ends.max(initial=0), gaps.max(initial=0)))
+    known = running_sums(ends, gaps + 1, starts, kind, (gaps * signs(starts)).astype(kind))
+    for end, row, passed in zip(ends.astype(kind), known, running_sums(ends, gaps + 1, starts, np.uint8)):
+        row += end * (1 - passed % 2)
+    return known
 
 
 def in_blocks(table: DataFrame, mine: str, blocks: int, every: str, others: Column) -> DataFrame:
@@ -122,8 +155,8 @@ def in_blocks(table: DataFrame, mine: str, blocks: int, every: str, others: Colu
     return table.withColumn(mine, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(every, F.explode(others))
 
 
-def blocks_of(table: DataFrame) -> int:
-    return max(1, -(-table.count() // BLOCK))
+def blocks_of(table: DataFrame, size: int) -> int:
+    return max(1, -(-table.count() // size))
 
 
 def compare_blocks(left: DataFrame, right: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -158,13 +191,14 @@ def near_identical(seqs: DataFrame, limit: int = 1, id_col: str = "id", sequence
     rows = cut_lineage(with_changes(seqs, common_bases(seqs)))
     # Equal sequences are compared once, under their first id.
     nodes = cut_lineage(rows.groupBy("changes", "gaps").agg(F.min("id").alias("id")))
-    blocks = blocks_of(nodes)
+    blocks = blocks_of(nodes, BLOCK)
 
     def links(some: pa.Table, others: pa.Table) -> pa.Table:
         ids, known, parent, found = some["id"].to_pylist(), others["id"].to_pylist(), np.arange(len(others)), []
-        for i, differ in zip(ids, differences(some, others)):
-            near = np.flatnonzero(differ <= limit)
-            found += [(i, known[y]) for y in near[join_groups(parent, near)] if known[y] != i]
+        for start, part in parts(some, others, len(others)):
+            for i, differ in zip(ids, differences(some, part)):
+                near = start + np.flatnonzero(differ <= limit)
+                found += [(i, known[y]) for y in near[join_groups(parent, near)] if known[y] != i]
         return pa.table({"a": pa.array([a for a, _ in found], pa.string()), "b": pa.array([b for _, b in found], pa.string())})
 
     # Every two blocks meet once.
@@ -177,6 +211,48 @@ def near_identical(seqs: DataFrame, limit: int = 1, id_col: str = "id", sequence
     return named.join(named.groupBy("group_id").agg(F.count("*").alias("group_size")).hint("merge"), "group_id").select("id", "group_id", "group_size")
 
 
+def nearest(some: pa.Table, others: pa.Table, k: int) -> pa.Table:
+    """id, context_id, differences and compared: for each of ``some`` the ``k`` closest of ``others``, and any as close."""
+    gaps, run = flat(some, "gaps")
+    (ends, end), sign = np.unique(gaps, return_inverse=True), signs(run)
+    known, found = np.add.reduceat(gaps * sign, run[:-1]), [np.zeros((5, 0))]
+    # The k smallest shares that each sequence has met; none is larger than 1.
+    best = np.ones((len(some), k))
+
+    def choose(met: list[tuple[np.ndarray, np.ndarray]], first: int, start: int, before: np.ndarray) -> None:
+        """Keeps the ``k`` closest of the pairs met by each sequence from ``first`` on."""
+        x, (y, differ) = np.repeat(np.arange(len(met)) + first, [len(rows) for rows, _ in met]), map(np.concatenate, zip(*met))
+        sizes = run[x + 1] - run[x]
+        begin = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(run[x] - begin, sizes)
+        # Sites that both know.
+        n = np.add.reduceat(sign[at] * before[end[at], np.repeat(y, sizes)], begin) if len(x) else x
+        x, y, differ, n = (values[n > 0] for values in (x, y, differ, n))
+        # The sort is stable, so ties stay in the order of the ids.
+        order = np.lexsort((-n, differ / n, x))
+        rank = np.arange(len(x)) - np.searchsorted(x, x)
+        x, y, differ, n, rank = (values[rank < k] for values in (x, y[order], differ[order], n[order], rank))
+        shares = np.ones((len(some), k))
+        shares[x, rank] = differ / n
+        best[:] = np.sort(np.concatenate([best, shares], axis=1))[:, :k]
+        found.append(np.array([x, start + y, differ, n, differ / n]))
+
+    for start, part in parts(some, others, 100):
+        before, met, first, size = known_before(ends, part), [], 0, 0
+        # No pair compares more than all known sites, so more differences than this make a larger share.
+        most = (best[:, -1] * known + 1e-6).astype(np.int64).tolist()
+        for i, differ in enumerate(differences(some, part), 1):
+            rows = np.flatnonzero(differ <= most[i - 1])
+            met.append((rows, differ[rows]))
+            size += len(rows)
+            if i == len(some) or size > PAIRS:
+                choose(met, first, start, before)
+                met, first, size = [], i, 0
+    x, y, differ, n, share = np.concatenate(found, axis=1)
+    x, y, differ, n = (values[share <= best[x.astype(int), -1]].astype(np.int64) for values in (x, y, differ, n))
+    return pa.table([some["id"].take(x), others["id"].take(y), differ, n], names=["id", "context_id", "differences", "compared"])
+
+
 def closest(new: DataFrame, context: DataFrame, k: int = 5) -> DataFrame:
     """id, rank, context_id, differences and compared: the ``k`` closest context sequences of each new one.
 
@@ -191,45 +267,12 @@ def closest(new: DataFrame, context: DataFrame, k: int = 5) -> DataFrame:
     new, context = (cut_lineage(t.select("id", comparable(F.col("sequence")).alias("sequence"))) for t in (new, context))
     base = common_bases(context)
     new, context = (cut_lineage(with_changes(t, base)) for t in (new, context))
-    across, down = blocks_of(new), blocks_of(context)
-
-    def compare(some: pa.Table, others: pa.Table) -> pa.Table:
-        ids, known = some["id"].to_pylist(), others["id"].to_pylist()
-        (runs, run), (gaps, starts), out = flat(some, "gaps"), flat(others, "gaps"), []
-        last = max(runs.max(initial=0), gaps.max(initial=0))
-        # Known bases lie before the first end of a gap, between the second and third, and so on.
-        sign = 1 - 2 * ((np.arange(len(gaps)) - np.repeat(starts[:-1], np.diff(starts))) % 2)
-
-        def compared(before: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            """Sites that both know, from the number of known bases before each site."""
-            sizes = starts[rows + 1] - starts[rows]
-            begin = np.cumsum(sizes) - sizes
-            at = np.arange(sizes.sum()) + np.repeat(starts[rows] - begin, sizes)
-            return np.add.reduceat(sign[at] * before[gaps[at]], begin)
-
-        for i, differ in enumerate(differences(some, others) if known else []):
-            odd = np.zeros(last + 1, np.int64)
-            odd[runs[run[i]:run[i + 1]]] = 1
-            before = np.concatenate([[0], np.cumsum(1 - np.cumsum(odd) % 2)])
-            # Any k sequences say how large the share of a closer one may be; no pair compares more than all known sites.
-            few = np.flatnonzero(differ <= np.searchsorted(np.cumsum(np.bincount(differ)), min(k, len(known))))
-            n = compared(before, few)
-            shares = np.sort(differ[few][n > 0] / n[n > 0])
-            if len(shares) >= k:
-                few = np.flatnonzero(differ <= shares[k - 1] * before[-1] + 0.5)
-            else:
-                few = np.arange(len(known))
-            n = compared(before, few)
-            share = np.where(n > 0, differ[few] / np.maximum(n, 1), np.inf)
-            # The sort is stable, so ties stay in the order of the ids.
-            out += [(ids[i], known[few[at]], int(differ[few[at]]), int(n[at])) for at in np.lexsort((-n, share))[:k] if n[at]]
-        columns = zip(*out) if out else [[]] * 4
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))],
-                        names=["id", "context_id", "differences", "compared"])
+    # The more context a task has met, the fewer further sequences can be closer.
+    across, down = blocks_of(new, BLOCK), blocks_of(context, 5 * BLOCK)
 
     left = in_blocks(new, "i", across, "j", F.sequence(F.lit(0), F.lit(down - 1)))
     right = in_blocks(context, "j", down, "i", F.sequence(F.lit(0), F.lit(across - 1)))
-    found = compare_blocks(left, right, compare, "id string, context_id string, differences long, compared long")
+    found = compare_blocks(left, right, lambda some, others: nearest(some, others, k), "id string, context_id string, differences long, compared long")
     order = Window.partitionBy("id").orderBy(F.col("differences") / F.col("compared"), F.desc("compared"), "context_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("id", "rank", "context_id", "differences", "compared"))

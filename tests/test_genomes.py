@@ -114,3 +114,22 @@ def test_closest_against_all_pairs(spark, monkeypatch, block, sites):
     frames = [spark.createDataFrame(list(t.items()), "id string, sequence string") for t in (new, context)]
     assert sorted(tuple(r) for r in genomes.closest(*frames, 3).collect()) == nearest(new, context, 3)
     assert genomes.closest(frames[0], frames[1].limit(0)).count() == 0
+
+
+def test_closest_in_slices(spark, monkeypatch):
+    """Rows of one byte are added up, and once close sequences are known, only closer ones or as close are handed on."""
+    monkeypatch.setattr(genomes, "PAIRS", 50)
+    new, context = ({f"{n:04d}": s.upper() for n, s in enumerate(relatives(seed, size).values())} for seed, size in ((1, 6), (1, 400)))
+    # Made up: one that has a change at more sites than a byte can count.
+    far = {"far": "".join("CGTA"["ACGT".index(c)] for c in "ACGT" * 100)}
+    for others, size in ((context, 1), (context | far, 2)):
+        table = spark.createDataFrame([*new.items(), *(("c" + i, s) for i, s in others.items())], "id string, sequence string")
+        table = table.select("id", genomes.comparable(F.col("sequence")).alias("sequence"))
+        kept = genomes.with_changes(table, genomes.CODES[[ord("A")] * 400] if size == 2 else genomes.common_bases(table)).toArrow().sort_by("id")
+        some, known = kept.slice(0, len(new)), kept.slice(len(new))
+        assert {row.itemsize for row in genomes.differences(some, known)} == {size}
+        found = genomes.nearest(some, known, 3).to_pylist()
+        want = nearest(new, {"c" + i: s for i, s in others.items()}, 3)
+        shares = {i: Fraction(differ, n) for i, rank, _, differ, n in want if rank == 3}
+        assert {(i, c, differ, n) for i, _, c, differ, n in want} <= {tuple(row.values()) for row in found}
+        assert all(Fraction(row["differences"], row["compared"]) <= shares[row["id"]] for row in found)
